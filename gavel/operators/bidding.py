@@ -79,7 +79,12 @@ def accept_rising_tops(tops: DataFrame, stored_prices: DataFrame | None = None)
 
 def replay_bids(valid: DataFrame, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
     """Every bid that batch settlement accepts, starting from empty state."""
-    return accept_rising_tops(batch_top_bids(assign_batches(valid, seconds)))
+    return replay_bids_batched(assign_batches(valid, seconds))
+
+
+def replay_bids_batched(batched: DataFrame) -> DataFrame:
+    """Every bid that settlement accepts from empty state, for bids with a ``batch_id``."""
+    return accept_rising_tops(batch_top_bids(batched))
 
 
 def settle(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ Each job reads with a declared schema, checkpoints inside its output table,
 and writes every micro-batch to its own ``write_epoch`` partition, so a
 batch that is retried after a failure replaces its own rows and nothing
 else.  ``foreachBatch`` bodies persist the micro-batch because they read it
-more than once, and unpersist it at the end.
+more than once, and unpersist it at the end; the no-data batches Spark runs
+to advance a watermark write nothing.
 """
 
 from __future__ import annotations
@@ -81,6 +82,9 @@ def start_auction_ingest(
 
     def ingest(batch: DataFrame, epoch: int) -> None:
         classified = messages.classify_auction_messages(batch).persist()
+        if classified.isEmpty():
+            classified.unpersist()
+            return
         epochs.write_epoch(messages.quarantined(classified), quarantine, epoch)
         rows = messages.as_auction_rows(messages.valid_auctions(classified))
         epochs.write_epoch(rows, table, epoch)
@@ -142,6 +146,10 @@ def start_bid_settlement(
 
     def settle_batch(batch: DataFrame, epoch: int) -> None:
         classified = messages.classify_bid_messages(batch).persist()
+        if classified.isEmpty():
+            # A no-data batch that only advances the dedup watermark.
+            classified.unpersist()
+            return
         epochs.write_epoch(messages.quarantined(classified), quarantine, epoch)
         bids = messages.valid_bids(classified)
         if auctions:
