@@ -1,10 +1,13 @@
 """Strict text-to-value parsing for message fields.
 
-Spark's casts are lenient (``'1.0'`` is not an int but ``'NaN'`` is a double,
-``'2024-3-1 10:00:00'`` is a timestamp), so each parser first checks the text
-against a pattern and only then casts with ``try_cast``, which yields NULL
-instead of failing on overflow or impossible dates.  NULL means "does not
-parse".
+``try_cast`` to an integer type is already strict (optional sign and digits,
+surrounding white space ignored, NULL on overflow) in any ANSI setting.  Its
+double and timestamp parsing is lenient (``'NaN'``, ``'1d'`` and ``'0x1p3'``
+are doubles, ``'2024-3-1 10:00:00'`` is a timestamp), so those parsers first
+check the text against a pattern.  NULL means "does not parse".
+
+Every parser is a built-in expression evaluated in generated code; the
+patterns are literals, compiled once per task.
 """
 
 from __future__ import annotations
@@ -21,7 +24,6 @@ WALL_CLOCK_TEXT = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\s*
 LOOSE_WALL_CLOCK_TEXT = (
     r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\s*\z"
 )
-TRAILING_DELIMITERS = r";+\z"
 
 
 def strip_space(text: Column) -> Column:
@@ -31,30 +33,32 @@ def strip_space(text: Column) -> Column:
 
 def parse_int(text: Column) -> Column:
     """A 32-bit integer: optional sign and digits, white space around ignored."""
-    return F.when(text.rlike(INTEGER_TEXT), strip_space(text).try_cast("int"))
+    return text.try_cast("int")
 
 
 def parse_long(text: Column) -> Column:
     """A 64-bit integer under the same rules as :func:`parse_int`."""
-    return F.when(text.rlike(INTEGER_TEXT), strip_space(text).try_cast("bigint"))
+    return text.try_cast("bigint")
 
 
 def parse_price(text: Column) -> Column:
-    """A finite decimal number; exponents allowed, NaN and Infinity rejected."""
-    value = F.when(text.rlike(DECIMAL_TEXT), strip_space(text).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    """A finite decimal number; exponents allowed, NaN and Infinity rejected.
+
+    The pattern admits digits only, so the one non-finite result left is an
+    overflow such as ``1e400``.
+    """
+    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_wall_clock(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` read as a wall-clock TIMESTAMP_NTZ."""
-    return F.when(text.rlike(WALL_CLOCK_TEXT), strip_space(text).try_cast("timestamp_ntz"))
+    return F.when(text.rlike(WALL_CLOCK_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def parse_loose_wall_clock(text: Column) -> Column:
     """Like :func:`parse_wall_clock`, also with a ``T`` separator or a fraction."""
-    return F.when(
-        text.rlike(LOOSE_WALL_CLOCK_TEXT), strip_space(text).try_cast("timestamp_ntz")
-    )
+    return F.when(text.rlike(LOOSE_WALL_CLOCK_TEXT), text.try_cast("timestamp_ntz"))
 
 
 def message_fields(value: Column) -> Column:
@@ -62,7 +66,7 @@ def message_fields(value: Column) -> Column:
 
     An empty text has no fields.  Empty fields in the middle are kept.
     """
-    trimmed = F.regexp_replace(value, TRAILING_DELIMITERS, "")
+    trimmed = F.rtrim(value, F.lit(";"))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, ";", -1)
     )

@@ -61,10 +61,14 @@ def auction_board(auctions: DataFrame, accepted: DataFrame) -> DataFrame:
     return board_rows(auctions, current_leaders(accepted))
 
 
-def _leaders_of(auctions: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Leaders of just the auctions given (a semi-join before the aggregate)."""
+def _leaders_of(auctions: DataFrame, accepted: DataFrame, bounded: bool = False) -> DataFrame:
+    """Leaders of just the auctions given (a semi-join before the aggregate).
+
+    ``bounded`` marks an id list whose size is fixed by the caller (a page),
+    which is then broadcast.
+    """
     ids = auctions.select(F.col("auction_id").alias("bid_item")).distinct()
-    return current_leaders(accepted.join(ids, "bid_item", "left_semi"))
+    return current_leaders(accepted.join(F.broadcast(ids) if bounded else ids, "bid_item", "left_semi"))
 
 
 def list_auctions(auctions: DataFrame, accepted: DataFrame, limit: int = 200) -> DataFrame:
@@ -76,7 +80,7 @@ def list_auctions(auctions: DataFrame, accepted: DataFrame, limit: int = 200) ->
     of the full board.
     """
     page = auctions.orderBy(*[F.col(c).asc_nulls_first() for c in AUCTION_ORDER]).limit(limit)
-    board = board_rows(page, _leaders_of(page, accepted))
+    board = board_rows(page, _leaders_of(page, accepted, bounded=True))
     return board.orderBy(
         *[F.col(c).asc_nulls_first() for c in ["auction_id", "create_time"] + BOARD_COLUMNS[1:]]
     )

@@ -17,7 +17,7 @@ from gavel.functions.parsing import (
     parse_price,
     parse_wall_clock,
 )
-from gavel.schemas import AUCTION_MESSAGE_FIELDS, BID_COLUMNS
+from gavel.schemas import AUCTION_MESSAGE_FIELDS, BID_COLUMNS, RECORD_COLUMNS
 
 RECORD_KEY = ["msg_partition", "msg_offset"]
 
@@ -36,13 +36,14 @@ AUCTION_REASONS = [
 
 
 def delivered_records(records: DataFrame) -> DataFrame:
-    """Each delivered record once.
+    """Each delivered record once, without its message key.
 
     A topic archive can hold the same (partition, offset) twice; such copies
     are equal, so keeping any one is exact.  Producer retries carry a new
-    offset and stay separate records.
+    offset and stay separate records.  The key carries no meaning and is
+    dropped before the shuffle.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.select(*RECORD_COLUMNS).dropDuplicates(RECORD_KEY)
 
 
 def _first_reason(checks: list[tuple[str, object]]):

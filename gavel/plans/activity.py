@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators import activity
-from gavel.plans.inputs import valid_bids
+from gavel.plans.inputs import valid_bids, valid_bids_with_copies
 from gavel.plans.inputs import LEADERS_SQL, VALID_BIDS_SQL
 from gavel.sources import tables
 
@@ -27,7 +27,7 @@ def hourly_bid_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_bidders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct bidders per auction."""
-    return activity.approx_distinct_bidders(valid_bids(spark, tables_dir))
+    return activity.approx_distinct_bidders(valid_bids_with_copies(spark, tables_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,25 @@ def batched_bids(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BA
     return assign_batches(valid_bids(spark, tables_dir), seconds)
 
 
+def valid_bids_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid bids, where a record stored twice under one (partition, offset) may
+    appear twice.
+
+    Copies of a record are equal, so operators that keep a maximum, a top
+    row or a distinct set give the same result with or without them.  Those
+    operators read this input and skip the dedup, which would otherwise be a
+    full shuffle of the bid topic before their own map-side aggregation.
+    """
+    return messages.parse_bid_messages(tables.bid_feed(spark, tables_dir))
+
+
+def batched_bids_with_copies(
+    spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BATCH_SECONDS
+) -> DataFrame:
+    """:func:`valid_bids_with_copies` with their arrival batch."""
+    return assign_batches(valid_bids_with_copies(spark, tables_dir), seconds)
+
+
 def all_auction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored auction rows plus the rows the auction feed adds."""
     parsed = messages.parse_auction_messages(auction_records(spark, tables_dir))

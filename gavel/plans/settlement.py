@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.operators import activity, bidding, lifecycle
 from gavel.operators.bidding import DEFAULT_BATCH_SECONDS
 from gavel.operators.versions import current_leaders
-from gavel.plans.inputs import all_auction_rows, batched_bids, valid_bids
+from gavel.plans.inputs import (
+    all_auction_rows,
+    batched_bids,
+    batched_bids_with_copies,
+    valid_bids,
+    valid_bids_with_copies,
+)
 from gavel.sources import tables
 from gavel.plans.inputs import (
     ALL_AUCTION_ROWS_SQL,
@@ -24,22 +30,26 @@ def assign_batches(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_
 
 def batch_top_bids(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
     """The highest bid of each auction within each batch."""
-    return bidding.batch_top_bids(batched_bids(spark, tables_dir, seconds))
+    return bidding.batch_top_bids(batched_bids_with_copies(spark, tables_dir, seconds))
 
 
 def replay_bid_feed(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
     """Every bid batch settlement accepts when the bid log is replayed from empty state."""
-    return bidding.replay_bids(valid_bids(spark, tables_dir), seconds)
+    return bidding.replay_bids(valid_bids_with_copies(spark, tables_dir), seconds)
 
 
 def settled_versions(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
     """Versions that settling the bid log appends to the stored accepted-bid table."""
-    return bidding.settle(batched_bids(spark, tables_dir, seconds), tables.accepted_bids(spark, tables_dir))
+    return bidding.settle(
+        batched_bids_with_copies(spark, tables_dir, seconds), tables.accepted_bids(spark, tables_dir)
+    )
 
 
 def prior_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each auction bid on, the stored price a new bid must beat."""
-    return bidding.prior_prices(valid_bids(spark, tables_dir), tables.accepted_bids(spark, tables_dir))
+    return bidding.prior_prices(
+        valid_bids_with_copies(spark, tables_dir), tables.accepted_bids(spark, tables_dir)
+    )
 
 
 def validate_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +82,7 @@ def bids_after_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upserted_leaders(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
     """The one-row-per-auction leader table after settling the bid log."""
     stored = tables.accepted_bids(spark, tables_dir)
-    appended = bidding.settle(batched_bids(spark, tables_dir, seconds), stored)
+    appended = bidding.settle(batched_bids_with_copies(spark, tables_dir, seconds), stored)
     return current_leaders(stored.unionByName(appended))
 
 

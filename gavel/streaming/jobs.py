@@ -59,6 +59,7 @@ def start_auction_ingest(
     source: str,
     table: str,
     *,
+    checkpoint: str | None = None,
     quarantine: str | None = None,
     fmt: str = "parquet",
     source_options: dict | None = None,
@@ -73,9 +74,9 @@ def start_auction_ingest(
     Every well-formed message becomes one auction row (``expired`` written
     as false); nothing is deduplicated beyond delivery, so a listing sent
     again is appended again.  Bad messages go to ``quarantine`` with their
-    first failing check.
+    first failing check.  The checkpoint defaults to the table's own.
     """
-    checkpoint = epochs.checkpoint_of(table)
+    checkpoint = checkpoint or epochs.checkpoint_of(table)
     quarantine = quarantine or f"{table.rstrip('/')}_quarantine"
     epochs.ensure_table(spark, table, schemas.AUCTIONS)
     epochs.guard_checkpoint(spark, table, checkpoint)
@@ -101,6 +102,7 @@ def start_bid_settlement(
     source: str,
     table: str,
     *,
+    checkpoint: str | None = None,
     quarantine: str | None = None,
     seconds: int = bidding.DEFAULT_BATCH_SECONDS,
     batching: str = "arrival",
@@ -132,7 +134,7 @@ def start_bid_settlement(
     """
     if batching not in ("arrival", "trigger"):
         raise ValueError("batching must be 'arrival' or 'trigger'")
-    checkpoint = epochs.checkpoint_of(table)
+    checkpoint = checkpoint or epochs.checkpoint_of(table)
     quarantine = quarantine or f"{table.rstrip('/')}_quarantine"
     if auctions and not rejected:
         rejected = f"{table.rstrip('/')}_rejected"
@@ -185,6 +187,7 @@ def start_bid_ticker(
     source: str,
     table: str,
     *,
+    checkpoint: str | None = None,
     fmt: str = "parquet",
     source_options: dict | None = None,
     trigger: dict = REPLAY,
@@ -198,7 +201,7 @@ def start_bid_ticker(
     in the checkpoint, and each micro-batch writes only the auctions whose
     statistics changed.  :func:`read_ticker` gives the current values.
     """
-    checkpoint = epochs.checkpoint_of(table)
+    checkpoint = checkpoint or epochs.checkpoint_of(table)
     epochs.guard_checkpoint(spark, table, checkpoint)
     records = _records(spark, source, fmt, source_options, max_files_per_trigger, dedup_delay)
     stats = activity.bid_stats(messages.parse_bid_messages(records))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gavel.operators.messages import RECORD_KEY
+from gavel.schemas import RECORD_COLUMNS
 
 # How far behind the newest arrival a copy of a record may still show up.
 # Arrival times are broker append times, so copies of one record are close;
@@ -14,4 +15,8 @@ DEFAULT_DEDUP_DELAY = "1 hour"
 
 def delivered_stream(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Each (partition, offset) once, with state kept only within the watermark."""
-    return records.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return (
+        records.select(*RECORD_COLUMNS)
+        .withWatermark("arrival_time", delay)
+        .dropDuplicatesWithinWatermark(RECORD_KEY)
+    )
