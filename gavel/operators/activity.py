@@ -2,8 +2,8 @@
 
 All are grouped aggregates with partial aggregation, so a heavily bid
 auction or a very active bidder is reduced on the map side before any
-shuffle.  Approximate sketches (HyperLogLog++, percentile sketches) keep the
-state per group fixed-size.
+shuffle.  Approximate sketches (HLL, percentile sketches) keep the state per
+group bounded.
 """
 
 from __future__ import annotations
@@ -73,10 +73,21 @@ def hourly_bid_volume(bids: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_bidders(bids: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per auction, a HyperLogLog++ estimate of its distinct bidders."""
+def approx_distinct_bidders(bids: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per auction, an HLL sketch estimate of its distinct bidders.
+
+    The DataSketches HLL sketch keeps a list of hashed coupons while a group
+    is small (nearly exact, and as small as the group) and switches to
+    ``2**lg_config_k`` registers when it grows (relative error about
+    ``1.04 / 2**(lg_config_k / 2)``, 0.8% at 14).  Most auctions have few
+    bidders, so a fixed-size sketch per auction (HyperLogLog++) would cost
+    more memory and be less accurate on small counts.  Sketches merge, so
+    partial aggregation reduces a heavily bid auction map-side.
+    """
     return bids.groupBy("bid_item").agg(
-        F.approx_count_distinct("bider_id", rsd=relative_sd).cast("double").alias("distinct_bidders")
+        F.hll_sketch_estimate(F.hll_sketch_agg("bider_id", lg_config_k))
+        .cast("double")
+        .alias("distinct_bidders")
     )
 
 

@@ -115,27 +115,42 @@ def classify_auction_messages(records: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_n")
 
 
+def _rows_where(classified: DataFrame, condition, columns: list) -> DataFrame:
+    """``columns`` of the rows meeting ``condition``, through a generator.
+
+    Each record yields zero or one rows from ``inline``.  A plain filter on
+    the classification would be pushed below the projection that computes it
+    and repeat the split and field parsing once per check; the generator
+    evaluates the classification once per record.
+    """
+    picked = F.when(condition, F.array(F.struct(*columns)))
+    return classified.select(F.inline(picked))
+
+
 def valid_bids(classified: DataFrame) -> DataFrame:
     """Typed rows of the bid messages that parse."""
-    return classified.where(F.col("reason").isNull()).select(
-        "msg_partition", "msg_offset", "arrival_time", *BID_COLUMNS
+    return _rows_where(
+        classified,
+        F.col("reason").isNull(),
+        ["msg_partition", "msg_offset", "arrival_time", *BID_COLUMNS],
     )
 
 
 def valid_auctions(classified: DataFrame) -> DataFrame:
     """Typed rows of the auction messages that parse, with ``expired = false``."""
-    return classified.where(F.col("reason").isNull()).select(
-        "msg_partition",
-        "msg_offset",
-        *AUCTION_MESSAGE_FIELDS,
-        F.lit(False).alias("expired"),
+    return _rows_where(
+        classified,
+        F.col("reason").isNull(),
+        ["msg_partition", "msg_offset", *AUCTION_MESSAGE_FIELDS, F.lit(False).alias("expired")],
     )
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
     """Records that do not parse: their text as stored and the first reason."""
-    return classified.where(F.col("reason").isNotNull()).select(
-        "msg_partition", "msg_offset", "value", "reason"
+    return _rows_where(
+        classified,
+        F.col("reason").isNotNull(),
+        ["msg_partition", "msg_offset", "value", "reason"],
     )
 
 

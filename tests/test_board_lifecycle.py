@@ -109,3 +109,38 @@ def test_leader_changes_and_movement(spark):
     moves = {r["bid_item"]: tuple(r)[1:] for r in versions.price_movement(stored).collect()}
     assert moves[1] == (3, 1.0, 4.0, 3.0, 1, 3)
     assert moves[2] == (1, 3.0, 3.0, 0.0, 1, 1)
+
+
+def test_distinct_bidder_estimates_within_five_percent(spark, tables_dirs):
+    from pyspark.sql import functions as F
+
+    from gavel.operators import activity
+    from gavel.plans.inputs import valid_bids
+
+    for folder in tables_dirs.values():
+        bids = valid_bids(spark, folder)
+        exact = bids.groupBy("bid_item").agg(F.count_distinct("bider_id").alias("exact"))
+        estimate = activity.approx_distinct_bidders(bids)
+        joined = exact.join(estimate, "bid_item", "full")
+        assert joined.count() == exact.count()
+        worst = joined.agg(F.max(F.abs(F.col("distinct_bidders") - F.col("exact")) / F.col("exact"))).first()[0]
+        assert worst <= 0.05
+
+
+def test_price_quartiles_are_day_prices_near_the_exact_rank(spark, tables_dirs):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from gavel.functions.time import utc_day
+    from gavel.operators import activity
+    from gavel.plans.inputs import valid_bids
+
+    bids = valid_bids(spark, tables_dirs["odd"]).withColumn("day", utc_day(F.col("arrival_time")))
+    ranked = bids.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy("bid_price")))
+    quartiles = activity.approx_price_quantiles(valid_bids(spark, tables_dirs["odd"]))
+    for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+        check = quartiles.join(ranked, "day").where(F.col("bid_price") == F.col(col)).groupBy("day", "bids").agg(
+            F.min(F.abs(F.col("rank") - F.lit(q) * F.col("bids"))).alias("gap")
+        )
+        assert check.count() == quartiles.count()
+        assert check.where(F.col("gap") > 0.01 * F.col("bids") + 1).count() == 0
