@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 # instants and wall-clock columns are TIMESTAMP_NTZ, so UTC is only a safe
 # default for display.  AQE re-plans joins from runtime sizes (including the
 # size-checked broadcast of small sides) and splits skewed partitions, which
-# matters because one auction can draw a large share of all bids.
+# matters because one auction can draw a large share of all bids.  Streams
+# skip the extra "no-data" micro-batch Spark runs only to evict dedup state
+# early; the state is evicted with the next batch that has data instead.
 JOB_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
