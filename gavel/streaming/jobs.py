@@ -18,12 +18,14 @@ to advance a watermark write nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gavel import schemas
+from gavel.functions.time import MICROS_PER_SECOND
 from gavel.operators import activity, bidding, lifecycle, messages
 from gavel.sources.topics import read_topic_stream
 from gavel.streaming import epochs
@@ -97,6 +99,95 @@ def start_auction_ingest(
     return _start(stream, ingest, checkpoint, trigger, name)
 
 
+PENDING_SCHEMA = schemas.BATCHED_BIDS
+BATCH_TIME = "_batch_time"
+# How long after a 10-second bucket ends its last records may still arrive.
+DEFAULT_GRACE_SECONDS = 30
+
+
+@dataclass
+class BidSettlement:
+    """One micro-batch of bid settlement; the ``foreachBatch`` body.
+
+    With arrival batching, only buckets that ended at least
+    ``grace_seconds`` before the micro-batch's timestamp are settled; bids
+    of newer buckets wait in ``pending`` for a later micro-batch, so a bucket
+    that a live stream delivers in two micro-batches is still settled once,
+    whole.  The micro-batch timestamp is recorded in the stream's offset log,
+    so a retried batch makes the same cut.  Replays of stored logs settle
+    every bucket at once.
+    """
+
+    spark: SparkSession
+    table: str
+    quarantine: str
+    pending: str
+    seconds: int = bidding.DEFAULT_BATCH_SECONDS
+    batching: str = "arrival"
+    grace_seconds: int = DEFAULT_GRACE_SECONDS
+    auctions: str | None = None
+    rejected: str | None = None
+    leaders: str | None = None
+    leader_buckets: int = DEFAULT_BUCKETS
+    first_trigger_batch: int | None = None
+    on_batch_written: BatchHook | None = None
+
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        classified = messages.classify_bid_messages(batch).persist()
+        stamp = classified.agg(F.max(F.unix_micros(BATCH_TIME))).head()[0]
+        if stamp is None:
+            classified.unpersist()
+            return
+        self.settle(classified, epoch, stamp)
+        classified.unpersist()
+
+    def settle(self, classified: DataFrame, epoch: int, batch_time_micros: int) -> None:
+        """Settle one classified micro-batch taken at ``batch_time_micros``."""
+        spark = self.spark
+        epochs.write_epoch(messages.quarantined(classified), self.quarantine, epoch)
+        bids = messages.valid_bids(classified)
+        judged = None
+        if self.auctions:
+            rows = epochs.read_epochs(spark, self.auctions, schemas.AUCTIONS)
+            judged = lifecycle.classify_eligibility(bids, rows).persist()
+            refused = judged.where(F.col("reason").isNotNull()).select(
+                "msg_partition", "msg_offset", "bid_item", "bid_price", "reason"
+            )
+            epochs.write_epoch(refused, self.rejected, epoch)
+            bids = judged.where(F.col("reason").isNull()).drop("reason")
+        if self.batching == "arrival":
+            batched = bidding.assign_batches(bids, self.seconds).unionByName(
+                self._pending_before(epoch)
+            )
+            width = self.seconds * MICROS_PER_SECOND
+            cutoff = (batch_time_micros - self.grace_seconds * MICROS_PER_SECOND) // width
+            epochs.write_epoch(batched.where(F.col("batch_id") >= cutoff), self.pending, epoch)
+            batched = batched.where(F.col("batch_id") < cutoff)
+        else:
+            batched = bids.withColumn(
+                "batch_id", F.lit(self.first_trigger_batch + epoch).cast("bigint")
+            )
+        stored = epochs.read_epochs(spark, self.table, schemas.ACCEPTED, before=epoch)
+        epochs.write_epoch(bidding.settle(batched, stored), self.table, epoch)
+        if self.leaders:
+            written = epochs.read_epochs(
+                spark, self.table, schemas.ACCEPTED, since=epoch, before=epoch + 1
+            )
+            upsert_leaders(spark, written, self.leaders, self.leader_buckets)
+        if judged is not None:
+            judged.unpersist()
+        if self.on_batch_written:
+            self.on_batch_written(epoch)
+
+    def _pending_before(self, epoch: int) -> DataFrame:
+        """Bids of open buckets left by the newest earlier micro-batch."""
+        earlier = [e for e in epochs.written_epochs(self.spark, self.pending) if e < epoch]
+        if not earlier:
+            return self.spark.createDataFrame([], PENDING_SCHEMA)
+        last = max(earlier)
+        return epochs.read_epochs(self.spark, self.pending, PENDING_SCHEMA, since=last, before=last + 1)
+
+
 def start_bid_settlement(
     spark: SparkSession,
     source: str,
@@ -104,8 +195,10 @@ def start_bid_settlement(
     *,
     checkpoint: str | None = None,
     quarantine: str | None = None,
+    pending: str | None = None,
     seconds: int = bidding.DEFAULT_BATCH_SECONDS,
     batching: str = "arrival",
+    grace_seconds: int = DEFAULT_GRACE_SECONDS,
     auctions: str | None = None,
     rejected: str | None = None,
     leaders: str | None = None,
@@ -122,9 +215,10 @@ def start_bid_settlement(
 
     ``batching="arrival"`` cuts settlement batches as ``seconds``-wide
     buckets of arrival time, so the result does not depend on how the
-    stream was split into micro-batches.  ``batching="trigger"`` makes each
-    micro-batch one settlement batch, numbered after the stored versions,
-    exactly as a processing-time trigger cuts a live stream.
+    stream was split into micro-batches (see :class:`BidSettlement`).
+    ``batching="trigger"`` makes each micro-batch one settlement batch,
+    numbered after the stored versions, exactly as a processing-time trigger
+    cuts a live stream.
 
     Micro-batch N reads only versions of earlier epochs, so a retry sees
     the same state and rewrites the same rows.  With ``auctions`` (an
@@ -134,10 +228,8 @@ def start_bid_settlement(
     """
     if batching not in ("arrival", "trigger"):
         raise ValueError("batching must be 'arrival' or 'trigger'")
+    base = table.rstrip("/")
     checkpoint = checkpoint or epochs.checkpoint_of(table)
-    quarantine = quarantine or f"{table.rstrip('/')}_quarantine"
-    if auctions and not rejected:
-        rejected = f"{table.rstrip('/')}_rejected"
     epochs.ensure_table(spark, table, schemas.ACCEPTED)
     epochs.guard_checkpoint(spark, table, checkpoint)
     first_trigger_batch = None
@@ -145,41 +237,25 @@ def start_bid_settlement(
         seeded = epochs.read_epochs(spark, table, schemas.ACCEPTED, before=0)
         last = seeded.agg(F.max("batch_id")).head()[0]
         first_trigger_batch = 0 if last is None else last + 1
-
-    def settle_batch(batch: DataFrame, epoch: int) -> None:
-        classified = messages.classify_bid_messages(batch).persist()
-        if classified.isEmpty():
-            # A no-data batch that only advances the dedup watermark.
-            classified.unpersist()
-            return
-        epochs.write_epoch(messages.quarantined(classified), quarantine, epoch)
-        bids = messages.valid_bids(classified)
-        if auctions:
-            rows = epochs.read_epochs(spark, auctions, schemas.AUCTIONS)
-            judged = lifecycle.classify_eligibility(bids, rows).persist()
-            refused = judged.where(F.col("reason").isNotNull()).select(
-                "msg_partition", "msg_offset", "bid_item", "bid_price", "reason"
-            )
-            epochs.write_epoch(refused, rejected, epoch)
-            bids = judged.where(F.col("reason").isNull()).drop("reason")
-        if batching == "arrival":
-            batched = bidding.assign_batches(bids, seconds)
-        else:
-            batched = bids.withColumn("batch_id", F.lit(first_trigger_batch + epoch).cast("bigint"))
-        stored = epochs.read_epochs(spark, table, schemas.ACCEPTED, before=epoch)
-        accepted = bidding.settle(batched, stored)
-        epochs.write_epoch(accepted, table, epoch)
-        if leaders:
-            written = epochs.read_epochs(spark, table, schemas.ACCEPTED, since=epoch, before=epoch + 1)
-            upsert_leaders(spark, written, leaders, leader_buckets)
-        classified.unpersist()
-        if auctions:
-            judged.unpersist()
-        if on_batch_written:
-            on_batch_written(epoch)
-
+    body = BidSettlement(
+        spark=spark,
+        table=table,
+        quarantine=quarantine or f"{base}_quarantine",
+        pending=pending or f"{base}_pending",
+        seconds=seconds,
+        batching=batching,
+        grace_seconds=grace_seconds,
+        auctions=auctions,
+        rejected=(rejected or f"{base}_rejected") if auctions else None,
+        leaders=leaders,
+        leader_buckets=leader_buckets,
+        first_trigger_batch=first_trigger_batch,
+        on_batch_written=on_batch_written,
+    )
     stream = _records(spark, source, fmt, source_options, max_files_per_trigger, dedup_delay)
-    return _start(stream, settle_batch, checkpoint, trigger, name)
+    # In a stream, current_timestamp() is the micro-batch's logged timestamp.
+    stream = stream.withColumn(BATCH_TIME, F.current_timestamp())
+    return _start(stream, body, checkpoint, trigger, name)
 
 
 def start_bid_ticker(

@@ -87,3 +87,33 @@ def test_trigger_batching_numbers_after_stored_versions(spark, tables_dirs):
     stored_max = tables.accepted_bids(spark, folder).agg(F.max("batch_id")).first()[0]
     ids = sorted(r[0] for r in epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0).select("batch_id").distinct().collect())
     assert ids == [stored_max + 1, stored_max + 2]
+
+
+def test_open_bucket_waits_for_the_rest_of_its_bids(spark):
+    from gavel.operators.messages import classify_bid_messages
+    from gavel.streaming.jobs import BidSettlement
+    from helpers import FEED_DDL, at
+
+    def micros(ts):
+        return int(ts.timestamp() * 1_000_000)
+
+    table = new_work_dir(spark, "test-accepted")
+    epochs.ensure_table(spark, table, schemas.ACCEPTED)
+    body = BidSettlement(
+        spark=spark,
+        table=table,
+        quarantine=new_work_dir(spark, "test-quarantine"),
+        pending=new_work_dir(spark, "test-pending"),
+        grace_seconds=0,
+    )
+    first = spark.createDataFrame(
+        [(0, 0, at(3), "1;t;1;3.0"), (0, 1, at(12), "1;t;2;5.0")], FEED_DDL
+    )
+    second = spark.createDataFrame([(0, 2, at(15), "1;t;3;7.0")], FEED_DDL)
+    # The first micro-batch is taken while the bucket [10 s, 20 s) is still open.
+    body.settle(classify_bid_messages(first), 0, micros(at(14)))
+    body.settle(classify_bid_messages(second), 1, micros(at(40)))
+    rows = epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0, keep_epoch=True).collect()
+    got = sorted((r["batch_id"], r["bider_id"], r["bid_price"], r[epochs.EPOCH]) for r in rows)
+    base = int(at(0).timestamp()) // 10
+    assert got == [(base, 1, 3.0, 0), (base + 1, 3, 7.0, 1)]
