@@ -27,11 +27,19 @@ SURROUNDING_UNICODE_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def bid_counts(bids: DataFrame) -> DataFrame:
-    """Per auction: bids, distinct bidders and top price."""
-    return bids.groupBy("bid_item").agg(
-        F.count("*").alias("bids"),
-        F.count_distinct("bider_id").alias("distinct_bidders"),
-        F.max("bid_price").alias("max_price"),
+    """Per auction: bids, distinct bidders and top price.
+
+    Two hash aggregates instead of a distinct aggregate: first per
+    (auction, bidder), then per auction.  The second sees at most one row
+    per bidder of an auction, however many bids a hot auction draws.
+    """
+    pairs = bids.groupBy("bid_item", "bider_id").agg(
+        F.count("*").alias("n"), F.max("bid_price").alias("top")
+    )
+    return pairs.groupBy("bid_item").agg(
+        F.sum("n").alias("bids"),
+        F.count("bider_id").alias("distinct_bidders"),
+        F.max("top").alias("max_price"),
     )
 
 

@@ -87,16 +87,19 @@ def replay_bids_batched(batched: DataFrame) -> DataFrame:
     return accept_rising_tops(batch_top_bids(batched))
 
 
-def settle(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
+def settle(batched: DataFrame, stored_versions: DataFrame, touched_only: bool = False) -> DataFrame:
     """Versions that settling ``batched`` bids (with ``batch_id``) appends to a table.
 
-    Only the stored versions of auctions bid on here are aggregated (a
-    semi-join first), so the work follows the batch, not the table.
+    With ``touched_only`` the stored versions are first semi-joined to the
+    auctions bid on here, so the leader aggregate follows the batch rather
+    than the table; worth it when ``batched`` is a small, cached micro-batch.
+    For a whole log it would only plan the bids a second time.
     """
     tops = batch_top_bids(batched)
-    touched = tops.select("bid_item").distinct()
-    relevant = stored_versions.join(touched, "bid_item", "left_semi")
-    return accept_rising_tops(tops, leader_prices(relevant))
+    if touched_only:
+        touched = batched.select(F.col("bid_item").cast("bigint").alias("bid_item")).distinct()
+        stored_versions = stored_versions.join(touched, "bid_item", "left_semi")
+    return accept_rising_tops(tops, leader_prices(stored_versions))
 
 
 def prior_prices(valid: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -43,8 +43,14 @@ def leaders_as_of(accepted: DataFrame, batch_id: int) -> DataFrame:
 
 
 def leader_prices(accepted: DataFrame) -> DataFrame:
-    """(bid_item, latest_price): the price of each auction's current leader."""
-    return current_leaders(accepted).select("bid_item", F.col("bid_price").alias("latest_price"))
+    """(bid_item, latest_price): the price of each auction's current leader.
+
+    ``max_by`` over two primitive columns keeps a fixed-width buffer, so this
+    runs as a hash aggregate rather than the sort-based one a struct needs.
+    """
+    return accepted.groupBy("bid_item").agg(
+        F.max_by("bid_price", "batch_id").alias("latest_price")
+    )
 
 
 def retain_versions(accepted: DataFrame, n: int | None = 5) -> DataFrame:

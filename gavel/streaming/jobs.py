@@ -168,7 +168,7 @@ class BidSettlement:
                 "batch_id", F.lit(self.first_trigger_batch + epoch).cast("bigint")
             )
         stored = epochs.read_epochs(spark, self.table, schemas.ACCEPTED, before=epoch)
-        epochs.write_epoch(bidding.settle(batched, stored), self.table, epoch)
+        epochs.write_epoch(bidding.settle(batched, stored, touched_only=True), self.table, epoch)
         if self.leaders:
             written = epochs.read_epochs(
                 spark, self.table, schemas.ACCEPTED, since=epoch, before=epoch + 1
