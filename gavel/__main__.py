@@ -36,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
         cmd.add_argument("--format", default="parquet")
         cmd.add_argument("--option", action="append", help="source option key=value")
         cmd.add_argument("--live", action="store_true", help="run every 10 seconds until stopped")
+        cmd.add_argument("--preview", action="store_true", help="print a sample of each batch")
         return cmd
 
     stream_job("ingest-auctions", "append parsed auction messages to the auction table")
@@ -68,7 +69,9 @@ def main(argv: list[str] | None = None) -> None:
             trigger=streaming.LIVE if args.live else streaming.REPLAY,
         )
         if args.job == "ingest-auctions":
-            run = streaming.start_auction_ingest(spark, args.source, args.table, **common)
+            run = streaming.start_auction_ingest(
+                spark, args.source, args.table, preview=args.preview, **common
+            )
         elif args.job == "settle-bids":
             run = streaming.start_bid_settlement(
                 spark,
@@ -77,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
                 auctions=args.auctions,
                 leaders=args.leaders,
                 batching=args.batching,
+                preview=args.preview,
                 **common,
             )
         else:

@@ -15,11 +15,12 @@ from gavel.functions.parsing import parse_wall_clock
 from gavel.functions.time import (
     bucket_start,
     instant_as_utc_wall_clock,
+    instant_as_wall_clock,
     utc_day,
     wall_clock_as_utc,
     whole_seconds_between,
 )
-from gavel.operators.lifecycle import FIRST_LISTING_ORDER
+from gavel.operators.lifecycle import FIRST_LISTING_ORDER, deadline
 from gavel.operators.versions import current_leaders, distinct_versions
 
 # Unicode white space at both ends of a text.
@@ -192,3 +193,50 @@ def wins_below_start(accepted: DataFrame, auctions: DataFrame) -> DataFrame:
         "bid_item", "batch_id", "bid_price", "starting_price"
     )
 
+
+
+def bidder_activity(bids: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per bidder: valid bids sent, auctions bid on, accepted versions, auctions led now.
+
+    One row per bidder found in the bids or in the versioned table; counts a
+    bidder has none of are 0.  Bids are counted per (bidder, auction) first,
+    so a very active bidder is reduced map-side.
+    """
+    pairs = bids.groupBy("bider_id", "bid_item").agg(F.count("*").alias("n"))
+    sent = pairs.groupBy("bider_id").agg(
+        F.sum("n").alias("bids"), F.count("*").alias("auctions_bid")
+    )
+    won = distinct_versions(accepted).groupBy("bider_id").agg(F.count("*").alias("versions_won"))
+    leading = current_leaders(accepted).groupBy("bider_id").agg(
+        F.count("*").alias("auctions_leading")
+    )
+    joined = sent.join(won, "bider_id", "full").join(leading, "bider_id", "full")
+    return joined.select(
+        "bider_id",
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("bids", "auctions_bid", "versions_won", "auctions_leading")
+        ],
+    )
+
+
+def sniping_bids(bids: DataFrame, auctions: DataFrame, minutes: int = 5) -> DataFrame:
+    """Bids that arrive in the last ``minutes`` before their auction's deadline.
+
+    An id's deadline is the latest deadline among its rows; arrival is read
+    on the UTC-5 wall clock.  A bid arriving exactly at the deadline counts.
+    """
+    deadlines = auctions.groupBy("auction_id").agg(F.max(deadline()).alias("deadline"))
+    arrival = instant_as_wall_clock(F.col("arrival_time"))
+    timed = bids.withColumn("_arrival", arrival)
+    joined = timed.join(deadlines, timed["bid_item"] == deadlines["auction_id"], "inner")
+    window_start = F.timestamp_add("MINUTE", F.lit(-minutes), F.col("deadline"))
+    snipes = joined.where((F.col("_arrival") >= window_start) & (F.col("_arrival") <= F.col("deadline")))
+    return snipes.select(
+        "msg_partition",
+        "msg_offset",
+        "bid_item",
+        "bid_price",
+        "deadline",
+        whole_seconds_between(F.col("_arrival"), F.col("deadline")).alias("seconds_before_deadline"),
+    )

@@ -154,3 +154,25 @@ def orphan_leaders(leaders: DataFrame, auctions: DataFrame) -> DataFrame:
     """Leaders of auctions that have no auction row."""
     ids = auctions.select(F.col("auction_id").alias("bid_item"))
     return leaders.join(ids, "bid_item", "left_anti")
+
+
+def price_increments(accepted: DataFrame) -> DataFrame:
+    """Per auction with two or more versions: the raises between consecutive versions.
+
+    ``raises`` counts consecutive pairs; ``min_raise``, ``avg_raise`` and
+    ``max_raise`` describe the price steps between them.
+    """
+    in_order = Window.partitionBy("bid_item").orderBy("batch_id")
+    steps = distinct_versions(accepted).select(
+        "bid_item", (F.col("bid_price") - F.lag("bid_price").over(in_order)).alias("step")
+    )
+    return (
+        steps.where(F.col("step").isNotNull())
+        .groupBy("bid_item")
+        .agg(
+            F.count("*").alias("raises"),
+            F.min("step").alias("min_raise"),
+            F.avg("step").alias("avg_raise"),
+            F.max("step").alias("max_raise"),
+        )
+    )

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators import activity
 from gavel.plans.inputs import valid_bids, valid_bids_with_copies
-from gavel.plans.inputs import LEADERS_SQL, VALID_BIDS_SQL
+from gavel.plans.inputs import (
+    ALL_AUCTION_ROWS_SQL,
+    DISTINCT_VERSIONS_SQL,
+    LEADERS_SQL,
+    VALID_BIDS_SQL,
+    all_auction_rows,
+)
 from gavel.sources import tables
 
 
@@ -83,3 +89,44 @@ SELECT lower(regexp_replace(a.item, '^\\s+|\\s+$', '', 'g')) AS item_key, count(
 FROM auction_items a LEFT JOIN ({LEADERS_SQL}) l ON l.bid_item = a.auction_id
 GROUP BY 1
 """
+
+
+def bidder_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bidder: bids sent, auctions bid on, versions won, auctions led now."""
+    return activity.bidder_activity(valid_bids(spark, tables_dir), tables.accepted_bids(spark, tables_dir))
+
+
+def sniping_bids(spark: SparkSession, tables_dir: str, minutes: int = 5) -> DataFrame:
+    """Bids arriving in the last ``minutes`` before their auction's deadline."""
+    return activity.sniping_bids(valid_bids(spark, tables_dir), all_auction_rows(spark, tables_dir), minutes)
+
+
+BIDDER_ACTIVITY_SQL = f"""
+WITH sent AS (
+  SELECT bider_id, count(*) AS bids, count(DISTINCT bid_item) AS auctions_bid
+  FROM ({VALID_BIDS_SQL}) GROUP BY bider_id
+), won AS (
+  SELECT bider_id, count(*) AS versions_won FROM ({DISTINCT_VERSIONS_SQL}) GROUP BY bider_id
+), leaders AS (
+  SELECT bider_id, count(*) AS auctions_leading FROM ({LEADERS_SQL}) GROUP BY bider_id
+), ids AS (
+  SELECT bider_id FROM sent UNION SELECT bider_id FROM won UNION SELECT bider_id FROM leaders
+)
+SELECT ids.bider_id, coalesce(bids, 0) AS bids, coalesce(auctions_bid, 0) AS auctions_bid,
+       coalesce(versions_won, 0) AS versions_won, coalesce(auctions_leading, 0) AS auctions_leading
+FROM ids LEFT JOIN sent USING (bider_id) LEFT JOIN won USING (bider_id)
+     LEFT JOIN leaders USING (bider_id)
+"""
+SNIPING_BIDS_SQL = f"""
+WITH deadlines AS (
+  SELECT auction_id, max(create_time + auction_type * INTERVAL 1 HOUR) AS deadline
+  FROM ({ALL_AUCTION_ROWS_SQL}) GROUP BY auction_id
+), timed AS (
+  SELECT *, timezone('UTC', arrival_time) - INTERVAL 5 HOUR AS arrival FROM ({VALID_BIDS_SQL})
+)
+SELECT msg_partition, msg_offset, bid_item, bid_price, d.deadline,
+       CAST(floor((epoch_us(d.deadline) - epoch_us(arrival)) / 1000000) AS BIGINT)
+         AS seconds_before_deadline
+FROM timed JOIN deadlines d ON d.auction_id = timed.bid_item
+WHERE arrival >= d.deadline - INTERVAL 5 MINUTE AND arrival <= d.deadline
+"""

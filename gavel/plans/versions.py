@@ -154,3 +154,17 @@ SELECT v.bid_item, v.batch_id, v.bid_price, r.starting_price
 FROM ({DISTINCT_VERSIONS_SQL}) v JOIN reference r ON r.auction_id = v.bid_item
 WHERE v.bid_price <= r.starting_price
 """
+
+
+def price_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per auction, the raises between consecutive accepted versions."""
+    return versions.price_increments(tables.accepted_bids(spark, tables_dir))
+
+
+PRICE_INCREMENTS_SQL = f"""
+SELECT bid_item, count(*) AS raises, min(step) AS min_raise, avg(step) AS avg_raise,
+       max(step) AS max_raise
+FROM (SELECT bid_item, bid_price - lag(bid_price) OVER (PARTITION BY bid_item ORDER BY batch_id) AS step
+      FROM ({DISTINCT_VERSIONS_SQL}))
+WHERE step IS NOT NULL GROUP BY bid_item
+"""

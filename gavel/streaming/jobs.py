@@ -33,6 +33,8 @@ from gavel.streaming.leaders import DEFAULT_BUCKETS, upsert_leaders
 from gavel.streaming.records import DEFAULT_DEDUP_DELAY, delivered_stream
 
 REPLAY = {"availableNow": True}
+# Deduplicate delivered records for archive folders, not for Kafka.
+AUTO = "auto"
 # The deployed cadence: a micro-batch every 10 seconds.
 LIVE = {"processingTime": "10 seconds"}
 
@@ -43,9 +45,19 @@ BatchHook = Callable[[int], None]
 
 
 def _records(spark, source, fmt, source_options, max_files_per_trigger, dedup_delay):
+    """Delivered records of the topic.
+
+    A Kafka source never hands one query the same (partition, offset) twice,
+    so records are deduplicated only for archive folders, which can hold
+    copies; pass ``dedup_delay`` explicitly to force either way.
+    """
     stream = read_topic_stream(
         spark, source, fmt=fmt, options=source_options, max_files_per_trigger=max_files_per_trigger
     )
+    if dedup_delay == AUTO:
+        dedup_delay = None if fmt == "kafka" else DEFAULT_DEDUP_DELAY
+    if dedup_delay is None:
+        return stream.select(*schemas.RECORD_COLUMNS)
     return delivered_stream(stream, dedup_delay)
 
 
@@ -67,8 +79,9 @@ def start_auction_ingest(
     source_options: dict | None = None,
     trigger: dict = REPLAY,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    dedup_delay: str | None = AUTO,
     on_batch_written: BatchHook | None = None,
+    preview: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
     """Stream the auction topic into the auction table.
@@ -77,6 +90,7 @@ def start_auction_ingest(
     as false); nothing is deduplicated beyond delivery, so a listing sent
     again is appended again.  Bad messages go to ``quarantine`` with their
     first failing check.  The checkpoint defaults to the table's own.
+    ``preview`` prints a sample of each batch's new auctions on the driver.
     """
     checkpoint = checkpoint or epochs.checkpoint_of(table)
     quarantine = quarantine or f"{table.rstrip('/')}_quarantine"
@@ -90,6 +104,9 @@ def start_auction_ingest(
             return
         epochs.write_epoch(messages.quarantined(classified), quarantine, epoch)
         rows = messages.as_auction_rows(messages.valid_auctions(classified))
+        if preview:
+            print(f"auction batch {epoch}: new auctions")
+            rows.show(truncate=False)
         epochs.write_epoch(rows, table, epoch)
         classified.unpersist()
         if on_batch_written:
@@ -131,6 +148,7 @@ class BidSettlement:
     leader_buckets: int = DEFAULT_BUCKETS
     first_trigger_batch: int | None = None
     on_batch_written: BatchHook | None = None
+    preview: bool = False
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         classified = messages.classify_bid_messages(batch).persist()
@@ -168,7 +186,13 @@ class BidSettlement:
                 "batch_id", F.lit(self.first_trigger_batch + epoch).cast("bigint")
             )
         stored = epochs.read_epochs(spark, self.table, schemas.ACCEPTED, before=epoch)
-        epochs.write_epoch(bidding.settle(batched, stored, touched_only=True), self.table, epoch)
+        accepted = bidding.settle(batched, stored, touched_only=True)
+        if self.preview:
+            print(f"settlement batch {epoch}: bids, prior prices, accepted versions")
+            batched.show(truncate=False)
+            bidding.prior_prices(batched, stored).show(truncate=False)
+            accepted.show(truncate=False)
+        epochs.write_epoch(accepted, self.table, epoch)
         if self.leaders:
             written = epochs.read_epochs(
                 spark, self.table, schemas.ACCEPTED, since=epoch, before=epoch + 1
@@ -207,8 +231,9 @@ def start_bid_settlement(
     source_options: dict | None = None,
     trigger: dict = REPLAY,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    dedup_delay: str | None = AUTO,
     on_batch_written: BatchHook | None = None,
+    preview: bool = False,
     name: str | None = None,
 ) -> StreamingQuery:
     """Stream the bid topic and append accepted versions to the versioned table.
@@ -225,6 +250,8 @@ def start_bid_settlement(
     auction job table) only eligible bids take part and the others are
     written to ``rejected`` with their reason.  With ``leaders`` a
     one-row-per-auction leader table is upserted after each batch.
+    ``preview`` prints a sample of each batch's bids, prior prices and
+    accepted versions on the driver, for watching a job by hand.
     """
     if batching not in ("arrival", "trigger"):
         raise ValueError("batching must be 'arrival' or 'trigger'")
@@ -251,6 +278,7 @@ def start_bid_settlement(
         leader_buckets=leader_buckets,
         first_trigger_batch=first_trigger_batch,
         on_batch_written=on_batch_written,
+        preview=preview,
     )
     stream = _records(spark, source, fmt, source_options, max_files_per_trigger, dedup_delay)
     # In a stream, current_timestamp() is the micro-batch's logged timestamp.
@@ -268,7 +296,7 @@ def start_bid_ticker(
     source_options: dict | None = None,
     trigger: dict = REPLAY,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    dedup_delay: str | None = AUTO,
     name: str | None = None,
 ) -> StreamingQuery:
     """Running per-auction bid statistics over the bid topic.
@@ -319,7 +347,7 @@ def start_record_copy(
     fmt: str = "parquet",
     source_options: dict | None = None,
     trigger: dict = REPLAY,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    dedup_delay: str | None = AUTO,
     name: str | None = None,
 ) -> StreamingQuery:
     """Copy each delivered record once (key dropped) to a Parquet folder."""

@@ -117,3 +117,22 @@ def test_open_bucket_waits_for_the_rest_of_its_bids(spark):
     got = sorted((r["batch_id"], r["bider_id"], r["bid_price"], r[epochs.EPOCH]) for r in rows)
     base = int(at(0).timestamp()) // 10
     assert got == [(base, 1, 3.0, 0), (base + 1, 3, 7.0, 1)]
+
+
+def test_preview_prints_each_batch(spark, capsys):
+    from gavel.operators.messages import classify_bid_messages
+    from gavel.streaming.jobs import BidSettlement
+    from helpers import FEED_DDL, at
+
+    table = new_work_dir(spark, "test-accepted")
+    epochs.ensure_table(spark, table, schemas.ACCEPTED)
+    body = BidSettlement(
+        spark=spark,
+        table=table,
+        quarantine=new_work_dir(spark, "test-quarantine"),
+        pending=new_work_dir(spark, "test-pending"),
+        preview=True,
+    )
+    batch = spark.createDataFrame([(0, 0, at(3), "5;t;1;3.0")], FEED_DDL)
+    body.settle(classify_bid_messages(batch), 0, int(at(100).timestamp() * 1_000_000))
+    assert "settlement batch 0" in capsys.readouterr().out
