@@ -192,7 +192,8 @@ class BidSettlement:
             batched.show(truncate=False)
             bidding.prior_prices(batched, stored).show(truncate=False)
             accepted.show(truncate=False)
-        epochs.write_epoch(accepted, self.table, epoch)
+        # Sorted by auction, so lookups by id can skip row groups.
+        epochs.write_epoch(accepted.sortWithinPartitions("bid_item"), self.table, epoch)
         if self.leaders:
             written = epochs.read_epochs(
                 spark, self.table, schemas.ACCEPTED, since=epoch, before=epoch + 1
