@@ -1,7 +1,7 @@
 """Command line: run gavel's jobs standalone.
 
     python -m gavel ingest-auctions --source DIR --table DIR [--checkpoint DIR]
-    python -m gavel settle-bids --source DIR --table DIR [--auctions DIR] [--leaders DIR]
+    python -m gavel settle-bids --source DIR --table DIR [--base DIR] [--auctions DIR] [--leaders DIR]
     python -m gavel bid-ticker --source DIR --table DIR
     python -m gavel compact --versions DIR --target DIR [--keep 5]
     python -m gavel query board.auction_board --tables DIR --out DIR
@@ -41,7 +41,9 @@ def main(argv: list[str] | None = None) -> None:
 
     stream_job("ingest-auctions", "append parsed auction messages to the auction table")
     settle = stream_job("settle-bids", "settle bid messages into the accepted-bid table")
+    settle.add_argument("--base", help="stored versioned table read in place as older versions")
     settle.add_argument("--auctions", help="auction job table; enables the eligibility rule")
+    settle.add_argument("--auctions-base", help="stored auction table read with --auctions")
     settle.add_argument("--leaders", help="leader table to upsert after each batch")
     settle.add_argument("--batching", default="arrival", choices=["arrival", "trigger"])
     stream_job("bid-ticker", "running per-auction bid statistics")
@@ -77,7 +79,9 @@ def main(argv: list[str] | None = None) -> None:
                 spark,
                 args.source,
                 args.table,
+                base=args.base,
                 auctions=args.auctions,
+                auctions_base=args.auctions_base,
                 leaders=args.leaders,
                 batching=args.batching,
                 preview=args.preview,

@@ -1,9 +1,9 @@
 """Queries that run the streaming jobs over a tables folder.
 
-Each run uses fresh job tables below the session's checkpoint root: the
-stored tables are copied in as the jobs' starting state, the topic archives
-are read as streams to their end, and the DataFrame returned reads what the
-jobs wrote.
+Each run uses fresh job tables below the session's checkpoint root; the
+stored tables are read in place as the jobs' starting state (never copied),
+the topic archives are read as streams to their end, and the DataFrame
+returned reads what the jobs wrote.
 """
 
 from __future__ import annotations
@@ -44,23 +44,37 @@ def read_bid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _copy_records(spark, tables.table_path(tables_dir, tables.BID_FEED))
 
 
-def new_auction_table(spark: SparkSession, tables_dir: str) -> str:
-    """A job table for auctions, starting as the stored auction table."""
-    table = new_work_dir(spark, "auctions")
-    epochs.seed_table(tables.auctions(spark, tables_dir), table)
-    return table
+def new_auction_table(spark: SparkSession) -> str:
+    """A new job table for the auctions the ingest job appends."""
+    return new_work_dir(spark, "auctions")
 
 
-def new_version_table(spark: SparkSession, tables_dir: str) -> str:
-    """A job table for accepted versions, starting as the stored versioned table."""
-    table = new_work_dir(spark, "accepted")
-    epochs.seed_table(tables.accepted_bids(spark, tables_dir), table)
-    return table
+def new_version_table(spark: SparkSession) -> str:
+    """A new job table for the versions settlement appends."""
+    return new_work_dir(spark, "accepted")
+
+
+def all_auctions(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Stored auctions and the ones an ingest job appended."""
+    return tables.auctions(spark, tables_dir).unionByName(
+        epochs.read_epochs(spark, table, schemas.AUCTIONS)
+    )
+
+
+def all_versions(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Stored versions and the ones a settlement job appended."""
+    return tables.accepted_bids(spark, tables_dir).unionByName(
+        epochs.read_epochs(spark, table, schemas.ACCEPTED)
+    )
+
+
+def stored_versions_path(tables_dir: str) -> str:
+    return tables.table_path(tables_dir, tables.ACCEPTED_BIDS)
 
 
 def ingest_auction_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the auction ingest job over the auction topic; the rows it appended."""
-    table = new_auction_table(spark, tables_dir)
+    table = new_auction_table(spark)
     feed = tables.table_path(tables_dir, tables.AUCTION_FEED)
     jobs.run_to_end(jobs.start_auction_ingest(spark, feed, table))
     return epochs.read_epochs(spark, table, schemas.AUCTIONS, since=0)
@@ -68,18 +82,20 @@ def ingest_auction_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def settle_bid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the bid settlement job over the bid topic; the versions it appended."""
-    table = new_version_table(spark, tables_dir)
+    table = new_version_table(spark)
     feed = tables.table_path(tables_dir, tables.BID_FEED)
-    jobs.run_to_end(jobs.start_bid_settlement(spark, feed, table))
+    jobs.run_to_end(jobs.start_bid_settlement(spark, feed, table, base=stored_versions_path(tables_dir)))
     return epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0)
 
 
 def settle_live_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bid job as deployed: each 10-second processing-time micro-batch is one
     settlement batch.  Versions appended by a run over the bid topic."""
-    table = new_version_table(spark, tables_dir)
+    table = new_version_table(spark)
     feed = tables.table_path(tables_dir, tables.BID_FEED)
-    query = jobs.start_bid_settlement(spark, feed, table, batching="trigger", trigger=jobs.LIVE)
+    query = jobs.start_bid_settlement(
+        spark, feed, table, base=stored_versions_path(tables_dir), batching="trigger", trigger=jobs.LIVE
+    )
     jobs.run_to_end(query, live=True)
     return epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0)
 
@@ -87,24 +103,35 @@ def settle_live_processing_time(spark: SparkSession, tables_dir: str) -> DataFra
 def settle_eligible_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settlement where only bids on an existing, open auction above its start
     take part; the auction table holds the stored and the newly ingested rows."""
-    auctions = new_auction_table(spark, tables_dir)
+    auctions = new_auction_table(spark)
     jobs.run_to_end(
         jobs.start_auction_ingest(spark, tables.table_path(tables_dir, tables.AUCTION_FEED), auctions)
     )
-    table = new_version_table(spark, tables_dir)
+    table = new_version_table(spark)
     feed = tables.table_path(tables_dir, tables.BID_FEED)
-    jobs.run_to_end(jobs.start_bid_settlement(spark, feed, table, auctions=auctions))
+    query = jobs.start_bid_settlement(
+        spark,
+        feed,
+        table,
+        base=stored_versions_path(tables_dir),
+        auctions=auctions,
+        auctions_base=tables.table_path(tables_dir, tables.AUCTION_ITEMS),
+    )
+    jobs.run_to_end(query)
     return epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0)
 
 
 def upsert_current_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settle the bid topic while upserting a one-row-per-auction leader table;
     the leader table at the end."""
-    table = new_version_table(spark, tables_dir)
+    table = new_version_table(spark)
     leaders = new_work_dir(spark, "leaders")
     seed_leaders(tables.accepted_bids(spark, tables_dir), leaders)
     feed = tables.table_path(tables_dir, tables.BID_FEED)
-    jobs.run_to_end(jobs.start_bid_settlement(spark, feed, table, leaders=leaders))
+    query = jobs.start_bid_settlement(
+        spark, feed, table, base=stored_versions_path(tables_dir), leaders=leaders
+    )
+    jobs.run_to_end(query)
     return read_leaders(spark, leaders)
 
 
@@ -119,19 +146,21 @@ def streaming_bid_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: ingest the auction topic, settle the bid topic, and report the
     board over stored and new auctions and versions."""
-    auctions = new_auction_table(spark, tables_dir)
-    versions = new_version_table(spark, tables_dir)
+    auctions = new_auction_table(spark)
+    versions = new_version_table(spark)
     ingest = jobs.start_auction_ingest(
         spark, tables.table_path(tables_dir, tables.AUCTION_FEED), auctions
     )
     settle = jobs.start_bid_settlement(
-        spark, tables.table_path(tables_dir, tables.BID_FEED), versions
+        spark,
+        tables.table_path(tables_dir, tables.BID_FEED),
+        versions,
+        base=stored_versions_path(tables_dir),
     )
     jobs.run_to_end(ingest)
     jobs.run_to_end(settle)
     return board.auction_board(
-        epochs.read_epochs(spark, auctions, schemas.AUCTIONS),
-        epochs.read_epochs(spark, versions, schemas.ACCEPTED),
+        all_auctions(spark, tables_dir, auctions), all_versions(spark, tables_dir, versions)
     )
 
 

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gavel import schemas
 from gavel.functions.time import MICROS_PER_SECOND
 from gavel.operators import activity, bidding, lifecycle, messages
+from gavel.sources.tables import scan_accepted_bids, scan_auctions
 from gavel.sources.topics import read_topic_stream
 from gavel.streaming import epochs
 from gavel.streaming.leaders import DEFAULT_BUCKETS, upsert_leaders
@@ -139,6 +140,8 @@ class BidSettlement:
     table: str
     quarantine: str
     pending: str
+    base: str | None = None
+    auctions_base: str | None = None
     seconds: int = bidding.DEFAULT_BATCH_SECONDS
     batching: str = "arrival"
     grace_seconds: int = DEFAULT_GRACE_SECONDS
@@ -167,6 +170,8 @@ class BidSettlement:
         judged = None
         if self.auctions:
             rows = epochs.read_epochs(spark, self.auctions, schemas.AUCTIONS)
+            if self.auctions_base:
+                rows = rows.unionByName(scan_auctions(spark, self.auctions_base))
             judged = lifecycle.classify_eligibility(bids, rows).persist()
             refused = judged.where(F.col("reason").isNotNull()).select(
                 "msg_partition", "msg_offset", "bid_item", "bid_price", "reason"
@@ -186,6 +191,8 @@ class BidSettlement:
                 "batch_id", F.lit(self.first_trigger_batch + epoch).cast("bigint")
             )
         stored = epochs.read_epochs(spark, self.table, schemas.ACCEPTED, before=epoch)
+        if self.base:
+            stored = stored.unionByName(scan_accepted_bids(spark, self.base))
         accepted = bidding.settle(batched, stored, touched_only=True)
         if self.preview:
             print(f"settlement batch {epoch}: bids, prior prices, accepted versions")
@@ -219,12 +226,14 @@ def start_bid_settlement(
     table: str,
     *,
     checkpoint: str | None = None,
+    base: str | None = None,
     quarantine: str | None = None,
     pending: str | None = None,
     seconds: int = bidding.DEFAULT_BATCH_SECONDS,
     batching: str = "arrival",
     grace_seconds: int = DEFAULT_GRACE_SECONDS,
     auctions: str | None = None,
+    auctions_base: str | None = None,
     rejected: str | None = None,
     leaders: str | None = None,
     leader_buckets: int = DEFAULT_BUCKETS,
@@ -247,34 +256,41 @@ def start_bid_settlement(
     cuts a live stream.
 
     Micro-batch N reads only versions of earlier epochs, so a retry sees
-    the same state and rewrites the same rows.  With ``auctions`` (an
-    auction job table) only eligible bids take part and the others are
-    written to ``rejected`` with their reason.  With ``leaders`` a
+    the same state and rewrites the same rows.  ``base`` names a stored
+    versioned table (plain Parquet) that the job reads as versions older
+    than all of its own, in place, without copying it.  With ``auctions``
+    (an auction job table, plus its stored ``auctions_base``) only eligible
+    bids take part and the others are written to ``rejected`` with their
+    reason.  With ``leaders`` a
     one-row-per-auction leader table is upserted after each batch.
     ``preview`` prints a sample of each batch's bids, prior prices and
     accepted versions on the driver, for watching a job by hand.
     """
     if batching not in ("arrival", "trigger"):
         raise ValueError("batching must be 'arrival' or 'trigger'")
-    base = table.rstrip("/")
+    table_root = table.rstrip("/")
     checkpoint = checkpoint or epochs.checkpoint_of(table)
     epochs.ensure_table(spark, table, schemas.ACCEPTED)
     epochs.guard_checkpoint(spark, table, checkpoint)
     first_trigger_batch = None
     if batching == "trigger":
         seeded = epochs.read_epochs(spark, table, schemas.ACCEPTED, before=0)
+        if base:
+            seeded = seeded.unionByName(scan_accepted_bids(spark, base))
         last = seeded.agg(F.max("batch_id")).head()[0]
         first_trigger_batch = 0 if last is None else last + 1
     body = BidSettlement(
         spark=spark,
         table=table,
-        quarantine=quarantine or f"{base}_quarantine",
-        pending=pending or f"{base}_pending",
+        quarantine=quarantine or f"{table_root}_quarantine",
+        pending=pending or f"{table_root}_pending",
         seconds=seconds,
         batching=batching,
         grace_seconds=grace_seconds,
         auctions=auctions,
-        rejected=(rejected or f"{base}_rejected") if auctions else None,
+        rejected=(rejected or f"{table_root}_rejected") if auctions else None,
+        base=base,
+        auctions_base=auctions_base,
         leaders=leaders,
         leader_buckets=leader_buckets,
         first_trigger_batch=first_trigger_batch,
