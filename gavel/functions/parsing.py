@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 # Patterns use \z (end of input) rather than $, which would also match before
 # a final line break.
-SURROUNDING_SPACE = r"^\s+|\s+\z"
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 WALL_CLOCK_TEXT = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\s*\z"
 LOOSE_WALL_CLOCK_TEXT = (
@@ -26,21 +24,11 @@ LOOSE_WALL_CLOCK_TEXT = (
 )
 
 
-def strip_space(text: Column) -> Column:
-    """Remove white space at both ends."""
-    return F.regexp_replace(text, SURROUNDING_SPACE, "")
-
-
 def parse_int(text: Column) -> Column:
     """A 32-bit integer: optional sign and digits, white space around ignored."""
     return text.try_cast("int")
 
 
-def parse_long(text: Column) -> Column:
-    """A 64-bit integer under the same rules as :func:`parse_int`."""
-    return text.try_cast("bigint")
-
-
 def parse_price(text: Column) -> Column:
     """A finite decimal number; exponents allowed, NaN and Infinity rejected.
 

@@ -1,9 +1,9 @@
 """Time arithmetic that does not depend on the session time zone.
 
 Message times are wall-clock text in a fixed UTC-5 zone; ``arrival_time`` is
-an instant.  Bucketing works on microseconds since the epoch with floor
-division, so buckets are whole UTC seconds, hours or days for any session
-zone.
+an instant.  Bucketing and conversions work on microseconds since the epoch,
+so buckets are whole UTC seconds, hours or days and wall-clock readings are
+exact for any session zone, daylight-saving changes included.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The producers' fixed wall-clock zone.
-MESSAGE_ZONE = "-05:00"
+# The producers' fixed wall-clock zone: UTC-5, all year.
+MESSAGE_OFFSET_HOURS = -5
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -39,19 +40,33 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), 86_400 * MICROS_PER_SECOND).cast("int"))
 
 
-def instant_as_wall_clock(instant: Column, zone: str = MESSAGE_ZONE) -> Column:
-    """The wall-clock time (TIMESTAMP_NTZ) an instant shows in ``zone``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), instant.cast("timestamp_ntz"))
+def wall_clock_literal(text: str) -> Column:
+    """A TIMESTAMP_NTZ literal from ``yyyy-MM-dd HH:mm:ss`` text.
 
+    Cast from text, never from a Python datetime, which Spark would first
+    read as an instant in the session zone.
+    """
+    return F.lit(text).cast("timestamp_ntz")
 
-def wall_clock_as_utc(wall: Column, zone: str = MESSAGE_ZONE) -> Column:
-    """A wall-clock time of ``zone`` re-expressed as UTC wall clock (TIMESTAMP_NTZ)."""
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)
+
+def instant_as_wall_clock(instant: Column, offset_hours: int = MESSAGE_OFFSET_HOURS) -> Column:
+    """The wall-clock time (TIMESTAMP_NTZ) an instant shows at a fixed UTC offset.
+
+    Pure arithmetic on microseconds since the epoch, so neither the session
+    zone nor its daylight-saving changes play a part.
+    """
+    micros = F.unix_micros(instant) + F.lit(offset_hours * MICROS_PER_HOUR)
+    return F.timestamp_add("MICROSECOND", micros, wall_clock_literal("1970-01-01 00:00:00"))
+
+
+def wall_clock_as_utc(wall: Column, offset_hours: int = MESSAGE_OFFSET_HOURS) -> Column:
+    """A wall-clock time at a fixed UTC offset re-expressed as UTC wall clock."""
+    return F.timestamp_add("HOUR", F.lit(-offset_hours), wall)
 
 
 def instant_as_utc_wall_clock(instant: Column) -> Column:
     """An instant as UTC wall clock (TIMESTAMP_NTZ)."""
-    return instant_as_wall_clock(instant, "UTC")
+    return instant_as_wall_clock(instant, 0)
 
 
 def plus_hours(wall: Column, hours: Column) -> Column:

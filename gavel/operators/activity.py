@@ -184,11 +184,11 @@ def item_price_summary(auctions: DataFrame, accepted: DataFrame) -> DataFrame:
 def wins_below_start(accepted: DataFrame, auctions: DataFrame) -> DataFrame:
     """Accepted versions at or below the starting price of their auction's first listing."""
     first = auctions.groupBy("auction_id").agg(F.min(F.struct(*FIRST_LISTING_ORDER)).alias("r"))
-    reference = first.select(
+    first_listing = first.select(
         F.col("auction_id").alias("bid_item"), F.col("r.starting_price").alias("starting_price")
     )
     versions = distinct_versions(accepted)
-    joined = versions.join(reference, "bid_item", "inner")
+    joined = versions.join(first_listing, "bid_item", "inner")
     return joined.where(F.col("bid_price") <= F.col("starting_price")).select(
         "bid_item", "batch_id", "bid_price", "starting_price"
     )

@@ -17,23 +17,21 @@ from gavel.functions.time import (
     floor_div,
     instant_as_wall_clock,
     plus_hours,
+    wall_clock_literal,
     whole_seconds_between,
 )
 from gavel.operators.versions import current_leaders
 from gavel.schemas import AUCTION_COLUMNS
 
-# Reasons a valid bid is not eligible, in the order they are checked.
-REJECT_REASONS = ["no_auction", "closed", "not_above_start"]
-
 # Listing order used to pick one row when an id repeats.
 FIRST_LISTING_ORDER = ["create_time"] + [c for c in AUCTION_COLUMNS if c != "create_time"]
 
 
 def as_wall_clock(value) -> F.Column:
-    """A TIMESTAMP_NTZ literal from text ``yyyy-MM-dd HH:mm:ss`` or a datetime."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal from text ``yyyy-MM-dd HH:mm:ss`` or a naive datetime."""
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return wall_clock_literal(value)
 
 
 def deadline(auction_type: str = "auction_type", create_time: str = "create_time") -> F.Column:

@@ -21,20 +21,6 @@ from gavel.schemas import AUCTION_MESSAGE_FIELDS, BID_COLUMNS, RECORD_COLUMNS
 
 RECORD_KEY = ["msg_partition", "msg_offset"]
 
-# Reasons a bid message is quarantined, in the order they are checked.
-BID_REASONS = ["null_value", "too_few_fields", "bad_bid_item", "bad_bider_id", "bad_bid_price"]
-# Reasons an auction message is quarantined, in the order they are checked.
-AUCTION_REASONS = [
-    "null_value",
-    "too_few_fields",
-    "bad_auction_id",
-    "bad_create_time",
-    "bad_auctioner_id",
-    "bad_auction_type",
-    "bad_starting_price",
-]
-
-
 def delivered_records(records: DataFrame) -> DataFrame:
     """Each delivered record once, without its message key.
 

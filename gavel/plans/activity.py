@@ -53,7 +53,7 @@ def item_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the exact queries above, at the default parameters.
+# The exact queries above stated in DuckDB SQL at the default parameters, for the tests.
 HOT_AUCTIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY bids DESC, bid_item) AS INTEGER) AS rank, * FROM (
   SELECT bid_item, count(*) AS bids, count(DISTINCT bider_id) AS distinct_bidders,
@@ -71,7 +71,7 @@ SELECT msg_partition, msg_offset, bid_item, bid_time, arrival_time, lag_seconds
 WHERE lag_seconds > 60
 """
 HOURLY_BID_VOLUME_SQL = f"""
-SELECT make_timestamp((epoch_us(arrival_time) // 3600000000) * 3600000000) AS hour_start,
+SELECT to_timestamp((epoch_us(arrival_time) // 3600000000) * 3600) AS hour_start,
        count(*) AS bids, count(DISTINCT bider_id) AS bidders, count(DISTINCT bid_item) AS auctions,
        max(bid_price) AS max_price
 FROM ({VALID_BIDS_SQL}) GROUP BY 1

@@ -51,7 +51,7 @@ def export_board_json(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.text(target).withColumnRenamed("value", "json")
 
 
-# Reference SQL (DuckDB) for the queries above.
+# The same results stated in DuckDB SQL, for the tests.
 AUCTION_BOARD_SQL = f"""
 SELECT a.auction_id, a.auctioner_id, a.item, strftime(a.create_time, '%Y-%m-%d %H:%M:%S') AS create_time,
        a.starting_price, a.auctioner_name,

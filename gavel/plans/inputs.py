@@ -54,8 +54,8 @@ def all_auction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.auctions(spark, tables_dir).unionByName(messages.as_auction_rows(parsed))
 
 
-# Reference SQL (DuckDB, over views named after the tables) for the inputs
-# above; the query tests compare the Spark plans with SQL built on these.
+# The inputs above stated in DuckDB SQL (over views named after the tables);
+# the tests compare each query with SQL built on these.
 
 # Each delivered record once.
 DELIVERED_BIDS_SQL = """

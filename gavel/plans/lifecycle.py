@@ -66,7 +66,7 @@ def duplicate_auction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.duplicate_auction_ids(tables.auctions(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the queries above, at the default parameters.
+# The queries above stated in DuckDB SQL at the default parameters, for the tests.
 _DEADLINE = "create_time + auction_type * INTERVAL 1 HOUR"
 _AS_OF = f"TIMESTAMP '{DEFAULT_AS_OF}'"
 EXPIRE_AUCTIONS_SQL = f"""

@@ -68,7 +68,7 @@ def publish_auction_messages(
     return topics.read_messages(spark, sink, fmt=fmt, options=options)
 
 
-# Reference SQL (DuckDB) for the queries above.
+# The same results stated in DuckDB SQL, for the tests.
 
 PARSE_BID_MESSAGES_SQL = VALID_BIDS_SQL
 PARSE_AUCTION_MESSAGES_SQL = VALID_AUCTIONS_SQL

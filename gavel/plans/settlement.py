@@ -86,7 +86,7 @@ def upserted_leaders(spark: SparkSession, tables_dir: str, seconds: int = DEFAUL
     return current_leaders(stored.unionByName(appended))
 
 
-# Reference SQL (DuckDB) for the queries above.
+# The same results stated in DuckDB SQL, for the tests.
 
 ASSIGN_BATCHES_SQL = BATCHED_BIDS_SQL
 BATCH_TOP_BIDS_SQL = f"""

@@ -164,7 +164,7 @@ def live_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the queries above.
+# The same results stated in DuckDB SQL, for the tests.
 READ_BID_MESSAGES_SQL = f"""
 SELECT msg_partition, msg_offset, arrival_time, value FROM ({DELIVERED_BIDS_SQL})
 """

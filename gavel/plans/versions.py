@@ -91,7 +91,7 @@ def wins_below_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.wins_below_start(tables.accepted_bids(spark, tables_dir), tables.auctions(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the queries above.
+# The same results stated in DuckDB SQL, for the tests.
 CURRENT_LEADERS_SQL = LEADERS_SQL
 LEADERS_AS_OF_SQL = f"""
 SELECT bid_item, bid_time, bider_id, bid_price, batch_id FROM accepted_bids
@@ -144,14 +144,14 @@ SELECT bider_id, count(*) AS auctions_leading, sum(bid_price) AS leading_total
 FROM ({LEADERS_SQL}) GROUP BY bider_id
 """
 WINS_BELOW_START_SQL = f"""
-WITH reference AS (
+WITH first_listing AS (
   SELECT auction_id, starting_price FROM auction_items
   QUALIFY row_number() OVER (PARTITION BY auction_id ORDER BY create_time, auction_id,
       auctioner_id, auction_type, starting_price, auctioner_name NULLS FIRST,
       item NULLS FIRST, expired NULLS FIRST) = 1
 )
 SELECT v.bid_item, v.batch_id, v.bid_price, r.starting_price
-FROM ({DISTINCT_VERSIONS_SQL}) v JOIN reference r ON r.auction_id = v.bid_item
+FROM ({DISTINCT_VERSIONS_SQL}) v JOIN first_listing r ON r.auction_id = v.bid_item
 WHERE v.bid_price <= r.starting_price
 """
 

@@ -144,3 +144,26 @@ def test_price_quartiles_are_day_prices_near_the_exact_rank(spark, tables_dirs):
         )
         assert check.count() == quartiles.count()
         assert check.where(F.col("gap") > 0.01 * F.col("bids") + 1).count() == 0
+
+
+def test_wall_clock_readings_ignore_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from gavel.functions.time import instant_as_wall_clock
+
+    utc = dt.timezone.utc
+    # Both instants fall in the hour New York repeats when summer time ends.
+    instants = [dt.datetime(2024, 11, 3, 5, 30, tzinfo=utc), dt.datetime(2024, 11, 3, 6, 30, tzinfo=utc)]
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(instant_as_wall_clock(F.col("t"))).collect()]
+        expired = lifecycle.expire_auctions(
+            auctions(spark, [(9, wall("2024-03-10 00:30:00"), 1, 2, 1.0, "N", "I", False)]),
+            "2024-03-10 02:30:00",
+        ).first()["expired"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [wall("2024-11-03 00:30:00"), wall("2024-11-03 01:30:00")]
+    assert expired is False

@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals it on the small and the odd tables."""
+"""Every query stated in DuckDB SQL equals that SQL on the small and the odd tables."""
 
 import pytest
 
