@@ -131,3 +131,24 @@ def test_validate_keeps_every_bid_above_stored(spark):
     prices_on_1 = sorted(r["bid_price"] for r in kept.where(F.col("bid_item") == 1).collect())
     assert prices_on_1 == [17.0, 18.0, 19.0, 20.0]
     assert 4 not in by_item
+
+
+def test_replay_laws_on_stored_logs(spark, tables_dirs):
+    from pyspark.sql import Window
+
+    from gavel.plans.inputs import valid_bids
+
+    for folder in tables_dirs.values():
+        bids = valid_bids(spark, folder)
+        accepted = bidding.replay_bids(bids).cache()
+        # One version per auction and batch.
+        assert accepted.count() == accepted.dropDuplicates(["bid_item", "batch_id"]).count()
+        # Prices rise strictly with the batch.
+        step = F.col("bid_price") - F.lag("bid_price").over(Window.partitionBy("bid_item").orderBy("batch_id"))
+        assert accepted.select(step.alias("step")).where(F.col("step") <= 0).count() == 0
+        # The final price is the highest positive bid, whatever the batch width.
+        highest = bids.where(F.col("bid_price") > 0).groupBy("bid_item").agg(F.max("bid_price").alias("p"))
+        for seconds in (10, 3600):
+            final = bidding.replay_bids(bids, seconds).groupBy("bid_item").agg(F.max("bid_price").alias("p"))
+            assert sorted(final.collect()) == sorted(highest.select(F.col("bid_item").cast("bigint"), "p").collect())
+        accepted.unpersist()
