@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.parsing import parse_wall_clock
@@ -142,22 +142,41 @@ def duplicate_auction_ids(auctions: DataFrame) -> DataFrame:
 
 
 def auction_windows(auctions: DataFrame) -> DataFrame:
-    """Per auction id: how many rows it has and the distinct (deadline, starting
-    price) pairs of its rows that are not closed.
-
-    This is everything the eligibility rule needs from the auction side,
-    reduced to one row per id so that joining bids to it never multiplies
-    bids.  The list holds one entry per distinct listing of an id.
+    """Per auction id: how many rows it has and the open listings a bid can meet.
+
+    A bid arriving at ``t`` with price ``p`` is eligible when some open row
+    has ``deadline >= t`` and ``starting_price < p``.  A row whose deadline is
+    no later and whose starting price is no lower than another's can never
+    be the only such row, so only the frontier of open rows is kept: sorted
+    by deadline, latest first, a row stays when its starting price is below
+    every starting price of a later deadline.  Repeated listings collapse to
+    one entry.  The frontier is found with a window over auction rows (which
+    spills, unlike a collected list) and only the frontier is collected, one
+    row per id, so joining bids to it never multiplies bids.
     """
-    return auctions.groupBy("auction_id").agg(
-        F.count("*").alias("_rows"),
-        F.array_distinct(
-            F.collect_list(
-                F.when(
-                    F.col("expired") == F.lit(False),
-                    F.struct(deadline().alias("deadline"), F.col("starting_price")),
-                )
-            )
+    open_rows = (
+        auctions.where(F.col("expired") == F.lit(False))
+        .select("auction_id", deadline().alias("deadline"), "starting_price")
+        .groupBy("auction_id", "deadline")
+        .agg(F.min("starting_price").alias("starting_price"))
+    )
+    later = (
+        Window.partitionBy("auction_id")
+        .orderBy(F.col("deadline").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    frontier = open_rows.withColumn("_later_min", F.min("starting_price").over(later)).where(
+        F.col("_later_min").isNull() | (F.col("starting_price") < F.col("_later_min"))
+    )
+    listed = frontier.groupBy("auction_id").agg(
+        F.collect_list(F.struct("deadline", "starting_price")).alias("_open")
+    )
+    counts = auctions.groupBy("auction_id").agg(F.count("*").alias("_rows"))
+    return counts.join(listed, "auction_id", "left").select(
+        "auction_id",
+        "_rows",
+        F.coalesce(
+            F.col("_open"), F.array().cast("array<struct<deadline:timestamp_ntz,starting_price:double>>")
         ).alias("_open"),
     )
 

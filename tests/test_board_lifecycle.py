@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from gavel.operators import board, lifecycle, versions
 from helpers import BATCH_DDL, accepted, auctions, wall
 from test_settlement import GOLDEN_BIDS
@@ -167,3 +170,44 @@ def test_wall_clock_readings_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [wall("2024-11-03 00:30:00"), wall("2024-11-03 01:30:00")]
     assert expired is False
+
+
+
+listing = st.tuples(
+    st.integers(1, 3),
+    st.integers(0, 6),
+    st.integers(1, 4),
+    st.sampled_from([1.0, 2.0, 3.0, 5.0]),
+    st.sampled_from([False, False, True, None]),
+)
+bid_at = st.tuples(st.integers(1, 4), st.integers(0, 12), st.sampled_from([0.5, 2.0, 3.5, 6.0]))
+
+
+@settings(max_examples=25, deadline=None)
+@given(rows=st.lists(listing, max_size=10), bids=st.lists(bid_at, min_size=1, max_size=10))
+def test_eligibility_equals_brute_force(spark, rows, bids):
+    base = dt.datetime(2024, 1, 1, 0, 0, 0)
+    table = [
+        (aid, base + dt.timedelta(hours=start), 1, hours, price, "n", "i", flag)
+        for aid, start, hours, price, flag in rows
+    ]
+    # Arrival instants are read on the UTC-5 wall clock, hence the 5 hours.
+    bid_rows = [
+        (0, i, (base + dt.timedelta(hours=h + 5)).replace(tzinfo=dt.timezone.utc), item, "t", 1, price)
+        for i, (item, h, price) in enumerate(bids)
+    ]
+    bid_df = spark.createDataFrame(bid_rows, BATCH_DDL.rsplit(",", 1)[0])
+    got = {r["msg_offset"]: r["reason"] for r in lifecycle.classify_eligibility(bid_df, auctions(spark, table)).collect()}
+    for i, (item, h, price) in enumerate(bids):
+        mine = [r for r in rows if r[0] == item]
+        arrival = base + dt.timedelta(hours=h)
+        open_rows = [r for r in mine if r[4] is False and base + dt.timedelta(hours=r[1] + r[2]) >= arrival]
+        if not mine:
+            want = "no_auction"
+        elif not open_rows:
+            want = "closed"
+        elif not any(r[3] < price for r in open_rows):
+            want = "not_above_start"
+        else:
+            want = None
+        assert got[i] == want, (item, h, price, mine)
