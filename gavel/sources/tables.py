@@ -9,6 +9,7 @@ an empty or missing partition never changes the types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel import schemas
 
@@ -57,3 +58,38 @@ def auction_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_feed(spark, table_path(tables_dir, BID_FEED))
+
+
+def scan_auctions_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    *,
+    lower_id: int,
+    upper_id: int,
+    partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """The auction table read from a relational database, in parallel.
+
+    Spark splits ``[lower_id, upper_id]`` of ``auction_id`` into
+    ``partitions`` ranges and reads each with its own query; filters on the
+    result are pushed into those queries.  Columns are cast to the declared
+    auction schema, with a missing ``expired`` flag read as NULL.
+    """
+    rows = spark.read.jdbc(
+        url,
+        table,
+        column="auction_id",
+        lowerBound=lower_id,
+        upperBound=upper_id,
+        numPartitions=partitions,
+        properties=dict(properties or {}),
+    )
+    present = {c.lower(): c for c in rows.columns}
+    return rows.select(
+        *[
+            (rows[present[f.name]] if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schemas.AUCTIONS.fields
+        ]
+    )
