@@ -39,3 +39,22 @@ def test_board_scan_reads_only_needed_columns(spark, tables_dirs):
 def test_top_bid_aggregation_is_partial_before_the_shuffle(spark, tables_dirs):
     plan = _plan(settlement.batch_top_bids(spark, tables_dirs["sf0.001"]))
     assert "partial_min" in plan
+
+
+def test_settlement_reads_the_bid_topic_once(spark, tables_dirs):
+    plan = _plan(settlement.settled_versions(spark, tables_dirs["sf0.001"]))
+    assert plan.count("bid_feed.parquet") == 1
+
+
+def test_first_page_is_a_bounded_top_k(spark, tables_dirs):
+    plan = _plan(board.list_auctions(spark, tables_dirs["sf0.001"]))
+    assert "TakeOrderedAndProject" in plan
+    assert "BroadcastExchange" in plan
+
+
+def test_leader_prices_use_a_hash_aggregate(spark, tables_dirs):
+    from gavel.operators.versions import leader_prices
+    from gavel.sources import tables
+
+    plan = _plan(leader_prices(tables.accepted_bids(spark, tables_dirs["sf0.001"])))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
