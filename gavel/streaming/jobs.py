@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gavel import schemas
@@ -30,6 +31,7 @@ from gavel.operators import activity, bidding, lifecycle, messages
 from gavel.sources.tables import scan_accepted_bids, scan_auctions
 from gavel.sources.topics import read_topic_stream
 from gavel.streaming import epochs
+from gavel.operators.versions import current_leaders
 from gavel.streaming.leaders import DEFAULT_BUCKETS, upsert_leaders
 from gavel.streaming.records import DEFAULT_DEDUP_DELAY, delivered_stream
 
@@ -118,6 +120,9 @@ def start_auction_ingest(
 
 
 PENDING_SCHEMA = schemas.BATCHED_BIDS
+# What settlement needs from the stored versions: each auction's newest one.
+BASE_LEADER_COLUMNS = ["bid_item", "bid_price", "batch_id"]
+BASE_LEADERS = T.StructType([f for f in schemas.ACCEPTED.fields if f.name in BASE_LEADER_COLUMNS])
 BATCH_TIME = "_batch_time"
 # How long after a 10-second bucket ends its last records may still arrive.
 DEFAULT_GRACE_SECONDS = 30
@@ -140,6 +145,7 @@ class BidSettlement:
     table: str
     quarantine: str
     pending: str
+    # Newest stored version per auction, as written by ``reduce_base``.
     base: str | None = None
     auctions_base: str | None = None
     seconds: int = bidding.DEFAULT_BATCH_SECONDS
@@ -190,9 +196,11 @@ class BidSettlement:
             batched = bids.withColumn(
                 "batch_id", F.lit(self.first_trigger_batch + epoch).cast("bigint")
             )
-        stored = epochs.read_epochs(spark, self.table, schemas.ACCEPTED, before=epoch)
+        stored = epochs.read_epochs(spark, self.table, schemas.ACCEPTED, before=epoch).select(
+            *BASE_LEADER_COLUMNS
+        )
         if self.base:
-            stored = stored.unionByName(scan_accepted_bids(spark, self.base))
+            stored = stored.unionByName(spark.read.schema(BASE_LEADERS).parquet(self.base))
         accepted = bidding.settle(batched, stored, touched_only=True)
         if self.preview:
             print(f"settlement batch {epoch}: bids, prior prices, accepted versions")
@@ -220,6 +228,18 @@ class BidSettlement:
         return epochs.read_epochs(self.spark, self.pending, PENDING_SCHEMA, since=last, before=last + 1)
 
 
+def reduce_base(spark: SparkSession, base: str, target: str) -> str:
+    """Write the newest version of each auction in the stored table ``base``.
+
+    The stored table does not change while the job runs, so it is reduced
+    once per start to one row per auction; micro-batches then read that
+    instead of every stored version.  Writing it also cuts the lineage.
+    """
+    newest = current_leaders(scan_accepted_bids(spark, base)).select(*BASE_LEADER_COLUMNS)
+    newest.write.mode("overwrite").parquet(target)
+    return target
+
+
 def start_bid_settlement(
     spark: SparkSession,
     source: str,
@@ -257,8 +277,9 @@ def start_bid_settlement(
 
     Micro-batch N reads only versions of earlier epochs, so a retry sees
     the same state and rewrites the same rows.  ``base`` names a stored
-    versioned table (plain Parquet) that the job reads as versions older
-    than all of its own, in place, without copying it.  With ``auctions``
+    versioned table (plain Parquet) whose versions are older than all of the
+    job's own; it is reduced once per start to its newest version per
+    auction (:func:`reduce_base`), never copied.  With ``auctions``
     (an auction job table, plus its stored ``auctions_base``) only eligible
     bids take part and the others are written to ``rejected`` with their
     reason.  With ``leaders`` a
@@ -272,11 +293,14 @@ def start_bid_settlement(
     checkpoint = checkpoint or epochs.checkpoint_of(table)
     epochs.ensure_table(spark, table, schemas.ACCEPTED)
     epochs.guard_checkpoint(spark, table, checkpoint)
+    base_leaders = reduce_base(spark, base, f"{table_root}_base_leaders") if base else None
     first_trigger_batch = None
     if batching == "trigger":
         seeded = epochs.read_epochs(spark, table, schemas.ACCEPTED, before=0)
-        if base:
-            seeded = seeded.unionByName(scan_accepted_bids(spark, base))
+        if base_leaders:
+            seeded = seeded.select(*BASE_LEADER_COLUMNS).unionByName(
+                spark.read.schema(BASE_LEADERS).parquet(base_leaders)
+            )
         last = seeded.agg(F.max("batch_id")).head()[0]
         first_trigger_batch = 0 if last is None else last + 1
     body = BidSettlement(
@@ -289,7 +313,7 @@ def start_bid_settlement(
         grace_seconds=grace_seconds,
         auctions=auctions,
         rejected=(rejected or f"{table_root}_rejected") if auctions else None,
-        base=base,
+        base=base_leaders,
         auctions_base=auctions_base,
         leaders=leaders,
         leader_buckets=leader_buckets,
