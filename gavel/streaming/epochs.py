@@ -74,6 +74,12 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    fs, jpath = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(jpath))
+
+
 def written_epochs(spark: SparkSession, table: str) -> list[int]:
     """Micro-batch epochs that have a folder in the table (the seed excluded)."""
     epochs = []

@@ -17,6 +17,7 @@ to advance a watermark write nothing.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -228,15 +229,19 @@ class BidSettlement:
         return epochs.read_epochs(self.spark, self.pending, PENDING_SCHEMA, since=last, before=last + 1)
 
 
-def reduce_base(spark: SparkSession, base: str, target: str) -> str:
-    """Write the newest version of each auction in the stored table ``base``.
+def reduce_base(spark: SparkSession, base: str, folder: str) -> str:
+    """The newest version of each auction in the stored table ``base``, written once.
 
-    The stored table does not change while the job runs, so it is reduced
-    once per start to one row per auction; micro-batches then read that
-    instead of every stored version.  Writing it also cuts the lineage.
+    A base is a snapshot that does not change (point a job at a new path
+    after compacting), so it is reduced to one row per auction the first
+    time a job starts on it; restarts reuse the completed result.
+    Micro-batches then read that instead of every stored version, and
+    writing it cuts the lineage.
     """
-    newest = current_leaders(scan_accepted_bids(spark, base)).select(*BASE_LEADER_COLUMNS)
-    newest.write.mode("overwrite").parquet(target)
+    target = f"{folder}/{hashlib.sha1(base.encode()).hexdigest()[:16]}"
+    if not epochs.is_complete(spark, target):
+        newest = current_leaders(scan_accepted_bids(spark, base)).select(*BASE_LEADER_COLUMNS)
+        newest.write.mode("overwrite").parquet(target)
     return target
 
 

@@ -136,3 +136,19 @@ def test_preview_prints_each_batch(spark, capsys):
     batch = spark.createDataFrame([(0, 0, at(3), "5;t;1;3.0")], FEED_DDL)
     body.settle(classify_bid_messages(batch), 0, int(at(100).timestamp() * 1_000_000))
     assert "settlement batch 0" in capsys.readouterr().out
+
+
+def test_stored_base_is_reduced_once(spark, tables_dirs):
+    import os
+
+    from gavel.streaming.jobs import reduce_base
+
+    base = tables.table_path(tables_dirs["odd"], tables.ACCEPTED_BIDS)
+    folder = new_work_dir(spark, "test-base")
+    first = reduce_base(spark, base, folder)
+    marker = os.path.join(first.removeprefix("file:"), "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    assert reduce_base(spark, base, folder) == first
+    assert os.path.getmtime(marker) == stamp
+    reduced = spark.read.parquet(first)
+    assert reduced.count() == tables.accepted_bids(spark, tables_dirs["odd"]).select("bid_item").distinct().count()
