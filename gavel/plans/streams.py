@@ -23,7 +23,7 @@ from gavel.plans.inputs import (
 from gavel.session import new_work_dir
 from gavel.sources import tables
 from gavel.streaming import epochs, jobs
-from gavel.streaming.leaders import read_leaders, seed_leaders
+from gavel.streaming.leaders import read_leaders
 
 
 def _copy_records(spark: SparkSession, feed: str) -> DataFrame:
@@ -126,7 +126,6 @@ def upsert_current_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     the leader table at the end."""
     table = new_version_table(spark)
     leaders = new_work_dir(spark, "leaders")
-    seed_leaders(tables.accepted_bids(spark, tables_dir), leaders)
     feed = tables.table_path(tables_dir, tables.BID_FEED)
     query = jobs.start_bid_settlement(
         spark, feed, table, base=stored_versions_path(tables_dir), leaders=leaders

@@ -33,7 +33,12 @@ from gavel.sources.tables import scan_accepted_bids, scan_auctions
 from gavel.sources.topics import read_topic_stream
 from gavel.streaming import epochs
 from gavel.operators.versions import current_leaders
-from gavel.streaming.leaders import DEFAULT_BUCKETS, upsert_leaders
+from gavel.streaming.leaders import (
+    DEFAULT_BUCKETS,
+    build_leaders,
+    stored_prices_before,
+    upsert_leaders,
+)
 from gavel.streaming.records import DEFAULT_DEDUP_DELAY, delivered_stream
 
 REPLAY = {"availableNow": True}
@@ -197,11 +202,7 @@ class BidSettlement:
             batched = bids.withColumn(
                 "batch_id", F.lit(self.first_trigger_batch + epoch).cast("bigint")
             )
-        stored = epochs.read_epochs(spark, self.table, schemas.ACCEPTED, before=epoch).select(
-            *BASE_LEADER_COLUMNS
-        )
-        if self.base:
-            stored = stored.unionByName(spark.read.schema(BASE_LEADERS).parquet(self.base))
+        stored = self._stored_versions(batched, epoch)
         accepted = bidding.settle(batched, stored, touched_only=True)
         if self.preview:
             print(f"settlement batch {epoch}: bids, prior prices, accepted versions")
@@ -212,7 +213,7 @@ class BidSettlement:
         epochs.write_epoch(accepted.sortWithinPartitions("bid_item"), self.table, epoch)
         if self.leaders:
             written = epochs.read_epochs(
-                spark, self.table, schemas.ACCEPTED, since=epoch, before=epoch + 1
+                spark, self.table, schemas.ACCEPTED, since=epoch, before=epoch + 1, keep_epoch=True
             )
             upsert_leaders(spark, written, self.leaders, self.leader_buckets)
         if judged is not None:
@@ -220,6 +221,32 @@ class BidSettlement:
         if self.on_batch_written:
             self.on_batch_written(epoch)
 
+    def _versions_before(self, epoch: int) -> DataFrame:
+        """(bid_item, bid_price, batch_id) of every version stored before ``epoch``."""
+        stored = epochs.read_epochs(self.spark, self.table, schemas.ACCEPTED, before=epoch)
+        stored = stored.select(*BASE_LEADER_COLUMNS)
+        if self.base:
+            stored = stored.unionByName(self.spark.read.schema(BASE_LEADERS).parquet(self.base))
+        return stored
+
+    def _stored_versions(self, batched: DataFrame, epoch: int) -> DataFrame:
+        """Versions whose newest per auction is the price a bid of ``epoch`` must beat.
+
+        With a leader table only the buckets of the auctions bid on are read,
+        so the cost follows the batch, not the history.  Leaders that an
+        earlier attempt of this same epoch already replaced are priced from
+        the versioned table instead.
+        """
+        if not self.leaders:
+            return self._versions_before(epoch)
+        known, rewritten = stored_prices_before(
+            self.spark, self.leaders, batched, epoch, self.leader_buckets
+        )
+        if rewritten.isEmpty():
+            return known
+        redo = self._versions_before(epoch).join(rewritten, "bid_item", "left_semi")
+        return known.unionByName(redo)
+
     def _pending_before(self, epoch: int) -> DataFrame:
         """Bids of open buckets left by the newest earlier micro-batch."""
         earlier = [e for e in epochs.written_epochs(self.spark, self.pending) if e < epoch]
@@ -288,7 +315,8 @@ def start_bid_settlement(
     (an auction job table, plus its stored ``auctions_base``) only eligible
     bids take part and the others are written to ``rejected`` with their
     reason.  With ``leaders`` a
-    one-row-per-auction leader table is upserted after each batch.
+    one-row-per-auction leader table is rebuilt at start, upserted after
+    each batch, and used for stored prices.
     ``preview`` prints a sample of each batch's bids, prior prices and
     accepted versions on the driver, for watching a job by hand.
     """
@@ -299,6 +327,14 @@ def start_bid_settlement(
     epochs.ensure_table(spark, table, schemas.ACCEPTED)
     epochs.guard_checkpoint(spark, table, checkpoint)
     base_leaders = reduce_base(spark, base, f"{table_root}_base_leaders") if base else None
+    if leaders:
+        # Rebuilt from the versions on every start, which also repairs a
+        # bucket replacement a crash left half done.
+        versions = epochs.read_epochs(spark, table, schemas.ACCEPTED, keep_epoch=True)
+        if base:
+            stored = scan_accepted_bids(spark, base).withColumn(epochs.EPOCH, F.lit(-1).cast("bigint"))
+            versions = versions.unionByName(stored)
+        build_leaders(versions, leaders, leader_buckets)
     first_trigger_batch = None
     if batching == "trigger":
         seeded = epochs.read_epochs(spark, table, schemas.ACCEPTED, before=0)

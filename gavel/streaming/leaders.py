@@ -7,56 +7,109 @@ versions (newest ``batch_id`` wins, so applying a batch twice changes
 nothing), cut from their lineage with ``checkpoint()``, and written back
 with dynamic partition overwrite.  The number of buckets is the knob that
 keeps one bucket's files a sensible size as the table grows.
+
+Each row also records the ``write_epoch`` of the micro-batch that wrote its
+version, so a retried batch can tell its own earlier writes from the state
+it started from.  Replacing a bucket is not atomic on plain files, so the
+settlement job rebuilds the table from the versioned table (the source of
+truth) whenever it starts; a crash in the middle of a replacement is then
+repaired by the restart that follows it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel import schemas
-from gavel.operators.versions import current_leaders
+from gavel.streaming.epochs import EPOCH
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 16
-LEADER_FILES = T.StructType(schemas.ACCEPTED.fields + [T.StructField(BUCKET, T.IntegerType())])
+LEADER_COLUMNS = schemas.ACCEPTED_COLUMNS + [EPOCH]
+LEADER_FILES = T.StructType(
+    schemas.ACCEPTED.fields
+    + [T.StructField(EPOCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
+)
+
+
+def bucket_of(bid_item: Column, buckets: int) -> Column:
+    """The leader-table bucket of an auction id (of any integer type)."""
+    return F.pmod(F.xxhash64(bid_item.cast("bigint")), F.lit(buckets)).cast("int")
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Per auction, its version with the largest ``batch_id`` and the epoch that wrote it."""
+    newest = versions.groupBy("bid_item").agg(
+        F.max_by(F.struct(*LEADER_COLUMNS[1:]), F.col("batch_id")).alias("v")
+    )
+    return newest.select("bid_item", *[F.col(f"v.{c}").alias(c) for c in LEADER_COLUMNS[1:]])
 
 
-def bucket_of(bid_item, buckets: int):
-    return F.pmod(F.xxhash64(bid_item), F.lit(buckets)).cast("int")
+def leader_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The leader table's files: leaders with their ``write_epoch`` and ``bucket``."""
+    return spark.read.schema(LEADER_FILES).parquet(table)
 
 
 def read_leaders(spark: SparkSession, table: str) -> DataFrame:
     """The leader table, one row per auction."""
-    return spark.read.schema(LEADER_FILES).parquet(table).drop(BUCKET)
+    return leader_rows(spark, table).select(*schemas.ACCEPTED_COLUMNS)
 
 
-def _write_buckets(rows: DataFrame, table: str, buckets: int) -> None:
-    (
+def _write_buckets(rows: DataFrame, table: str, buckets: int, *, replace_all: bool) -> None:
+    writer = (
         rows.withColumn(BUCKET, bucket_of(F.col("bid_item"), buckets))
         .repartition(BUCKET)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
-        .parquet(table)
     )
+    if not replace_all:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table)
+
+
+def build_leaders(versions: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """(Re)build the whole leader table from versions carrying ``write_epoch``."""
+    _write_buckets(newest_versions(versions), table, buckets, replace_all=True)
 
 
 def seed_leaders(accepted: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Build the leader table from a versioned table."""
-    _write_buckets(current_leaders(accepted), table, buckets)
+    """Build the leader table from a stored versioned table (written before any epoch)."""
+    build_leaders(accepted.withColumn(EPOCH, F.lit(-1).cast("bigint")), table, buckets)
 
 
 def upsert_leaders(
     spark: SparkSession, versions: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:
-    """Apply new versions to the leader table in place, rewriting touched buckets only."""
-    fresh = versions.withColumn(BUCKET, bucket_of(F.col("bid_item"), buckets))
+    """Apply new versions (with ``write_epoch``) in place, rewriting touched buckets only."""
+    fresh = versions.select(*LEADER_COLUMNS).withColumn(BUCKET, bucket_of(F.col("bid_item"), buckets))
     # At most ``buckets`` rows: a broadcast with a fixed size bound.
     touched = fresh.select(BUCKET).distinct()
-    stored = spark.read.schema(LEADER_FILES).parquet(table).join(F.broadcast(touched), BUCKET, "left_semi")
-    merged = current_leaders(stored.drop(BUCKET).unionByName(fresh.drop(BUCKET)))
+    stored = leader_rows(spark, table).join(F.broadcast(touched), BUCKET, "left_semi")
+    merged = newest_versions(stored.drop(BUCKET).unionByName(fresh.drop(BUCKET)))
     # The merge reads the files it replaces; materialise it in the shared
     # checkpoint folder before the overwrite removes them.
-    _write_buckets(merged.checkpoint(eager=True), table, buckets)
+    _write_buckets(merged.checkpoint(eager=True), table, buckets, replace_all=False)
+
+
+def stored_prices_before(
+    spark: SparkSession, table: str, bid_items: DataFrame, epoch: int, buckets: int = DEFAULT_BUCKETS
+) -> tuple[DataFrame, DataFrame]:
+    """Leaders of the given auctions as they stood before micro-batch ``epoch``.
+
+    Only the buckets of ``bid_items`` are read.  Returns ``(known, rewritten)``:
+    leader rows written before ``epoch``, and the auction ids whose leader
+    this same epoch already wrote in an earlier attempt, which the caller
+    must price from the versioned table instead.
+    """
+    wanted = bid_items.select(F.col("bid_item").cast("bigint").alias("bid_item")).distinct()
+    touched = wanted.select(bucket_of(F.col("bid_item"), buckets).alias(BUCKET)).distinct()
+    rows = (
+        leader_rows(spark, table)
+        .join(F.broadcast(touched), BUCKET, "left_semi")
+        .join(wanted, "bid_item", "left_semi")
+    )
+    known = rows.where(F.col(EPOCH) < F.lit(epoch)).select("bid_item", "bid_price", "batch_id")
+    rewritten = rows.where(F.col(EPOCH) >= F.lit(epoch)).select("bid_item")
+    return known, rewritten

@@ -152,3 +152,39 @@ def test_stored_base_is_reduced_once(spark, tables_dirs):
     assert os.path.getmtime(marker) == stamp
     reduced = spark.read.parquet(first)
     assert reduced.count() == tables.accepted_bids(spark, tables_dirs["odd"]).select("bid_item").distinct().count()
+
+
+def test_retried_batch_with_a_leader_table(spark, tables_dirs):
+    from gavel.operators.versions import current_leaders
+    from gavel.streaming.leaders import read_leaders
+
+    folder = tables_dirs["odd"]
+    topic = _stage(spark, tables.bid_feed(spark, folder), 2)
+    table = new_work_dir(spark, "test-accepted")
+    leaders = new_work_dir(spark, "test-leaders")
+    base = tables.table_path(folder, tables.ACCEPTED_BIDS)
+    failed = []
+
+    def fail_once(epoch):
+        if epoch == 1 and not failed:
+            failed.append(epoch)
+            raise RuntimeError("made-up failure after the write")
+
+    def start():
+        return jobs.start_bid_settlement(
+            spark, topic, table, base=base, leaders=leaders, max_files_per_trigger=1, on_batch_written=fail_once
+        )
+
+    with pytest.raises(StreamingQueryException):
+        jobs.run_to_end(start())
+    jobs.run_to_end(start())
+    appended = epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0)
+    stored = tables.accepted_bids(spark, folder)
+    expected = bidding.settle(
+        bidding.assign_batches(messages.parse_bid_messages(messages.delivered_records(tables.bid_feed(spark, folder)))),
+        stored,
+    )
+    assert sorted(appended.collect()) == sorted(expected.collect())
+    assert sorted(read_leaders(spark, leaders).collect()) == sorted(
+        current_leaders(stored.unionByName(appended)).collect()
+    )
