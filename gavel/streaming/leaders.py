@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel import schemas
+from gavel.session import checkpoint_root
 from gavel.streaming.epochs import EPOCH
 
 BUCKET = "bucket"
@@ -90,6 +91,7 @@ def upsert_leaders(
     merged = newest_versions(stored.drop(BUCKET).unionByName(fresh.drop(BUCKET)))
     # The merge reads the files it replaces; materialise it in the shared
     # checkpoint folder before the overwrite removes them.
+    checkpoint_root(spark)
     _write_buckets(merged.checkpoint(eager=True), table, buckets, replace_all=False)
 
 
