@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
 def price_text(price: Column) -> Column:
     """A price with exactly two decimals, rounded half up from its shortest text.
 
@@ -18,5 +15,9 @@ def price_text(price: Column) -> Column:
 
 
 def wall_clock_text(ts: Column) -> Column:
-    """A TIMESTAMP_NTZ as ``yyyy-MM-dd HH:mm:ss``; independent of the session zone."""
-    return F.date_format(ts, WALL_CLOCK_FORMAT)
+    """A TIMESTAMP_NTZ as ``yyyy-MM-dd HH:mm:ss`` (fractions of a second dropped).
+
+    Cast to text rather than ``date_format``, which would pass the value
+    through the session zone and shift times inside a skipped hour.
+    """
+    return F.substring(ts.cast("string"), 1, 19)

@@ -13,14 +13,22 @@ from pyspark.sql import functions as F
 from gavel.functions.formatting import wall_clock_text
 from gavel.operators.lifecycle import auction_by_id
 from gavel.operators.versions import current_leaders
-from gavel.schemas import AUCTION_COLUMNS, BOARD_COLUMNS
+from gavel.schemas import BOARD_COLUMNS
 
 NO_WINNER = -9999
 NO_BID_TIME = "N/A"
 
-# Board order: auction id, then listing time, then the remaining columns.
-AUCTION_ORDER = ["auction_id", "create_time"] + [
-    c for c in AUCTION_COLUMNS if c not in ("auction_id", "create_time", "auction_type")
+# Board order: auction id, then listing time, then the remaining board columns
+# that come from the auction row, in board order.  The leader columns that
+# follow in the board depend on the auction id alone.
+AUCTION_ORDER = [
+    "auction_id",
+    "create_time",
+    "auctioner_id",
+    "item",
+    "starting_price",
+    "auctioner_name",
+    "expired",
 ]
 
 

@@ -166,10 +166,16 @@ def test_wall_clock_readings_ignore_the_session_zone(spark):
             auctions(spark, [(9, wall("2024-03-10 00:30:00"), 1, 2, 1.0, "N", "I", False)]),
             "2024-03-10 02:30:00",
         ).first()["expired"]
+        # 02:30 does not exist on New York clocks that day; listing times are not New York's.
+        listed = board.auction_board(
+            auctions(spark, [(9, wall("2024-03-10 02:30:00"), 1, 2, 1.0, "N", "I", False)]),
+            accepted(spark, []),
+        ).first()["create_time"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [wall("2024-11-03 00:30:00"), wall("2024-11-03 01:30:00")]
     assert expired is False
+    assert listed == "2024-03-10 02:30:00"
 
 
 
