@@ -75,11 +75,6 @@ def build_leaders(versions: DataFrame, table: str, buckets: int = DEFAULT_BUCKET
     _write_buckets(newest_versions(versions), table, buckets, replace_all=True)
 
 
-def seed_leaders(accepted: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Build the leader table from a stored versioned table (written before any epoch)."""
-    build_leaders(accepted.withColumn(EPOCH, F.lit(-1).cast("bigint")), table, buckets)
-
-
 def upsert_leaders(
     spark: SparkSession, versions: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:
