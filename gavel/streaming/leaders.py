@@ -48,9 +48,26 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     return newest.select("bid_item", *[F.col(f"v.{c}").alias(c) for c in LEADER_COLUMNS[1:]])
 
 
-def leader_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The leader table's files: leaders with their ``write_epoch`` and ``bucket``."""
-    return spark.read.schema(LEADER_FILES).parquet(table)
+def leader_rows(spark: SparkSession, table: str, only_buckets: list[int] | None = None) -> DataFrame:
+    """The leader table's files: leaders with their ``write_epoch`` and ``bucket``.
+
+    ``only_buckets`` is pushed to the scan as a partition filter, so only
+    those bucket folders are listed and read.
+    """
+    rows = spark.read.schema(LEADER_FILES).parquet(table)
+    if only_buckets is not None:
+        rows = rows.where(F.col(BUCKET).isin(only_buckets))
+    return rows
+
+
+def touched_buckets(rows: DataFrame, buckets: int) -> list[int]:
+    """The buckets holding the auctions of ``rows``.
+
+    At most ``buckets`` small integers reach the driver, however large
+    ``rows`` is; they become a static partition filter.
+    """
+    ids = rows.select(bucket_of(F.col("bid_item"), buckets).alias(BUCKET)).distinct()
+    return sorted(r[BUCKET] for r in ids.collect())
 
 
 def read_leaders(spark: SparkSession, table: str) -> DataFrame:
@@ -79,11 +96,9 @@ def upsert_leaders(
     spark: SparkSession, versions: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:
     """Apply new versions (with ``write_epoch``) in place, rewriting touched buckets only."""
-    fresh = versions.select(*LEADER_COLUMNS).withColumn(BUCKET, bucket_of(F.col("bid_item"), buckets))
-    # At most ``buckets`` rows: a broadcast with a fixed size bound.
-    touched = fresh.select(BUCKET).distinct()
-    stored = leader_rows(spark, table).join(F.broadcast(touched), BUCKET, "left_semi")
-    merged = newest_versions(stored.drop(BUCKET).unionByName(fresh.drop(BUCKET)))
+    fresh = versions.select(*LEADER_COLUMNS)
+    stored = leader_rows(spark, table, touched_buckets(fresh, buckets))
+    merged = newest_versions(stored.drop(BUCKET).unionByName(fresh))
     # The merge reads the files it replaces; materialise it in the shared
     # checkpoint folder before the overwrite removes them.
     checkpoint_root(spark)
@@ -101,11 +116,8 @@ def stored_prices_before(
     must price from the versioned table instead.
     """
     wanted = bid_items.select(F.col("bid_item").cast("bigint").alias("bid_item")).distinct()
-    touched = wanted.select(bucket_of(F.col("bid_item"), buckets).alias(BUCKET)).distinct()
-    rows = (
-        leader_rows(spark, table)
-        .join(F.broadcast(touched), BUCKET, "left_semi")
-        .join(wanted, "bid_item", "left_semi")
+    rows = leader_rows(spark, table, touched_buckets(wanted, buckets)).join(
+        wanted, "bid_item", "left_semi"
     )
     known = rows.where(F.col(EPOCH) < F.lit(epoch)).select("bid_item", "bid_price", "batch_id")
     rewritten = rows.where(F.col(EPOCH) >= F.lit(epoch)).select("bid_item")

@@ -1,5 +1,7 @@
 """Plan shape: built-in operators only, pushed-down scans, no Cartesian products."""
 
+import re
+
 import pytest
 
 from gavel.plans import activity, board, lifecycle, messages, settlement, versions
@@ -58,3 +60,22 @@ def test_leader_prices_use_a_hash_aggregate(spark, tables_dirs):
 
     plan = _plan(leader_prices(tables.accepted_bids(spark, tables_dirs["sf0.001"])))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_leader_lookup_reads_only_touched_buckets(spark, tables_dirs, capsys):
+    from pyspark.sql import functions as F
+
+    from gavel.session import new_work_dir
+    from gavel.sources import tables
+    from gavel.streaming.epochs import EPOCH
+    from gavel.streaming.leaders import build_leaders, stored_prices_before
+
+    leaders = new_work_dir(spark, "test-plan-leaders")
+    stored = tables.accepted_bids(spark, tables_dirs["sf0.001"])
+    build_leaders(stored.withColumn(EPOCH, F.lit(-1).cast("bigint")), leaders)
+    bids = spark.createDataFrame([(1,)], "bid_item int")
+    known, _ = stored_prices_before(spark, leaders, bids, 0)
+    known.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    # One bucket prints as an equality, several as IN.
+    assert filters and all(re.search(r"bucket#\d+ (IN \(|= \d)", line) for line in filters)
