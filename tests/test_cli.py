@@ -31,3 +31,23 @@ def test_settle_command_replays_a_topic(spark, tables_dirs):
     feed = tables.table_path(tables_dirs["sf0.001"], tables.BID_FEED)
     main(["settle-bids", "--source", feed, "--table", table])
     assert epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0).count() > 0
+
+
+def test_ingest_and_ticker_commands(spark, tables_dirs):
+    from gavel import schemas
+    from gavel.operators import messages
+    from gavel.streaming import epochs
+    from gavel.streaming.jobs import read_ticker
+
+    folder = tables_dirs["sf0.001"]
+    auctions = new_work_dir(spark, "test-cli-auctions")
+    main(["ingest-auctions", "--source", tables.table_path(folder, tables.AUCTION_FEED), "--table", auctions])
+    parsed = messages.parse_auction_messages(messages.delivered_records(tables.auction_feed(spark, folder)))
+    assert epochs.read_epochs(spark, auctions, schemas.AUCTIONS, since=0).count() == parsed.count()
+
+    ticker = new_work_dir(spark, "test-cli-ticker")
+    main(["bid-ticker", "--source", tables.table_path(folder, tables.BID_FEED), "--table", ticker])
+    valid = messages.parse_bid_messages(messages.delivered_records(tables.bid_feed(spark, folder)))
+    stats = read_ticker(spark, ticker)
+    assert stats.count() == valid.select("bid_item").distinct().count()
+    assert stats.agg({"bids": "sum"}).first()[0] == valid.count()
