@@ -161,15 +161,14 @@ def _prefixes(shared, words: int, percent: int):
     return run
 
 
-def _whole_sets(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [(key, grams.tobytes()) for key, grams in _each_set(iter([batch]), words)]
-            if sets:
-                keys, grams = zip(*sets)
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(grams, pa.binary())], ["key", "grams"])
+def _grams(words: int):
+    """A column function: the packed n-gram hashes of a text column."""
 
-    return run
+    @F.arrow_udf("binary")
+    def grams(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles(text.as_py() or b"", words).tobytes() for text in texts.cast(pa.binary())], pa.binary())
+
+    return grams
 
 
 def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -256,8 +255,8 @@ def similar_documents(
 
 def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) between sets that may be similar: every similar pair is joined by some path of them."""
-    met = prefixes.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a != b")
     token = F.col("token")
+    met = prefixes.groupBy(token).count().where("count > 1")
     some = flag_listed(prefixes, token, key_filter(met, token), "met").where("met").drop("met").distinct()
     some = stored(some, "ngram-shared")
     tokens = some.groupBy("token").agg(F.count("*").alias("sets"), F.min("set_id").alias("first")).where("sets > 1")
@@ -265,10 +264,11 @@ def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
     families = shared.where((F.col("sets") > COMMON) & (F.col("set_id") != F.col("first")))
 
     rare = stored(shared.where(F.col("sets") <= COMMON), "ngram-rare")
-    # Of the documents met in a prefix that asks for l matches, at most the l-th part can pass.
+    # Of the documents met in a prefix that asks for l matches, at most the l-th part can pass;
+    # comparing one in full costs as much as its n n-grams.
     partners = [F.sum(F.when(F.col("level") <= level, F.col("sets") - 1)) for level in range(1, MOST_MATCHES + 1)]
     costs = [
-        F.when(level <= F.ceil(F.col("n") * percent / 100), F.struct((met / level + level).alias("cost"), F.lit(level).alias("matches")))
+        F.when(level <= F.ceil(F.col("n") * percent / 100), F.struct((met * F.col("n") / level + level).alias("cost"), F.lit(level).alias("matches")))
         for level, met in enumerate(partners, 1)
     ]
     chosen = rare.groupBy("set_id", "n").agg(F.array_min(F.array(*costs))["matches"].alias("matches"))
@@ -295,9 +295,8 @@ def _compare(source: DataFrame, sets: DataFrame, families: DataFrame, words: int
 
     key = F.col("key")
     needed = flag_listed(source, key, key_filter(members, key), "needed").where("needed").drop("needed")
-    whole = needed.mapInArrow(_whole_sets(words), "key bigint, grams binary")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    rows = whole.join(members, "key").withColumn("own", own)
+    rows = needed.join(members, "key").select("component", "set_id", "blocks", own.alias("own"), _grams(words)("text").alias("grams"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tasks = rows.groupBy("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     return tasks.applyInArrow(_links(percent), "a bigint, b bigint")
