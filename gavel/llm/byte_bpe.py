@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID = np.dtype("<u4")
 NO_PAIR = np.iinfo(np.int32).max
+NO_IDS = b""
 # Widths of the padded matrices; longer pieces are merged one by one with a heap.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
 MATRIX_CELLS = 1 << 20
-CACHED_PIECES = 400_000
-# Texts whose pieces are held as Python strings at a time.
+CACHED_WORDS = 500_000
+BETWEEN_SPACES = re.compile(r"\s \s").search
+# Texts whose words are held as Python strings at a time.
 CHUNK_BYTES = 1 << 20
 
 
@@ -97,64 +101,73 @@ class PairTable:
 
 
 class Vocabulary:
-    """Encodes pieces of text; keeps the ids of up to ``CACHED_PIECES`` distinct pieces."""
+    """Encodes pieces of text; keeps the ids of up to ``CACHED_WORDS`` distinct words."""
 
-    def __init__(self, tokens: list[bytes], pattern: str) -> None:
+    def __init__(self, tokens: list[bytes]) -> None:
         self.tokens = tokens
         self.rank_of = {token: rank for rank, token in enumerate(tokens)}
-        self.split = regex.compile(pattern).findall
+        self.split = regex.compile(SPLIT_PATTERN).findall
         self.pairs = PairTable(tokens, self.rank_of)
         self.byte_ids = np.array([self.rank_of[bytes([value])] for value in range(256)], dtype=np.int32)
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text; pieces not seen before are encoded together."""
-        pieces = [self.split(text) for text in texts]
-        new = set().union(*pieces).difference(self.known)
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known = {}
-            new = set().union(*pieces)
-        self.known.update(self._encode_pieces(list(new)))
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
-
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        by_width: dict[int, list[tuple[str, bytes]]] = {width: [] for width in WIDTHS}
-        for piece in pieces:
-            raw = piece.encode("utf-8", "surrogatepass")
-            if (rank := self.rank_of.get(raw)) is not None:
-                yield piece, rank.to_bytes(4, "little")
-            elif len(raw) <= WIDTHS[-1]:
-                by_width[WIDTHS[bisect_left(WIDTHS, len(raw))]].append((piece, raw))
-            else:
-                yield piece, np.array(self._merge_long(raw), dtype=ID).tobytes()
-        for width, rows in by_width.items():
-            step = MATRIX_CELLS // width
-            for start in range(0, len(rows), step):
-                chunk = rows[start : start + step]
-                for (piece, _), ids in zip(chunk, self._merge_rows([raw for _, raw in chunk], width)):
-                    yield piece, ids
-
-    def _merge_rows(self, rows: list[bytes], width: int) -> list[bytes]:
+        """The packed ids of each text; words not seen before are encoded together.
+
+        A space only ever begins a piece, so a text can be cut into words
+        before its spaces, save where one stands between white space.
+        """
+        words = [[text] if BETWEEN_SPACES(text) else text.split(" ") for text in texts]
+        first = [self.split(own[0]) for own in words]
+        new = set().union(*(own[1:] for own in words)).difference(self.words)
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.words = {}
+            new = set().union(*(own[1:] for own in words))
+        # A word of letters is one piece with the space before it.
+        whole = [word for word in new if word.isalpha()]
+        mixed = {word: self.split(f" {word}") for word in new if not word.isalpha()}
+        self.words.update(zip(whole, self._encode_pieces([f" {word}" for word in whole])))
+        pieces = list(set().union(*mixed.values(), *first))
+        known = dict(zip(pieces, self._encode_pieces(pieces)))
+        self.words.update((word, b"".join(map(known.__getitem__, own))) for word, own in mixed.items())
+        return [
+            b"".join(chain(map(known.__getitem__, start), map(self.words.__getitem__, islice(own, 1, None))))
+            for start, own in zip(first, words)
+        ]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        raw = [piece.encode("utf-8", "surrogatepass") for piece in pieces]
+        out = [NO_IDS if rank is None else rank.to_bytes(4, "little") for rank in map(self.rank_of.get, raw)]
+        todo = [i for i, ids in enumerate(out) if ids is NO_IDS]
+        width = np.searchsorted(WIDTHS, [len(raw[i]) for i in todo])
+        for k, cells in enumerate(WIDTHS):
+            rows = np.flatnonzero(width == k)
+            for part in np.array_split(rows, -(-len(rows) * cells // MATRIX_CELLS) or 1):
+                own = [todo[i] for i in part.tolist()]
+                for i, ids in zip(own, self._merge_rows([raw[i] for i in own], cells)):
+                    out[i] = ids
+        for i in np.flatnonzero(width == len(WIDTHS)).tolist():
+            out[todo[i]] = np.array(self._merge_long(raw[todo[i]]), dtype=ID).tobytes()
+        return out
+
+    def _merge_rows(self, rows: list[bytes], width: int) -> Iterator[bytes]:
         """Merge all rows side by side, one pair a row and round."""
         lengths = np.fromiter(map(len, rows), dtype=np.int64, count=len(rows))
-        raw = np.frombuffer(b"".join(row.ljust(width, b"\0") for row in rows), dtype=np.uint8)
         columns = np.arange(width)
-        ids = np.where(columns < lengths[:, None], self.byte_ids[raw.reshape(-1, width)], -1)
+        ids = np.full((len(rows), width), -1, dtype=np.int32)
+        ids[columns < lengths[:, None]] = self.byte_ids[np.frombuffer(b"".join(rows), dtype=np.uint8)]
         ranks = np.full((len(rows), width), NO_PAIR, dtype=np.int32)
         ranks[:, :-1] = self.pairs.ranks(ids[:, :-1], ids[:, 1:])
-        active, out = np.arange(len(rows)), [b""] * len(rows)
+        active, merged, sizes = np.arange(len(rows)), np.zeros(ids.shape, dtype=ID), lengths.copy()
         while len(active):
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(active)), at]
             done = best == NO_PAIR
             if done.any():
-                for row, own, length in zip(active[done], ids[done].astype(ID), lengths[done]):
-                    out[row] = own[:length].tobytes()
+                merged[active[done]], sizes[active[done]] = ids[done], lengths[done]
                 going = ~done
                 active, ids, ranks, lengths = active[going], ids[going], ranks[going], lengths[going]
                 at, best = at[going], best[going]
-                if not len(active):
-                    break
             every = np.arange(len(active))
             source = np.minimum(columns + (columns > at[:, None]), width - 1)
             ids, ranks = np.take_along_axis(ids, source, 1), np.take_along_axis(ranks, source, 1)
@@ -167,7 +180,9 @@ class Vocabulary:
             has_left = np.flatnonzero(at > 0)
             before = at[has_left] - 1
             ranks[has_left, before] = self.pairs.ranks(ids[has_left, before], ids[has_left, at[has_left]])
-        return out
+        packed = merged[columns < sizes[:, None]].tobytes()
+        ends = (np.cumsum(sizes) * ID.itemsize).tolist()
+        return (packed[start:end] for start, end in zip([0, *ends], ends))
 
     def _merge_long(self, raw: bytes) -> list[int]:
         """The same merges for one long piece, in n log n steps instead of n rounds over it."""
@@ -194,15 +209,15 @@ class Vocabulary:
         return [token for token in ids if token >= 0]
 
 
-_loaded: dict[tuple[str, str], Vocabulary] = {}
+_loaded: dict[str, Vocabulary] = {}
 
 
-def vocabulary(shared: Broadcast, path: str, pattern: str) -> Vocabulary:
+def vocabulary(shared: Broadcast, path: str) -> Vocabulary:
     """The vocabulary of ``path`` from its broadcast tokens, built once per Python worker."""
-    if (path, pattern) not in _loaded:
+    if path not in _loaded:
         _loaded.clear()
-        _loaded[path, pattern] = Vocabulary(shared.value, pattern)
-    return _loaded[path, pattern]
+        _loaded[path] = Vocabulary(shared.value)
+    return _loaded[path]
 
 
 def chunks(texts: pa.Array) -> Iterator[list[str]]:
@@ -215,17 +230,17 @@ def chunks(texts: pa.Array) -> Iterator[list[str]]:
             start, size = end, 0
 
 
-def encoder(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Callable[[str], Column]:
+def encoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
     """A column function: the token ids of a text column, as packed binary.
 
-    ``path`` names a rank file.  A NULL or empty text has no ids.  Special
+    ``path`` names a rank file that goes with ``SPLIT_PATTERN``.  A NULL or empty text has no ids.  Special
     tokens are not recognised: their strings are ordinary text.
     """
     shared = spark.sparkContext.broadcast(read_ranks(spark, path))
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        words = vocabulary(shared, path, pattern)
+        words = vocabulary(shared, path)
         return pa.array([ids for chunk in chunks(texts) for ids in words.encode(chunk)], pa.binary())
 
     return encode
@@ -237,16 +252,19 @@ def decoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        texts = (None if ids is None else b"".join(map(token, np.frombuffer(ids, ID).tolist())) for ids in _each(packed))
-        return pa.array(texts, pa.binary())
+        token_bytes = np.frombuffer(b"".join(shared.value), dtype=np.uint8)
+        sizes = np.fromiter(map(len, shared.value), dtype=np.int64, count=len(shared.value))
+        starts = np.cumsum(sizes) - sizes
 
-    return decode
+        def text(ids: bytes) -> bytes:
+            tokens = np.frombuffer(ids, dtype=ID)
+            size = sizes[tokens]
+            shift = starts[tokens] - (np.cumsum(size) - size)
+            return token_bytes[np.arange(size.sum()) + np.repeat(shift, size)].tobytes()
 
+        return pa.array((text(value.as_py()) if value.is_valid else None for value in packed), pa.binary())
 
-def _each(values: pa.Array) -> Iterator[bytes | None]:
-    """The values of an array one by one, so that a batch isn't held twice."""
-    return (value.as_py() for value in values)
+    return decode
 
 
 def n_tokens(ids: str) -> Column:
