@@ -23,7 +23,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 512
 SHARD_SLOTS = 4096
 # Documents per run of the running word count.
-RUN_DOCS = 20_000
+RUN_DOCS = 2_000
 
 
 def n_words(text: Column) -> Column:
@@ -95,7 +95,7 @@ def mix_sources(
     n_shards = max(1, round(total / block_words / shard_slots))
     drawn = spark.createDataFrame(plans, "source int, words bigint, target bigint, seed bigint")
     shards = drawn.mapInArrow(_shard_counts(n_shards, block_words), RUNS).repartition("source", "shard")
-    slots = shards.mapInArrow(_slot_blocks(block_words), SLOTS)
+    slots = stored(shards.mapInArrow(_slot_blocks(block_words), SLOTS), "mix-slots")
 
     first = F.greatest(F.col("_start"), F.col("_block") * block_words)
     last = F.least(F.col("_end"), F.col("_block") * block_words + F.col("words"))
