@@ -24,6 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.llm.common import limit_batches
+
 # The split pattern that belongs to the published byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,7 +35,7 @@ NO_IDS = b""
 # Widths of the padded matrices; longer pieces are merged one by one with a heap.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
 MATRIX_CELLS = 1 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 BETWEEN_SPACES = re.compile(r"\s \s").search
 # Texts whose words are held as Python strings at a time.
 CHUNK_BYTES = 1 << 20
@@ -236,6 +238,7 @@ def encoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
     ``path`` names a rank file that goes with ``SPLIT_PATTERN``.  A NULL or empty text has no ids.  Special
     tokens are not recognised: their strings are ordinary text.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(read_ranks(spark, path))
 
     @F.arrow_udf("binary")
@@ -248,6 +251,7 @@ def encoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
 
 def decoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
     """A column function: the bytes that packed token ids stand for; NULL stays NULL."""
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(read_ranks(spark, path))
 
     @F.arrow_udf("binary")

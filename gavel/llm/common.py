@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.session import new_work_dir
@@ -10,6 +10,18 @@ from gavel.session import new_work_dir
 # 2^24 slots: 2 MB of bits in at most 2^18 rows, whatever the number of keys.
 FILTER_BITS = 24
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Lower the session's rows per Arrow batch to ``rows``.
+
+    Python workers hold a batch at a time, and the default suits numbers:
+    10,000 long texts with what is made of them can take hundreds of MB.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, rows)
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.

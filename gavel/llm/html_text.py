@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from gavel.llm.common import stored
+from gavel.llm.common import limit_batches, stored
 
 # Comments, elements whose content isn't markup, tags, and other declarations.
 TOKEN = re.compile(
@@ -156,6 +156,7 @@ def extract_text(
     own.  Votes are summed up before they are shuffled, and pages meet the
     winners of their host in a join that is broadcast while they are few.
     """
+    limit_batches(pages.sparkSession)
     vote = StructType([StructField("path", StringType()), StructField("chars", LongType())])
 
     @F.arrow_udf(vote)

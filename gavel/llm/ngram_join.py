@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.common import flag_listed, key_filter, stored
+from gavel.llm.common import flag_listed, key_filter, limit_batches, stored
 from gavel.llm.components import connected_components
 
 WORDS = 4
@@ -227,6 +227,7 @@ def similar_documents(
     with others only once.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     source = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     signed = source.mapInArrow(_signatures(words), "key bigint, n int, set_id bigint, slice int, counts binary")
     signed = stored(signed, "ngram-sets")

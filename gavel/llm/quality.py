@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from gavel.llm.common import limit_batches
+
 FEATURES = (
     "upper-case share of ASCII letters",
     "digits per character",
@@ -115,6 +117,7 @@ def fit_quality(
     that parts good from bad best, and scaled to fit the labels.  Without both kinds of label every text scores
     above the threshold.
     """
+    limit_batches(docs.sparkSession)
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
     known = known.orderBy(F.xxhash64("_key"), "_key", "_label").limit(max_labelled)
     chosen = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(known), "_key")

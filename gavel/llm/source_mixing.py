@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.common import stored
+from gavel.llm.common import limit_batches, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 512
@@ -205,13 +205,14 @@ def permute(index: np.ndarray, a_pass: np.ndarray, n: int, seed: int) -> np.ndar
     return out.astype(np.int64)
 
 
-def words_between(text: str | None, first: int, n: int) -> str:
-    """``n`` words of ``text`` from word number ``first`` on, with the white space between them."""
+def cut_words(text: str | None, parts: list[dict]) -> list[str]:
+    """For each part, its ``n_words`` words from number ``first_word`` on, with the white space between them."""
     raw = (text or "").encode("utf-8", "surrogatepass")
     space = np.concatenate([[True], np.isin(np.frombuffer(raw, np.uint8), list(b" \t\n\x0b\x0c\r")), [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
-    starts, ends = edges[::2][first : first + n], edges[1::2][first : first + n]
-    return raw[starts[0] : ends[-1]].decode("utf-8", "surrogatepass") if len(starts) else ""
+    starts, ends = edges[::2], edges[1::2]
+    cuts = (raw[starts[p["first_word"]] : ends[p["first_word"] + p["n_words"] - 1]] for p in parts)
+    return [cut.decode("utf-8", "surrogatepass") for cut in cuts]
 
 
 def mixed_texts(docs: DataFrame, parts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,11 +223,12 @@ def mixed_texts(docs: DataFrame, parts: DataFrame, key: str = "doc_id", text: st
     block, however often its source repeats.
     """
 
+    limit_batches(docs.sparkSession)
+
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array, taken: pa.Array) -> pa.Array:
-        rows = zip(texts, taken)
-        cuts = ([words_between(t.as_py(), p["first_word"], p["n_words"]) for p in own.as_py()] for t, own in rows)
-        return pa.array(cuts, pa.list_(pa.string()))
+        rows = (cut_words(text.as_py(), parts.as_py()) for text, parts in zip(texts, taken))
+        return pa.array(rows, pa.list_(pa.string()))
 
     own = parts.groupBy(key).agg(F.collect_list(F.struct("shard", "slot", "first_word", "n_words")).alias("_parts"))
     cuts = docs.join(own, key).withColumn("_texts", cut(text, "_parts"))
