@@ -242,9 +242,12 @@ def encoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
     shared = spark.sparkContext.broadcast(read_ranks(spark, path))
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = vocabulary(shared, path)
-        return pa.array([ids for chunk in chunks(texts) for ids in words.encode(chunk)], pa.binary())
+        for texts in batches:
+            yield pa.array([ids for chunk in chunks(texts) for ids in words.encode(chunk)], pa.binary())
+        # Workers outlive their tasks; what this one has learned would take memory from other stages.
+        words.words = {}
 
     return encode
 
