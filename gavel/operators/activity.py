@@ -21,6 +21,7 @@ from gavel.functions.time import (
     whole_seconds_between,
 )
 from gavel.operators.lifecycle import FIRST_LISTING_ORDER, deadline
+from gavel.operators.skew import join_spread
 from gavel.operators.versions import current_leaders, distinct_versions
 
 # Unicode white space at both ends of a text.
@@ -229,7 +230,7 @@ def sniping_bids(bids: DataFrame, auctions: DataFrame, minutes: int = 5) -> Data
     deadlines = auctions.groupBy("auction_id").agg(F.max(deadline()).alias("deadline"))
     arrival = instant_as_wall_clock(F.col("arrival_time"))
     timed = bids.withColumn("_arrival", arrival)
-    joined = timed.join(deadlines, timed["bid_item"] == deadlines["auction_id"], "inner")
+    joined = join_spread(timed, deadlines, timed["bid_item"] == deadlines["auction_id"], "inner")
     window_start = F.timestamp_add("MINUTE", F.lit(-minutes), F.col("deadline"))
     snipes = joined.where((F.col("_arrival") >= window_start) & (F.col("_arrival") <= F.col("deadline")))
     return snipes.select(

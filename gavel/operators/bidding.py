@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.time import bucket_of
+from gavel.operators.skew import join_spread
 from gavel.operators.versions import leader_prices
 from gavel.schemas import ACCEPTED_COLUMNS
 
@@ -113,11 +114,11 @@ def validate_bids(valid: DataFrame, accepted: DataFrame) -> DataFrame:
     """Bids strictly above their auction's stored price (0 when none is stored).
 
     Every such bid is kept, not only the highest.  The leader side has one
-    row per auction, so the join never multiplies bids; adaptive execution
-    splits the partition of a heavily bid auction.
+    row per auction, so the join never multiplies bids, and those of
+    a heavily bid auction are spread over several tasks.
     """
     prices = leader_prices(accepted)
-    joined = valid.join(prices, valid["bid_item"] == prices["bid_item"], "left")
+    joined = join_spread(valid, prices, valid["bid_item"] == prices["bid_item"], "left")
     return joined.where(
         valid["bid_price"] > F.coalesce(prices["latest_price"], F.lit(0.0))
     ).select(*[valid[c] for c in valid.columns])

@@ -20,6 +20,7 @@ from gavel.functions.time import (
     wall_clock_literal,
     whole_seconds_between,
 )
+from gavel.operators.skew import join_spread
 from gavel.operators.versions import current_leaders
 from gavel.schemas import AUCTION_COLUMNS
 
@@ -191,7 +192,7 @@ def classify_eligibility(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     ``not_above_start``.
     """
     windows = auction_windows(auctions)
-    joined = bids.join(windows, bids["bid_item"] == windows["auction_id"], "left")
+    joined = join_spread(bids, windows, bids["bid_item"] == windows["auction_id"], "left")
     arrival = instant_as_wall_clock(F.col("arrival_time"))
     open_now = F.filter("_open", lambda r: r["deadline"] >= arrival)
     reason = (
@@ -228,7 +229,7 @@ def bids_after_deadline(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     deadlines = auctions.groupBy("auction_id").agg(F.max(deadline()).alias("deadline"))
     sent = parse_wall_clock(F.col("bid_time"))
     timed = bids.withColumn("_sent", sent).where(F.col("_sent").isNotNull())
-    joined = timed.join(deadlines, timed["bid_item"] == deadlines["auction_id"], "inner")
+    joined = join_spread(timed, deadlines, timed["bid_item"] == deadlines["auction_id"], "inner")
     late = joined.where(F.col("_sent") > F.col("deadline"))
     return late.select(
         "msg_partition",

@@ -179,6 +179,7 @@ def format_auction_messages(auctions: DataFrame) -> DataFrame:
         complete = complete & F.col(c).isNotNull()
     renderable = auctions.where(
         complete
+        & price_text(F.col("starting_price")).isNotNull()
         & ~F.col("auctioner_name").contains(";")
         & ~F.col("item").contains(";")
         & (F.col("item") != "")
@@ -208,7 +209,7 @@ def format_bid_messages(accepted: DataFrame) -> DataFrame:
     renderable = versions.where(
         F.col("bid_item").isNotNull()
         & F.col("bider_id").isNotNull()
-        & F.col("bid_price").isNotNull()
+        & price_text(F.col("bid_price")).isNotNull()
         & F.col("bid_time").isNotNull()
         & ~F.col("bid_time").contains(";")
     )

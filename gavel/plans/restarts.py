@@ -87,7 +87,7 @@ def restart_auction_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     the rows appended over all runs."""
     feed = tables.auction_feed(spark, tables_dir)
     micros = F.unix_micros(F.col("arrival_time"))
-    middle = feed.agg(F.percentile(micros, 0.5).alias("m")).head()[0]
+    middle = feed.agg(F.percentile_approx(micros, 0.5).alias("m")).head()[0]
     topic, later = stage_topic(spark, feed, micros <= F.lit(middle))
     table = streams.new_auction_table(spark)
 

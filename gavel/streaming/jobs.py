@@ -39,7 +39,7 @@ from gavel.streaming.leaders import (
     stored_prices_before,
     upsert_leaders,
 )
-from gavel.streaming.records import DEFAULT_DEDUP_DELAY, delivered_stream
+from gavel.streaming.records import delivered_stream
 
 REPLAY = {"availableNow": True}
 # Deduplicate delivered records for archive folders, not for Kafka.
@@ -55,16 +55,14 @@ def _records(spark, source, fmt, source_options, max_files_per_trigger, dedup_de
 
     A Kafka source never hands one query the same (partition, offset) twice,
     so records are deduplicated only for archive folders, which can hold
-    copies; pass ``dedup_delay`` explicitly to force either way.
+    copies; pass ``dedup_delay`` to bound what that remembers, or None to skip it.
     """
     stream = read_topic_stream(
         spark, source, fmt=fmt, options=source_options, max_files_per_trigger=max_files_per_trigger
     )
-    if dedup_delay == AUTO:
-        dedup_delay = None if fmt == "kafka" else DEFAULT_DEDUP_DELAY
-    if dedup_delay is None:
+    if dedup_delay is None or (dedup_delay == AUTO and fmt == "kafka"):
         return stream.select(*schemas.RECORD_COLUMNS)
-    return delivered_stream(stream, dedup_delay)
+    return delivered_stream(stream, None if dedup_delay == AUTO else dedup_delay)
 
 
 def _start(stream: DataFrame, body, checkpoint: str, trigger: dict, name: str | None) -> StreamingQuery:

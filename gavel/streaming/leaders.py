@@ -82,9 +82,8 @@ def _write_buckets(rows: DataFrame, table: str, buckets: int, *, replace_all: bo
         .write.mode("overwrite")
         .partitionBy(BUCKET)
     )
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table)
+    # A rebuild also removes buckets that it doesn't write, whatever the session's mode.
+    writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").parquet(table)
 
 
 def build_leaders(versions: DataFrame, table: str, buckets: int = DEFAULT_BUCKETS) -> None:

@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame
 from gavel.operators.messages import RECORD_KEY
 from gavel.schemas import RECORD_COLUMNS
 
-# How far behind the newest arrival a copy of a record may still show up.
-# Arrival times are broker append times, so copies of one record are close;
-# the watermark bounds the dedup state.
-DEFAULT_DEDUP_DELAY = "1 hour"
 
+def delivered_stream(records: DataFrame, delay: str | None = None) -> DataFrame:
+    """Each (partition, offset) once, in whatever order and however late the records come.
 
-def delivered_stream(records: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Each (partition, offset) once, with state kept only within the watermark."""
-    return (
-        records.select(*RECORD_COLUMNS)
-        .withWatermark("arrival_time", delay)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-    )
+    The state keeps every record's key, two numbers, in the state store on
+    disk.  ``delay`` bounds it for feeds that arrive in order: it forgets keys
+    older than that, and records that come later still are dropped.
+    """
+    records = records.select(*RECORD_COLUMNS)
+    if delay is None:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(RECORD_KEY)

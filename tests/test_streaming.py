@@ -1,5 +1,6 @@
 """Streaming jobs: equal to the batch rules however the stream is cut, and safe to rerun."""
 
+import helpers
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from gavel import schemas
 from gavel.operators import bidding, messages
 from gavel.session import new_work_dir
 from gavel.sources import tables
-from gavel.streaming import epochs, jobs
+from gavel.streaming import epochs, jobs, leaders
+from gavel.streaming.records import delivered_stream
 
 
 def _stage(spark, feed, parts):
@@ -188,3 +190,26 @@ def test_retried_batch_with_a_leader_table(spark, tables_dirs):
     assert sorted(read_leaders(spark, leaders).collect()) == sorted(
         current_leaders(stored.unionByName(appended)).collect()
     )
+
+
+def test_records_that_come_out_of_order_all_arrive_once(spark):
+    """A day-late record and a copy of it, in later micro-batches than newer records."""
+    folder = new_work_dir(spark, "late-topic")
+    late = helpers.records(spark, ["1;t;2;3.0"], start=-86400.0)
+    newer = helpers.records(spark, ["1;t;2;4.0", "1;t;2;5.0"]).withColumn("msg_partition", F.lit(1))
+    for part in (newer, late, late):
+        rows = part.withColumn("key", F.lit("0")).select(*schemas.FEED.fieldNames())
+        rows.coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", 1).parquet(folder)
+    query = delivered_stream(stream).writeStream.format("memory").queryName("late_records")
+    query.option("checkpointLocation", new_work_dir(spark, "late-check")).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.value for r in spark.table("late_records").collect()) == ["1;t;2;3.0", "1;t;2;4.0", "1;t;2;5.0"]
+
+
+def test_leader_rebuild_with_fewer_buckets_keeps_one_row_an_auction(spark):
+    rows = [(item, "t", 1, 2.0, 5) for item in range(40)]
+    versions = helpers.accepted(spark, rows).withColumn("write_epoch", F.lit(0).cast("bigint"))
+    table = new_work_dir(spark, "leaders")
+    for buckets in (16, 8):
+        leaders.build_leaders(versions, table, buckets)
+    assert leaders.read_leaders(spark, table).count() == 40
