@@ -44,10 +44,10 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to exactly that text."""
-    to_ids, to_text = byte_bpe.encoder(spark, rank_file()), byte_bpe.decoder(spark, rank_file())
+    both = byte_bpe.round_trip(spark, rank_file())("text").alias("both")
     digest = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary"))
-    ids = docs.select("doc_id", "lang", "source", digest.alias("digest"), to_ids("text").alias("ids"))
-    exact = (F.xxhash64(to_text("ids")) == F.col("digest")).alias("exact")
+    ids = docs.select("doc_id", "lang", "source", digest.alias("digest"), both).select("*", "both.*")
+    exact = (F.xxhash64("decoded") == F.col("digest")).alias("exact")
     return ids.select("doc_id", "lang", "source", byte_bpe.n_tokens("ids").alias("n_tokens"), "ids", exact)
 
 

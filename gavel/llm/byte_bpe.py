@@ -232,22 +232,46 @@ def chunks(texts: pa.Array) -> Iterator[list[str]]:
             start, size = end, 0
 
 
+class TokenBytes:
+    """Decodes packed token ids by array lookups."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: bytes | None) -> bytes | None:
+        if ids is None:
+            return None
+        tokens = np.frombuffer(ids, dtype=ID)
+        size = self.sizes[tokens]
+        shift = self.starts[tokens] - (np.cumsum(size) - size)
+        return self.bytes[np.arange(size.sum()) + np.repeat(shift, size)].tobytes()
+
+
+def _encoded(batches: Iterator[pa.Array], shared: Broadcast, path: str) -> Iterator[list[bytes]]:
+    words = vocabulary(shared, path)
+    for texts in batches:
+        yield [ids for chunk in chunks(texts) for ids in words.encode(chunk)]
+    # Workers outlive their tasks; what this one has learned would take memory from other stages.
+    words.words = {}
+    pa.default_memory_pool().release_unused()
+
+
 def encoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
     """A column function: the token ids of a text column, as packed binary.
 
-    ``path`` names a rank file that goes with ``SPLIT_PATTERN``.  A NULL or empty text has no ids.  Special
-    tokens are not recognised: their strings are ordinary text.
+    ``path`` names a rank file that goes with ``SPLIT_PATTERN``.  A NULL or
+    empty text has no ids.  Special tokens are not recognised: their strings
+    are ordinary text.
     """
     limit_batches(spark)
     shared = spark.sparkContext.broadcast(read_ranks(spark, path))
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = vocabulary(shared, path)
-        for texts in batches:
-            yield pa.array([ids for chunk in chunks(texts) for ids in words.encode(chunk)], pa.binary())
-        # Workers outlive their tasks; what this one has learned would take memory from other stages.
-        words.words = {}
+        for ids in _encoded(batches, shared, path):
+            yield pa.array(ids, pa.binary())
 
     return encode
 
@@ -258,20 +282,30 @@ def decoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
     shared = spark.sparkContext.broadcast(read_ranks(spark, path))
 
     @F.arrow_udf("binary")
-    def decode(packed: pa.Array) -> pa.Array:
-        token_bytes = np.frombuffer(b"".join(shared.value), dtype=np.uint8)
-        sizes = np.fromiter(map(len, shared.value), dtype=np.int64, count=len(shared.value))
-        starts = np.cumsum(sizes) - sizes
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = TokenBytes(shared.value)
+        for packed in batches:
+            yield pa.array((known.decode(ids.as_py()) for ids in packed), pa.binary())
 
-        def text(ids: bytes) -> bytes:
-            tokens = np.frombuffer(ids, dtype=ID)
-            size = sizes[tokens]
-            shift = starts[tokens] - (np.cumsum(size) - size)
-            return token_bytes[np.arange(size.sum()) + np.repeat(shift, size)].tobytes()
+    return decode
 
-        return pa.array((text(value.as_py()) if value.is_valid else None for value in packed), pa.binary())
 
-    return decode
+def round_trip(spark: SparkSession, path: str) -> Callable[[str], Column]:
+    """A column function: struct (ids, decoded) of a text column, both ways in one Python worker.
+
+    ``ids`` is what ``encoder`` gives, ``decoded`` the bytes those ids stand for.
+    """
+    limit_batches(spark)
+    shared = spark.sparkContext.broadcast(read_ranks(spark, path))
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = TokenBytes(shared.value)
+        for ids in _encoded(batches, shared, path):
+            decoded = pa.array(map(known.decode, ids), pa.binary())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    return both
 
 
 def n_tokens(ids: str) -> Column:

@@ -66,13 +66,13 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text encoded to token ids and decoded again: counts and digests of both."""
-    encode, decode = byte_bpe.encoder(spark, rank_file()), byte_bpe.decoder(spark, rank_file())
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    both = byte_bpe.round_trip(spark, rank_file())("text").alias("both")
+    ids = read_table(spark, tables_dir, "documents").select("doc_id", both).select("doc_id", "both.*")
     return ids.select(
         "doc_id",
         byte_bpe.n_tokens("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
