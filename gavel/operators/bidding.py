@@ -9,7 +9,7 @@ the stored price after any batch is the maximum of the starting state and
 all earlier tops.  That makes settlement a per-auction running maximum over
 batch tops: no loop over batches, one window over the tops.
 
-Cost: tops come from a hash aggregate with partial aggregation, so a hot
+Cost: tops come from an aggregate with a partial step, so a hot
 auction is reduced map-side; the window then sees one row per auction and
 batch, bounded by the number of batches rather than by bids.
 """

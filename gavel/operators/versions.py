@@ -27,7 +27,7 @@ def distinct_versions(accepted: DataFrame) -> DataFrame:
 def current_leaders(accepted: DataFrame) -> DataFrame:
     """The newest version (largest ``batch_id``) of every ``bid_item``.
 
-    A hash aggregate with a partial step per map task, so a heavily bid
+    An aggregate with a partial step per map task, so a heavily bid
     auction is reduced before the shuffle.  Copies of a version are equal,
     so which copy wins does not matter.
     """
