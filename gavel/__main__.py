@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
         cmd.add_argument("--checkpoint", help="defaults to the table's own _checkpoint")
         cmd.add_argument("--format", default="parquet")
         cmd.add_argument("--option", action="append", help="source option key=value")
+        cmd.add_argument("--max-files", type=int, help="most files of a topic folder in one micro-batch")
         cmd.add_argument("--live", action="store_true", help="run every 10 seconds until stopped")
         cmd.add_argument("--preview", action="store_true", help="print a sample of each batch")
         return cmd
@@ -68,6 +69,7 @@ def main(argv: list[str] | None = None) -> None:
             checkpoint=args.checkpoint,
             fmt=args.format,
             source_options=_options(args.option),
+            max_files_per_trigger=args.max_files,
             trigger=streaming.LIVE if args.live else streaming.REPLAY,
         )
         if args.job == "ingest-auctions":

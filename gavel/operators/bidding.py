@@ -88,19 +88,28 @@ def replay_bids_batched(batched: DataFrame) -> DataFrame:
     return accept_rising_tops(batch_top_bids(batched))
 
 
-def settle(batched: DataFrame, stored_versions: DataFrame, touched_only: bool = False) -> DataFrame:
-    """Versions that settling ``batched`` bids (with ``batch_id``) appends to a table.
+def settle(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
+    """Versions that settling ``batched`` bids (with ``batch_id``) appends to a table."""
+    return accept_rising_tops(batch_top_bids(batched), leader_prices(stored_versions))
 
-    With ``touched_only`` the stored versions are first semi-joined to the
-    auctions bid on here, so the leader aggregate follows the batch rather
-    than the table; worth it when ``batched`` is a small, cached micro-batch.
-    For a whole log it would only plan the bids a second time.
+
+def settle_tops(tops: DataFrame, stored_versions: DataFrame) -> DataFrame:
+    """Versions that batch tops append to a table which may already have settled their batches.
+
+    A top that comes after its auction got a version for the same or a later
+    batch is late.  It competes in the batch after that version, so a batch
+    never gets a second version, prices still rise, and no bid is lost.
+    Settling the same tops again accepts none of them.  Stored versions of
+    auctions without a top here are left out before they are aggregated.
     """
-    tops = batch_top_bids(batched)
-    if touched_only:
-        touched = batched.select(F.col("bid_item").cast("bigint").alias("bid_item")).distinct()
-        stored_versions = stored_versions.join(touched, "bid_item", "left_semi")
-    return accept_rising_tops(tops, leader_prices(stored_versions))
+    touched = tops.select("bid_item").distinct()
+    newest = stored_versions.join(touched, "bid_item", "left_semi").groupBy("bid_item").agg(
+        F.max_by("bid_price", "batch_id").alias("latest_price"), F.max("batch_id").alias("latest_batch")
+    )
+    late = F.col("batch_id") <= F.col("latest_batch")
+    batch = F.when(late, F.col("latest_batch") + 1).otherwise(F.col("batch_id"))
+    moved = tops.join(newest, "bid_item", "left").withColumn("batch_id", batch)
+    return accept_rising_tops(batch_top_bids(moved), newest.select("bid_item", "latest_price"))
 
 
 def prior_prices(valid: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -44,20 +44,6 @@ FEED = T.StructType(
 )
 RECORD_COLUMNS = ["msg_partition", "msg_offset", "arrival_time", "value"]
 
-# A valid bid with the settlement batch it arrived in.
-BATCHED_BIDS = T.StructType(
-    [
-        T.StructField("msg_partition", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("arrival_time", T.TimestampType()),
-        T.StructField("bid_item", T.IntegerType()),
-        T.StructField("bid_time", T.StringType()),
-        T.StructField("bider_id", T.IntegerType()),
-        T.StructField("bid_price", T.DoubleType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
 # Keyed message written to a topic or a folder.
 MESSAGE = T.StructType(
     [T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]

@@ -120,7 +120,6 @@ def start_auction_ingest(
     return _start(stream, ingest, checkpoint, trigger, name)
 
 
-PENDING_SCHEMA = schemas.BATCHED_BIDS
 # What settlement needs from the stored versions: each auction's newest one.
 BASE_LEADER_COLUMNS = ["bid_item", "bid_price", "batch_id"]
 BASE_LEADERS = T.StructType([f for f in schemas.ACCEPTED.fields if f.name in BASE_LEADER_COLUMNS])
@@ -133,13 +132,20 @@ DEFAULT_GRACE_SECONDS = 30
 class BidSettlement:
     """One micro-batch of bid settlement; the ``foreachBatch`` body.
 
-    With arrival batching, only buckets that ended at least
-    ``grace_seconds`` before the micro-batch's timestamp are settled; bids
-    of newer buckets wait in ``pending`` for a later micro-batch, so a bucket
-    that a live stream delivers in two micro-batches is still settled once,
-    whole.  The micro-batch timestamp is recorded in the stream's offset log,
-    so a retried batch makes the same cut.  Replays of stored logs settle
-    every bucket at once.
+    With arrival batching, each micro-batch reduces its bids to the top bid of
+    each auction and bucket and keeps those in ``pending`` until their bucket
+    is settled:
+
+    * A ``finite`` run settles nothing until its stream has ended, because a
+      log can hold any bucket in any file.  :meth:`settle_staged` then settles
+      all buckets together.
+    * A live run settles the buckets that ended at least ``grace_seconds``
+      before the micro-batch's timestamp and carries the tops of newer ones
+      to the next micro-batch.  The timestamp is recorded in the stream's
+      offset log, so a retried batch makes the same cut.
+
+    Bids that arrive after their bucket was settled compete in the auction's
+    next one (:func:`gavel.operators.bidding.settle_tops`).
     """
 
     spark: SparkSession
@@ -151,6 +157,7 @@ class BidSettlement:
     auctions_base: str | None = None
     seconds: int = bidding.DEFAULT_BATCH_SECONDS
     batching: str = "arrival"
+    finite: bool = False
     grace_seconds: int = DEFAULT_GRACE_SECONDS
     auctions: str | None = None
     rejected: str | None = None
@@ -179,42 +186,61 @@ class BidSettlement:
             rows = epochs.read_epochs(spark, self.auctions, schemas.AUCTIONS)
             if self.auctions_base:
                 rows = rows.unionByName(scan_auctions(spark, self.auctions_base))
+            bid_on = bids.select(F.col("bid_item").cast("bigint").alias("auction_id")).distinct()
+            rows = rows.join(bid_on, "auction_id", "left_semi")
             judged = lifecycle.classify_eligibility(bids, rows).persist()
             refused = judged.where(F.col("reason").isNotNull()).select(
                 "msg_partition", "msg_offset", "bid_item", "bid_price", "reason"
             )
             epochs.write_epoch(refused, self.rejected, epoch)
             bids = judged.where(F.col("reason").isNull()).drop("reason")
-        if self.batching == "arrival":
-            batched = bidding.assign_batches(bids, self.seconds).unionByName(
-                self._pending_before(epoch)
-            )
-            width = self.seconds * MICROS_PER_SECOND
-            cutoff = (batch_time_micros - self.grace_seconds * MICROS_PER_SECOND) // width
-            epochs.write_epoch(batched.where(F.col("batch_id") >= cutoff), self.pending, epoch)
-            batched = batched.where(F.col("batch_id") < cutoff)
+        if self.batching == "trigger":
+            batch_id = F.lit(self.first_trigger_batch + epoch).cast("bigint")
+            self._append_versions(bidding.batch_top_bids(bids.withColumn("batch_id", batch_id)), epoch)
         else:
-            batched = bids.withColumn(
-                "batch_id", F.lit(self.first_trigger_batch + epoch).cast("bigint")
-            )
-        stored = self._stored_versions(batched, epoch)
-        accepted = bidding.settle(batched, stored, touched_only=True)
+            tops = bidding.batch_top_bids(bidding.assign_batches(bids, self.seconds))
+            # A live attempt of this same micro-batch may have settled it already: repeat that.
+            if self.finite and not self._is_settled(epoch):
+                epochs.write_epoch(tops, self.pending, epoch)
+            else:
+                tops = bidding.batch_top_bids(tops.unionByName(self._open_tops(epoch)))
+                width = self.seconds * MICROS_PER_SECOND
+                cutoff = (batch_time_micros - self.grace_seconds * MICROS_PER_SECOND) // width
+                epochs.write_epoch(tops.where(F.col("batch_id") >= cutoff), self.pending, epoch)
+                self._append_versions(tops.where(F.col("batch_id") < cutoff), epoch)
+        if judged is not None:
+            judged.unpersist()
+        if self.on_batch_written:
+            self.on_batch_written(epoch)
+
+    def settle_staged(self) -> None:
+        """Settle all that finite micro-batches staged, as versions of the last one's epoch.
+
+        Run again after a failure, it replaces what the failed attempt wrote.
+        """
+        staged = epochs.written_epochs(self.spark, self.pending)
+        if staged and not self._is_settled(staged[-1]):
+            self._append_versions(self._open_tops(staged[-1] + 1), staged[-1])
+
+    def _append_versions(self, tops: DataFrame, epoch: int) -> None:
+        """Settle ``tops`` and write the accepted versions as those of ``epoch``."""
+        stored = self._stored_versions(tops, epoch)
+        accepted = bidding.settle_tops(tops, stored)
         if self.preview:
-            print(f"settlement batch {epoch}: bids, prior prices, accepted versions")
-            batched.show(truncate=False)
-            bidding.prior_prices(batched, stored).show(truncate=False)
+            print(f"settlement batch {epoch}: top bids, prior prices, accepted versions")
+            tops.show(truncate=False)
+            bidding.prior_prices(tops, stored).show(truncate=False)
             accepted.show(truncate=False)
         # Sorted by auction, so lookups by id can skip row groups.
         epochs.write_epoch(accepted.sortWithinPartitions("bid_item"), self.table, epoch)
         if self.leaders:
             written = epochs.read_epochs(
-                spark, self.table, schemas.ACCEPTED, since=epoch, before=epoch + 1, keep_epoch=True
+                self.spark, self.table, schemas.ACCEPTED, since=epoch, before=epoch + 1, keep_epoch=True
             )
-            upsert_leaders(spark, written, self.leaders, self.leader_buckets)
-        if judged is not None:
-            judged.unpersist()
-        if self.on_batch_written:
-            self.on_batch_written(epoch)
+            upsert_leaders(self.spark, written, self.leaders, self.leader_buckets)
+
+    def _is_settled(self, epoch: int) -> bool:
+        return epochs.is_complete(self.spark, epochs.epoch_path(self.table, epoch))
 
     def _versions_before(self, epoch: int) -> DataFrame:
         """(bid_item, bid_price, batch_id) of every version stored before ``epoch``."""
@@ -242,13 +268,35 @@ class BidSettlement:
         redo = self._versions_before(epoch).join(rewritten, "bid_item", "left_semi")
         return known.unionByName(redo)
 
-    def _pending_before(self, epoch: int) -> DataFrame:
-        """Bids of open buckets left by the newest earlier micro-batch."""
-        earlier = [e for e in epochs.written_epochs(self.spark, self.pending) if e < epoch]
-        if not earlier:
-            return self.spark.createDataFrame([], PENDING_SCHEMA)
-        last = max(earlier)
-        return epochs.read_epochs(self.spark, self.pending, PENDING_SCHEMA, since=last, before=last + 1)
+    def _open_tops(self, before: int) -> DataFrame:
+        """Tops that no micro-batch before ``before`` has settled.
+
+        They were kept by the last settled micro-batch and those after it, so
+        the cost does not grow with the stream's life.
+        """
+        kept = []
+        for epoch in range(before - 1, -1, -1):
+            folder = epochs.epoch_path(self.pending, epoch)
+            if epochs.is_complete(self.spark, folder):
+                kept.append(folder)
+            if self._is_settled(epoch):
+                break
+        if not kept:
+            return self.spark.createDataFrame([], schemas.ACCEPTED)
+        return self.spark.read.schema(schemas.ACCEPTED).parquet(*kept)
+
+
+@dataclass
+class SettlementReplay:
+    """A finite settlement run: its stream stages the bids, then all are settled together."""
+
+    stream: StreamingQuery
+    settlement: BidSettlement
+
+    def awaitTermination(self) -> None:
+        """Wait for the stream to end, then settle what it staged."""
+        self.stream.awaitTermination()
+        self.settlement.settle_staged()
 
 
 def reduce_base(spark: SparkSession, base: str, folder: str) -> str:
@@ -288,20 +336,26 @@ def start_bid_settlement(
     source_options: dict | None = None,
     trigger: dict = REPLAY,
     max_files_per_trigger: int | None = None,
-    dedup_delay: str | None = AUTO,
+    dedup_delay: str | None = None,
     on_batch_written: BatchHook | None = None,
     preview: bool = False,
     name: str | None = None,
-) -> StreamingQuery:
+) -> StreamingQuery | SettlementReplay:
     """Stream the bid topic and append accepted versions to the versioned table.
 
     ``batching="arrival"`` cuts settlement batches as ``seconds``-wide
-    buckets of arrival time, so the result does not depend on how the
-    stream was split into micro-batches (see :class:`BidSettlement`).
+    buckets of arrival time.  A finite run (an ``availableNow`` trigger) gives
+    the same versions however the log is split into files and micro-batches;
+    wait for it with ``awaitTermination``, which settles what was read.  A live
+    run settles buckets as they end (see :class:`BidSettlement`).
     ``batching="trigger"`` makes each micro-batch one settlement batch,
     numbered after the stored versions, exactly as a processing-time trigger
     cuts a live stream.
 
+    A record delivered twice cannot change a batch's top, so records are not
+    deduplicated unless ``dedup_delay`` is given; the quarantine and rejected
+    tables then hold a row for each copy.
+
     Micro-batch N reads only versions of earlier epochs, so a retry sees
     the same state and rewrites the same rows.  ``base`` names a stored
     versioned table (plain Parquet) whose versions are older than all of the
@@ -339,6 +393,7 @@ def start_bid_settlement(
             )
         last = seeded.agg(F.max("batch_id")).head()[0]
         first_trigger_batch = 0 if last is None else last + 1
+    finite = batching == "arrival" and "processingTime" not in trigger
     body = BidSettlement(
         spark=spark,
         table=table,
@@ -346,6 +401,7 @@ def start_bid_settlement(
         pending=pending or f"{table_root}_pending",
         seconds=seconds,
         batching=batching,
+        finite=finite,
         grace_seconds=grace_seconds,
         auctions=auctions,
         rejected=(rejected or f"{table_root}_rejected") if auctions else None,
@@ -360,7 +416,8 @@ def start_bid_settlement(
     stream = _records(spark, source, fmt, source_options, max_files_per_trigger, dedup_delay)
     # In a stream, current_timestamp() is the micro-batch's logged timestamp.
     stream = stream.withColumn(BATCH_TIME, F.current_timestamp())
-    return _start(stream, body, checkpoint, trigger, name)
+    query = _start(stream, body, checkpoint, trigger, name)
+    return SettlementReplay(query, body) if finite else query
 
 
 def start_bid_ticker(
@@ -440,7 +497,7 @@ def start_record_copy(
     return writer.trigger(**trigger).start()
 
 
-def run_to_end(query: StreamingQuery, *, live: bool = False) -> None:
+def run_to_end(query: StreamingQuery | SettlementReplay, *, live: bool = False) -> None:
     """Wait for a finite ``availableNow`` run; a live run is drained, then stopped."""
     if live:
         query.processAllAvailable()

@@ -1,5 +1,7 @@
 """Streaming jobs: equal to the batch rules however the stream is cut, and safe to rerun."""
 
+import datetime
+
 import helpers
 import pytest
 from pyspark.sql import Window
@@ -24,21 +26,74 @@ def _stage(spark, feed, parts):
     return topic
 
 
-def test_settlement_is_independent_of_micro_batches(spark, tables_dirs):
+def _stage_by_partition(spark, feed):
+    """A topic folder with one file for each topic partition, each over the whole time."""
+    topic = new_work_dir(spark, "test-topic")
+    for row in sorted(feed.select("msg_partition").distinct().collect(), reverse=True):
+        part = feed.where(F.col("msg_partition") == row.msg_partition)
+        part.coalesce(1).write.mode("append").parquet(topic)
+    return topic
+
+
+@pytest.mark.parametrize("stage", [lambda s, f: _stage(s, f, 4), _stage_by_partition], ids=["by time", "by partition"])
+def test_settlement_is_independent_of_micro_batches(spark, tables_dirs, stage):
     folder = tables_dirs["sf0.001"]
     feed = tables.bid_feed(spark, folder)
-    topic = _stage(spark, feed, 4)
     table = new_work_dir(spark, "test-accepted")
     epochs.seed_table(tables.accepted_bids(spark, folder), table)
-    query = jobs.start_bid_settlement(spark, topic, table, max_files_per_trigger=1)
-    jobs.run_to_end(query)
-    streamed = epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0, keep_epoch=True)
-    assert streamed.select(epochs.EPOCH).distinct().count() == 4
+    jobs.run_to_end(jobs.start_bid_settlement(spark, stage(spark, feed), table, max_files_per_trigger=1))
+    assert len(epochs.written_epochs(spark, f"{table}_pending")) > 1
+    streamed = epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0)
     batch = bidding.settle(
         bidding.assign_batches(messages.parse_bid_messages(messages.delivered_records(feed))),
         tables.accepted_bids(spark, folder),
     )
-    assert sorted(streamed.drop(epochs.EPOCH).collect()) == sorted(batch.collect())
+    assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def _deliver(spark, topic, records):
+    """Append made-up bid records, (seconds, message), to a topic folder as one file."""
+    rows = [(i, 0, at, "0", value) for i, (at, value) in enumerate(records)]
+    frame = spark.createDataFrame(rows, "msg_offset long, msg_partition int, arrival_time timestamp, key string, value string")
+    frame.select(*schemas.FEED.fieldNames()).coalesce(1).write.mode("append").parquet(topic)
+
+
+def test_replay_settles_bids_that_arrived_just_now(spark):
+    now = datetime.datetime.now()
+    topic, table = new_work_dir(spark, "fresh-topic"), new_work_dir(spark, "test-accepted")
+    _deliver(spark, topic, [(now - datetime.timedelta(seconds=20 - 10 * i), f"1;t;{i};{i + 1}.0") for i in range(3)])
+    jobs.run_to_end(jobs.start_bid_settlement(spark, topic, table))
+    rows = epochs.read_epochs(spark, table, schemas.ACCEPTED).orderBy("batch_id").collect()
+    assert [r.bid_price for r in rows] == [1.0, 2.0, 3.0]
+
+
+def test_bids_after_their_bucket_was_settled_compete_in_the_next(spark):
+    topic, table = new_work_dir(spark, "late-topic"), new_work_dir(spark, "test-accepted")
+    base = int(helpers.at(0).timestamp()) // 10
+    deliveries = [
+        [(helpers.at(3), "1;t;1;5.0"), (helpers.at(13), "2;t;1;5.0")],
+        # The same bucket again: a higher bid, a lower one, and a copy.
+        [(helpers.at(4), "1;t;2;7.0"), (helpers.at(4), "2;t;2;4.0"), (helpers.at(13), "2;t;1;5.0")],
+    ]
+    for records in deliveries:
+        _deliver(spark, topic, records)
+        jobs.run_to_end(jobs.start_bid_settlement(spark, topic, table))
+    # A run without new records changes nothing.
+    jobs.run_to_end(jobs.start_bid_settlement(spark, topic, table))
+    rows = epochs.read_epochs(spark, table, schemas.ACCEPTED).collect()
+    assert sorted((r.bid_item, r.batch_id, r.bid_price) for r in rows) == [
+        (1, base, 5.0), (1, base + 1, 7.0), (2, base + 1, 5.0)
+    ]
+
+
+def test_failed_settlement_after_the_stream_is_repeated(spark):
+    topic, table = new_work_dir(spark, "topic"), new_work_dir(spark, "test-accepted")
+    _deliver(spark, topic, [(helpers.at(3), "1;t;1;5.0")])
+    run = jobs.start_bid_settlement(spark, topic, table)
+    run.stream.awaitTermination()
+    assert epochs.read_epochs(spark, table, schemas.ACCEPTED).isEmpty()
+    jobs.run_to_end(jobs.start_bid_settlement(spark, topic, table))
+    assert [r.bid_price for r in epochs.read_epochs(spark, table, schemas.ACCEPTED).collect()] == [5.0]
 
 
 def test_retried_batch_replaces_only_its_rows(spark, tables_dirs):
