@@ -4,6 +4,8 @@
     python -m gavel settle-bids --source DIR --table DIR [--base DIR] [--auctions DIR] [--leaders DIR]
     python -m gavel bid-ticker --source DIR --table DIR
     python -m gavel compact --versions DIR --target DIR [--keep 5]
+    python -m gavel board --auctions DIR --versions DIR [--auction-id N] --out DIR
+    python -m gavel history --versions DIR [--auction-id N] --out DIR
     python -m gavel query board.auction_board --tables DIR --out DIR
 
 Streaming jobs replay what the source holds and stop (``availableNow``)
@@ -54,6 +56,16 @@ def main(argv: list[str] | None = None) -> None:
     compact.add_argument("--target", required=True, help="new location")
     compact.add_argument("--keep", type=int, default=5)
 
+    board = jobs.add_parser("board", help="report the auctions of running jobs with their leaders")
+    board.add_argument("--auctions", required=True, help="table of ingest-auctions")
+    board.add_argument("--auctions-base", help="stored auctions from before the job")
+    history = jobs.add_parser("history", help="report the newest prices of each auction of a running job")
+    for cmd in (board, history):
+        cmd.add_argument("--versions", required=True, help="table of settle-bids")
+        cmd.add_argument("--base", help="stored versions from before the job")
+        cmd.add_argument("--auction-id", type=int, help="report this auction only")
+        cmd.add_argument("--out", required=True)
+
     query = jobs.add_parser("query", help="run a named query over a tables folder")
     query.add_argument("name", help="module.function inside gavel.plans, e.g. board.auction_board")
     query.add_argument("--tables", required=True)
@@ -98,6 +110,16 @@ def main(argv: list[str] | None = None) -> None:
 
         kept = retain_versions(scan_accepted_bids(spark, args.versions), args.keep)
         kept.sortWithinPartitions("bid_item", "batch_id").write.mode("errorifexists").parquet(args.target)
+    elif args.job in ("board", "history"):
+        from gavel.plans import live_tables
+
+        versions = live_tables.job_versions(spark, args.versions, args.base)
+        if args.job == "board":
+            auctions = live_tables.job_auctions(spark, args.auctions, args.auctions_base)
+            rows = live_tables.report(auctions, versions, args.auction_id)
+        else:
+            rows = live_tables.history(versions, args.auction_id)
+        rows.write.mode("errorifexists").parquet(args.out)
     else:
         module_name, function_name = args.name.rsplit(".", 1)
         module = importlib.import_module(f"gavel.plans.{module_name}")

@@ -51,3 +51,31 @@ def test_ingest_and_ticker_commands(spark, tables_dirs):
     stats = read_ticker(spark, ticker)
     assert stats.count() == valid.select("bid_item").distinct().count()
     assert stats.agg({"bids": "sum"}).first()[0] == valid.count()
+
+
+def test_reports_over_the_tables_of_running_jobs(spark):
+    import helpers
+
+    # Made-up messages, delivered as two small topics.
+    topics = {
+        "ingest-auctions": ["7;2024-01-01 10:00:00;3;48;2.0;Ann;lamp", "8;2024-01-01 10:00:00;3;48;4.0;Ann;desk"],
+        "settle-bids": ["7;t0;1;3.0", "7;t1;2;5.0"],
+    }
+    made = {}
+    for job, values in topics.items():
+        source, made[job] = new_work_dir(spark, "test-cli-topic"), new_work_dir(spark, "test-cli-table")
+        for i, value in enumerate(values):
+            row = [(i, 0, helpers.at(20 * i), "0", value)]
+            schema = "msg_offset long, msg_partition int, arrival_time timestamp, key string, value string"
+            spark.createDataFrame(row, schema).write.mode("append").parquet(source)
+        main([job, "--source", source, "--table", made[job], "--max-files", "1"])
+
+    auctions, versions = ["--auctions", made["ingest-auctions"]], ["--versions", made["settle-bids"]]
+    outs = [new_work_dir(spark, "test-cli-report") for _ in range(3)]
+    main(["board", *auctions, *versions, "--out", outs[0]])
+    main(["board", *auctions, *versions, "--auction-id", "8", "--out", outs[1]])
+    main(["history", *versions, "--auction-id", "7", "--out", outs[2]])
+    board, detail, history = (spark.read.parquet(out).collect() for out in outs)
+    assert sorted((r.auction_id, r.winning_price, r.winner) for r in board) == [(7, 5.0, 2), (8, 4.0, -9999)]
+    assert [(r.auction_id, r.latest_bid_time) for r in detail] == [(8, "N/A")]
+    assert [(r.bid_item, r.bid_time, r.bid_prices) for r in history] == [(7, ["t1", "t0"], [5.0, 3.0])]
