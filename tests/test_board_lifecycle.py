@@ -1,6 +1,7 @@
 """Board, history and lifecycle on the golden auctions."""
 
 import datetime as dt
+import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,6 +53,24 @@ def test_board_keeps_repeated_ids_and_null_flags(spark):
     assert board.auction_detail(auctions(spark, rows), golden_versions(spark), 99).count() == 0
 
 
+def test_board_reports_and_json(spark):
+    listings = auctions(spark, [
+        (1, wall("2024-01-01 10:00:00"), 3, 48, 2.0, "Ann", 'a "lamp"', True),
+        (2, wall("2024-01-01 11:00:00"), 4, 48, 4.0, "ann", None, None),
+    ])
+    rows = board.auction_board(listings, accepted(spark, [(1, "t0", 9, 3.0, 5), (1, "t1", 8, 3.5, 6)]))
+    lines = sorted((json.loads(r["json"]) for r in board.board_json(rows).collect()), key=lambda r: r["auction_id"])
+    assert lines == [
+        {"auction_id": 1, "auctioner_id": 3, "item": 'a "lamp"', "create_time": "2024-01-01 10:00:00", "starting_price": 2.0,
+         "auctioner_name": "Ann", "winning_price": 3.5, "winner": 8, "latest_bid_time": "t1", "expired": 1},
+        {"auction_id": 2, "auctioner_id": 4, "create_time": "2024-01-01 11:00:00", "starting_price": 4.0,
+         "auctioner_name": "ann", "winning_price": 4.0, "winner": -9999, "latest_bid_time": "N/A"},
+    ]
+    shown = {r.auction_id: r.expired for r in board.board_report(rows).collect()}
+    assert shown == {1: True, 2: None}
+    assert [r.auction_id for r in board.auctions_by_seller(listings, accepted(spark, []), "ann").collect()] == [2]
+
+
 def test_history_is_newest_first_and_capped(spark):
     history = versions.auction_history(versions.retain_versions(golden_versions(spark), 5))
     got = {r["bid_item"]: list(r["bid_prices"]) for r in history.collect()}

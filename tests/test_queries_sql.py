@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from gavel.plans import activity, board, lifecycle, messages, settlement, streams, versions
+from gavel.plans import activity, board, lifecycle, messages, restarts, settlement, streams, versions
 
 BATCH_MODULES = [messages, settlement, versions, board, lifecycle, activity]
 
@@ -29,6 +29,7 @@ STREAM_QUERIES = [
     (streams.read_bid_messages, streams.READ_BID_MESSAGES_SQL),
     (streams.ingest_auction_feed, streams.INGEST_AUCTION_FEED_SQL),
     (streams.settle_bid_feed, settlement.SETTLED_VERSIONS_SQL),
+    (restarts.restart_bid_settlement, settlement.SETTLED_VERSIONS_SQL),
     (streams.settle_eligible_bids, streams.SETTLE_ELIGIBLE_BIDS_SQL),
     (streams.upsert_current_leaders, settlement.UPSERTED_LEADERS_SQL),
     (streams.streaming_bid_stats, streams.STREAMING_BID_STATS_SQL),
