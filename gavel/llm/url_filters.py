@@ -8,7 +8,6 @@ host that links to blocked ones is suspect itself.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -65,38 +64,57 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return pairs.groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, steps: int = 20, rest: float = 1e-3):
-    """Personalised PageRank of both kinds: (host, kind, mass).
+def spread(hosts: DataFrame, links: DataFrame, damping: float = DAMPING, rest: float = 1e-6) -> DataFrame:
+    """``hosts`` (host, least, trust, distrust) after personalised PageRank of both kinds, counted in pages.
 
-    ``seeds`` has (host, kind, mass), kind being trust or distrust.  Each step
-    passes on what the last one moved, and adds it up; it ends after
-    ``steps``, or once less than ``rest`` of the seeds' mass still moves.
-    Mass that reaches a host without further links stays there.
+    Each step passes on what the last one moved, and adds it up.  Steps end
+    once nothing that still moves can turn the verdict of a host, see
+    ``_blocked``, or once less than ``rest`` of a page is to come: trust and
+    distrust that draw level would never settle.  Neither depends on pages
+    that no link leads to or from.  A host whose ``least`` is NULL needs no
+    verdict.  Mass that reaches a host without further links stays there.
     """
     whole = links.groupBy("source").agg(F.sum("links").alias("out"))
     back = links.groupBy("target").agg(F.sum("links").alias("into"))
-    share = F.col("links") * damping
+    share, none = F.col("links") * damping, F.lit(0.0)
     forward = links.join(whole, "source").select(
-        F.col("source").alias("host"), F.lit("trust").alias("kind"), "target", (share / F.col("out")).alias("share")
-    )
-    reverse = links.join(back, "target").select(
-        F.col("target").alias("host"), F.lit("distrust"), F.col("source"), share / F.col("into")
+        F.col("source").alias("host"), "target", (share / F.col("out")).alias("trust_share"), none.alias("distrust_share")
     )
+    reverse = links.join(back, "target").select("target", "source", none, share / F.col("into"))
     edges = stored(forward.union(reverse), "host-edges")
-    moving = stored(seeds, "host-mass")
-    least, moved = rest * _mass(moving), [moving]
-    for _ in range(steps):
-        passed = moving.join(edges, ["host", "kind"]).groupBy(F.col("target").alias("host"), "kind")
-        moving = stored(passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass")), "host-mass")
-        moved.append(moving)
-        if _mass(moving) <= least:
-            break
-    total = reduce(DataFrame.unionByName, moved).groupBy("host", "kind")
-    return total.agg((F.sum("mass") * (1 - damping)).alias("mass"))
-
 
-def _mass(rows: DataFrame) -> float:
-    return rows.agg(F.sum("mass")).first()[0] or 0.0
+    # Links join each of these hosts to another in both directions, so every step reaches all of them.
+    linked = edges.select("host").distinct().join(hosts, "host", "left")
+    start = {kind: F.coalesce(kind, none) for kind in ("trust", "distrust")}
+    moving = [mass.alias(f"{kind}_moving") for kind, mass in start.items()]
+    reached = stored(linked.select("host", "least", *[m.alias(kind) for kind, m in start.items()], *moving), "host-mass")
+    while _unsettled(reached, damping, rest):
+        passed = reached.join(edges, "host").groupBy(F.col("target").alias("host")).agg(
+            *[F.sum(F.col(f"{kind}_moving") * F.col(f"{kind}_share")).alias(f"{kind}_moving") for kind in start]
+        )
+        sums = [(F.col(kind) + F.col(f"{kind}_moving")).alias(kind) for kind in start]
+        moved = reached.select("host", "least", *start).join(passed, "host")
+        reached = stored(moved.select("host", "least", *sums, *[f"{kind}_moving" for kind in start]), "host-mass")
+    reached = reached.select("host", "least", *start)
+    return hosts.select(reached.columns).join(reached, "host", "left_anti").unionByName(reached)
+
+
+def _blocked() -> Column:
+    """Whether a host's distrust exceeds its trust and reaches ``least``."""
+    return (F.col("distrust") >= F.col("least")) & (F.col("distrust") > F.col("trust"))
+
+
+def _unsettled(reached: DataFrame, damping: float, rest: float) -> bool:
+    """Whether what still moves could turn the verdict of a host, if all of it ended up there."""
+    moving = reached.agg(F.sum("trust_moving"), F.sum("distrust_moving")).first()
+    trust, distrust = ((mass or 0.0) * damping / (1 - damping) for mass in moving)
+    if max(trust, distrust) < rest:
+        return False
+    most = F.col("distrust") + distrust
+    turns = F.when(_blocked(), F.col("trust") + trust >= F.col("distrust")).otherwise(
+        (most >= F.col("least")) & (most > F.col("trust"))
+    )
+    return not reached.where(turns).isEmpty()
 
 
 def judge_urls(
@@ -121,18 +139,12 @@ def judge_urls(
     judged = judged.select(key, "host", "path", "_fit.rule", F.col("_fit.verdict").alias("_ruled"))
 
     hosts = judged.where("host != ''").groupBy("host").agg(
-        F.count("*").cast("double").alias("pages"),
+        F.when(F.count_if(F.col("_ruled").isNull()) > 0, F.count("*") * threshold).alias("least"),
         F.count_if(F.col("_ruled") == "allow").cast("double").alias("trust"),
         F.count_if(F.col("_ruled") == "block").cast("double").alias("distrust"),
     )
     hosts = stored(hosts, "host-pages")
-    seeds = hosts.unpivot("host", ["trust", "distrust"], "kind", "mass").where("mass > 0")
-    mass = spread(seeds, stored(host_links(pages, url, html), "host-links"))
-    scores = mass.groupBy("host").agg(
-        *[F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0)).alias(kind) for kind in ("trust", "distrust")]
-    )
-    enough = F.col("distrust") >= threshold * (1 - DAMPING) * F.col("pages")
-    blocked = hosts.select("host", "pages").join(scores, "host").where(enough & (F.col("distrust") > F.col("trust")))
+    blocked = spread(hosts, stored(host_links(pages, url, html), "host-links")).where(_blocked())
     blocked = stored(blocked.select("host", F.lit("block").alias("_spread")), "hosts-blocked")
     return judged.join(blocked, "host", "left").select(
         key, "host", "path", "rule", F.coalesce("_ruled", "_spread", F.lit("allow")).alias("verdict")

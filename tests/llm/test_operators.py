@@ -146,6 +146,20 @@ def test_url_verdicts_follow_rules_then_links(spark):
     }
 
 
+def test_distrust_spreads_alike_in_small_and_large_tables(spark):
+    """A chain of links to a blocked host, a pair that link to each other, and any number of allowed pages without links."""
+    rules = [url_filters.Rule("allow", "com"), url_filters.Rule("block", "evil.org")]
+    chain = ["evil.org", "a.net", "b.net", "c.net", "d.net", "e.net", "f.net"]
+    rows = [(i, f"http://{host}/", f'<a href="http://{chain[i - 1]}/">') for i, host in enumerate(chain) if i]
+    rows += [(0, "http://evil.org/", ""), (7, "http://x.net", "<a href=//y.com>"), (8, "http://y.com", "<a href=//x.net>")]
+    linked = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    quiet = spark.range(100, 3100).selectExpr("id as page_id", "concat('http://h', id, '.com/') as url", "'' as html")
+    for pages in (linked, linked.union(quiet)):
+        judged = url_filters.judge_urls(pages, rules).where("verdict = 'block'")
+        # 0.85 ** 4 of a page reaches d.net, which is more than half of its one page; e.net gets less.
+        assert {r.host for r in judged.collect()} == set(chain[:5])
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title></head><body><nav>menu</nav><div class='cookie-notice'>ok?</div>"
