@@ -2,7 +2,8 @@
 
 Each page votes for the container that holds its text; the path to it, tags
 and classes without numbers, is what pages of one host share.  The paths that
-win on a host then say where each of its pages keeps its text.
+win on a host then say where its pages keep their text, as far as a page's own
+article lies in there: only boilerplate and what surrounds the article go.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -58,6 +61,14 @@ NUMBER = re.compile(r"\d+")
 BODY = "body"
 
 
+class Block(NamedTuple):
+    """A run of text, the paths of its containers, outermost first, and how many lead to its article, 0 outside one."""
+
+    path: tuple[str, ...]
+    article: int
+    text: str
+
+
 def is_boilerplate(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     """Whether an element is something other than the article, by its tag, role, class or id."""
     if tag in BOILERPLATE_TAGS or attributes.get("role", "").lower() in BOILERPLATE_ROLES:
@@ -70,19 +81,19 @@ def is_boilerplate(tag: str, attributes: dict[str, str], in_article: bool) -> bo
     return not names.isdisjoint(BOILERPLATE_NAMES) or (not in_article and (tag == "header" or "header" in names))
 
 
-def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page without boilerplate, each with the paths of its containers, outermost first."""
-    # An open element: tag, containers down to it, whether it is boilerplate, whether it lies in an article.
-    stack: list[tuple[str, tuple[str, ...], bool, bool]] = [("", (BODY,), False, False)]
+def blocks(html: str) -> Iterator[Block]:
+    """The text blocks of a page without boilerplate."""
+    # An open element: tag, containers down to it, whether it is boilerplate, how many containers lead to its article.
+    stack: list[tuple[str, tuple[str, ...], bool, int]] = [("", (BODY,), False, 0)]
     text: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[Block]:
         joined = "".join(text)
         words = (unescape(joined) if "&" in joined else joined).split()
         text.clear()
         if words:
-            yield stack[-1][1], " ".join(words)
+            yield Block(stack[-1][1], stack[-1][3], " ".join(words))
 
     for token in TOKEN.finditer(html):
         if not stack[-1][2]:
@@ -104,15 +115,17 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         if tag not in INLINE and stack[-1][0] in ENDS.get(tag, ("p",)):
             stack.pop()
-        _, path, skipped, in_article = stack[-1]
+        _, path, skipped, article = stack[-1]
         attributes = _attributes(token["attributes"]) if token["attributes"] else {}
-        boilerplate = skipped or is_boilerplate(tag, attributes, in_article)
+        boilerplate = skipped or is_boilerplate(tag, attributes, article > 0)
         if tag in INLINE and not boilerplate:
             continue
         if tag in CONTAINERS and tag not in ("html", BODY):
             classes = ".".join(sorted(NUMBER.sub("#", attributes.get("class", "")).split()))
             path = (*path, f"{path[-1]}>{tag}.{classes}" if classes else f"{path[-1]}>{tag}")
-        stack.append((tag, path, boilerplate, in_article or tag in ("article", "main")))
+        if tag in ("article", "main"):
+            article = article or len(path)
+        stack.append((tag, path, boilerplate, article))
     if not stack[-1][2]:
         text.append(html[at:])
     yield from block()
@@ -122,26 +135,31 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(source)}
 
 
-def best_container(html: str, share: float = 0.6) -> tuple[str, int] | None:
-    """The path of the innermost container that holds ``share`` of the page's text, and that text's length."""
-    sizes: Counter[str] = Counter()
-    for path, text in blocks(html):
-        for container in path:
-            sizes[container] += len(text)
-    if not sizes:
-        return None
-    best = max((path for path, size in sizes.items() if size >= share * sizes[BODY]), key=lambda p: (p.count(">"), p))
-    return best, sizes[best]
+def best_container(found: list[Block]) -> str:
+    """The path of the outermost article or main element, or of the smallest container that holds all blocks.
+
+    Several such elements count as what holds them all.  They don't count where
+    they have less than half of the page's text, as teasers beside it do.
+    """
+    sizes: Counter[tuple[tuple[str, ...], int]] = Counter()
+    for path, article, text in found:
+        sizes[path, article] += len(text)
+    articles = {(path, article): size for (path, article), size in sizes.items() if article}
+    if 2 * sum(articles.values()) < sum(sizes.values()):
+        return commonprefix([path for path, _ in sizes])[-1]
+    return commonprefix([path[:article] for path, article in articles])[-1]
 
 
 def main_text(html: str, winners: list[str]) -> str:
-    """The page's blocks below the first of ``winners`` that it has, else below its own best container."""
+    """The page's blocks below its own best container, or below the first of ``winners`` that has all of those."""
     found = list(blocks(html))
-    present = {container for path, _ in found for container in path}
-    chosen = next((path for path in winners if path in present), None)
-    if chosen is None:
-        chosen = (best_container(html) or (BODY, 0))[0]
-    return "\n".join(text for path, text in found if chosen in path)
+    if not found:
+        return ""
+    chosen = best_container(found)
+    if chosen not in winners:
+        needed = {block.path for block in found if chosen in block.path}
+        chosen = next((winner for winner in winners if all(winner in path for path in needed)), chosen)
+    return "\n\n".join(block.text for block in found if chosen in block.path)
 
 
 def extract_text(
@@ -149,6 +167,7 @@ def extract_text(
 ) -> DataFrame:
     """The main text of every page: ``key``, the columns ``keep``, text, n_chars.
 
+    Two line breaks part the blocks of a text, such as headings and paragraphs.
     ``host`` groups the pages that share a layout.  A host's winning paths
     are those with a tenth or more of its pages' votes, each weighted by the
     length of the text it found.  NULL and empty pages have the empty text, as
@@ -159,10 +178,15 @@ def extract_text(
     limit_batches(pages.sparkSession)
     vote = StructType([StructField("path", StringType()), StructField("chars", LongType())])
 
+    def page_vote(source: str) -> dict[str, str | int] | None:
+        if not (found := list(blocks(source))):
+            return None
+        best = best_container(found)
+        return {"path": best, "chars": sum(len(block.text) for block in found if best in block.path)}
+
     @F.arrow_udf(vote)
     def votes(sources: pa.Array) -> pa.Array:
-        found = (best_container(source.as_py() or "") for source in sources)
-        rows = [best and {"path": best[0], "chars": best[1]} for best in found]
+        rows = [page_vote(source.as_py() or "") for source in sources]
         return pa.array(rows, pa.struct([("path", pa.string()), ("chars", pa.int64())]))
 
     @F.arrow_udf(StringType())

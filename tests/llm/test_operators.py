@@ -170,8 +170,27 @@ def test_main_text(spark):
     rows = [(1, "a", page), (2, "a", page), (3, "a", short), (4, "a", None), (5, "b", "plain  text"), (6, "b", "<p")]
     table = spark.createDataFrame(rows, "page_id int, url string, html string")
     got = {r.page_id: r.text for r in html_text.extract_text(table, F.col("url")).collect()}
-    article = "Head & all\nOne two three four\nFive"
-    assert got == {1: article, 2: article, 3: "Short", 4: "", 5: "plain text", 6: ""}
+    article = "Head & all\n\nOne two three four\n\nFive"
+    whole = "Short\n\nA longer list of other things to read"
+    assert got == {1: article, 2: article, 3: whole, 4: "", 5: "plain text", 6: ""}
+
+
+def test_main_text_keeps_the_whole_article(spark):
+    """Headings, small sections and what surrounds a table stay, also where other pages of the host have less."""
+    long, short = "many words " * 20, "few words"
+    pages = [
+        (f"<article><h1>Head</h1><div class=body><p>{long}</p></div></article><p>{short}</p>", ["Head", long]),
+        (f"<main><section class=a>{long}</section><section class=b>{short}</section></main>", [long, short]),
+        (f"<p>{short}</p><table><tr><td>{long}</td></tr></table><p>{short}</p>", [short, long, short]),
+        (f"<div class=text>{long}</div>", [long]), (f"<div class=text>{short}</div><div class=more>{long}</div>", [short, long]),
+        (f"<div class=text>{long}</div><article>{short}</article>", [long, short]),
+        (f"<article class=a>{long}</article><article class=b>{short}</article>", [long, short]),
+    ]
+    rows = [(i, url, html) for i, (html, _) in enumerate(pages) for url in (f"host {i}", "shared")]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string")
+    for row in html_text.extract_text(table, F.col("url")).collect():
+        want, got = [" ".join(block.split()) for block in pages[row.page_id][1]], row.text.split("\n\n")
+        assert got == want if row.url != "shared" else set(got) >= set(want)
 
 
 def test_quality_model_ranks_held_out_texts(spark):
