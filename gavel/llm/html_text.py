@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from html import unescape
 from os.path import commonprefix
 from typing import NamedTuple
@@ -46,9 +45,9 @@ ENDS = {
     "dt": ("p", "dt", "dd"),
     "dd": ("p", "dt", "dd"),
 }
-BOILERPLATE_TAGS = frozenset("nav footer aside form button select dialog menu head".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside button select dialog menu head".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
-# Words of class and id attributes that name what is not the article.
+# Words of class and id attributes that name what is not the article, or what a wrapper of the whole page has inside.
 BOILERPLATE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent"
     " gdpr notice notices notification popup modal overlay subscribe subscription newsletter signup login social share"
@@ -69,43 +68,55 @@ class Block(NamedTuple):
     text: str
 
 
-def is_boilerplate(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether an element is something other than the article, by its tag, role, class or id."""
+class Place(NamedTuple):
+    """Where a text lies: its containers as in ``Block``, whether in boilerplate, and the doubtful elements around it.
+
+    ``by_main`` and ``by_article`` are the doubtful elements around its main
+    and its outermost article element, None outside one.
+    """
+
+    path: tuple[str, ...] = (BODY,)
+    article: int = 0
+    skipped: bool = False
+    doubts: tuple[int, ...] = ()
+    by_main: tuple[int, ...] | None = None
+    by_article: tuple[int, ...] | None = None
+
+
+def is_boilerplate(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is something other than the article, by its tag or role, or hidden."""
     if tag in BOILERPLATE_TAGS or attributes.get("role", "").lower() in BOILERPLATE_ROLES:
         return True
-    if attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
+    return attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", "")
+
+
+def is_doubtful(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    """Whether an element is boilerplate unless it wraps the article: a form, a header, or so named by class or id."""
     if tag in ("html", "body", "main", "article"):
         return False
     names = {name.lower() for name in NAME.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
-    return not names.isdisjoint(BOILERPLATE_NAMES) or (not in_article and (tag == "header" or "header" in names))
+    if tag == "form" or not names.isdisjoint(BOILERPLATE_NAMES):
+        return True
+    return not in_article and (tag == "header" or "header" in names)
 
 
-def blocks(html: str) -> Iterator[Block]:
+def blocks(html: str) -> list[Block]:
     """The text blocks of a page without boilerplate."""
-    # An open element: tag, containers down to it, whether it is boilerplate, how many containers lead to its article.
-    stack: list[tuple[str, tuple[str, ...], bool, int]] = [("", (BODY,), False, 0)]
-    text: list[str] = []
-    at = 0
-
-    def block() -> Iterator[Block]:
-        joined = "".join(text)
-        words = (unescape(joined) if "&" in joined else joined).split()
-        text.clear()
-        if words:
-            yield Block(stack[-1][1], stack[-1][3], " ".join(words))
+    stack = [("", Place())]
+    runs: list[list[tuple[str, Place]]] = [[]]
+    at = doubtful = 0
 
     for token in TOKEN.finditer(html):
-        if not stack[-1][2]:
-            text.append(html[at : token.start()])
+        if at < token.start() and not stack[-1][1].skipped:
+            runs[-1].append((html[at : token.start()], stack[-1][1]))
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
         if tag == "br":
-            text.append(" ")
-        elif tag not in INLINE:
-            yield from block()
+            runs[-1].append((" ", stack[-1][1]))
+        elif tag not in INLINE and runs[-1]:
+            runs.append([])
         if tag in VOID:
             continue
         if token["close"]:
@@ -115,20 +126,59 @@ def blocks(html: str) -> Iterator[Block]:
             continue
         if tag not in INLINE and stack[-1][0] in ENDS.get(tag, ("p",)):
             stack.pop()
-        _, path, skipped, article = stack[-1]
+        above, place = stack[-1]
         attributes = _attributes(token["attributes"]) if token["attributes"] else {}
-        boilerplate = skipped or is_boilerplate(tag, attributes, article > 0)
-        if tag in INLINE and not boilerplate:
-            continue
+        if not place.skipped:
+            if is_boilerplate(tag, attributes):
+                place = place._replace(skipped=True)
+            elif is_doubtful(tag, attributes, place.article > 0):
+                doubtful += 1
+                place = place._replace(doubts=(*place.doubts, doubtful))
+            elif tag in INLINE and above not in INLINE:
+                continue
         if tag in CONTAINERS and tag not in ("html", BODY):
             classes = ".".join(sorted(NUMBER.sub("#", attributes.get("class", "")).split()))
-            path = (*path, f"{path[-1]}>{tag}.{classes}" if classes else f"{path[-1]}>{tag}")
+            last = place.path[-1]
+            place = place._replace(path=(*place.path, f"{last}>{tag}.{classes}" if classes else f"{last}>{tag}"))
         if tag in ("article", "main"):
-            article = article or len(path)
-        stack.append((tag, path, boilerplate, article))
-    if not stack[-1][2]:
-        text.append(html[at:])
-    yield from block()
+            place = place._replace(article=place.article or len(place.path))
+            if getattr(place, f"by_{tag}") is None:
+                place = place._replace(**{f"by_{tag}": place.doubts})
+        stack.append((tag, place))
+    if not stack[-1][1].skipped:
+        runs[-1].append((html[at:], stack[-1][1]))
+
+    kept = _wrappers([text for run in runs for text in run]) if doubtful else set()
+    found = []
+    for run in runs:
+        joined = "".join([text for text, place in run if not place.doubts or kept.issuperset(place.doubts)])
+        if words := (unescape(joined) if "&" in joined else joined).split():
+            found.append(Block(run[0][1].path, run[0][1].article, " ".join(words)))
+    return found
+
+
+def _wrappers(texts: list[tuple[str, Place]]) -> set[int]:
+    """The doubtful elements that wrap an article or main element, or most of the text of a page without these.
+
+    Sidebars and comments can hold article elements too, so those with the
+    fewest doubtful elements around them count, and on pages with a main
+    element only those inside it.
+    """
+    places = {id(place): place for text, place in texts if not text.isspace()}.values()
+    mains = [place for place in places if place.by_main is not None]
+    articles = [place.by_article for place in mains or places if place.by_article is not None]
+    kept: set[int] = set()
+    for around in ([place.by_main for place in mains], articles):
+        fewest = min(map(len, around), default=0)
+        kept.update(*[doubts for doubts in around if len(doubts) == fewest])
+    if mains or articles:
+        return kept
+    sizes: Counter[int] = Counter()
+    for text, place in texts:
+        size = sum(map(len, text.split()))
+        for doubt in (0, *place.doubts):
+            sizes[doubt] += size
+    return {doubt for doubt, size in sizes.items() if 2 * size > sizes[0]}
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -152,7 +202,7 @@ def best_container(found: list[Block]) -> str:
 
 def main_text(html: str, winners: list[str]) -> str:
     """The page's blocks below its own best container, or below the first of ``winners`` that has all of those."""
-    found = list(blocks(html))
+    found = blocks(html)
     if not found:
         return ""
     chosen = best_container(found)
@@ -179,7 +229,7 @@ def extract_text(
     vote = StructType([StructField("path", StringType()), StructField("chars", LongType())])
 
     def page_vote(source: str) -> dict[str, str | int] | None:
-        if not (found := list(blocks(source))):
+        if not (found := blocks(source)):
             return None
         best = best_container(found)
         return {"path": best, "chars": sum(len(block.text) for block in found if best in block.path)}

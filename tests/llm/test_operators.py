@@ -193,6 +193,22 @@ def test_main_text_keeps_the_whole_article(spark):
         assert got == want if row.url != "shared" else set(got) >= set(want)
 
 
+def test_main_text_survives_wrappers_named_like_boilerplate():
+    """Around a page, a sidebar's name or a form is no reason to drop it; the sidebar and the comments inside still go."""
+    text, side = "<h1>Head</h1><p>Some <b>words</b> of text</p>", "<div class=sidebar><p>Side</p></div>"
+    comments = "<div id=comments><ol><li class=comment><article>First, and longer than all of the text!</article></ol></div>"
+    for start, end in (
+        ("<div class='layout has-sidebar'>", "</div>"), ("<div class=no-sidebar>", "</div>"), ("<form id=aspnetForm>", "</form>"),
+        ("<form><div class='widget page'><span class=search-on>", "</span></div></form>"), ("", ""),
+    ):
+        for page in (
+            f"{start}<article>{text}</article>{side}{comments}{end}", f"{start}<main>{text}</main>{side}{comments}{end}",
+            f"<main><p></p>{start}<article>{text}</article>{side}{end}</main>", f"{start}<div>{text}</div>{side}{end}",
+            f"{start}<article>{text}<span class=share>Share <span>it</span> now</span></article>{end}<div class=ad>{'Buy ' * 50}</div>",
+        ):
+            assert html_text.main_text(page, []) == "Head\n\nSome words of text", page
+
+
 def test_quality_model_ranks_held_out_texts(spark):
     good = [(i, " ".join(f"w{(i * j) % 97}" for j in range(40)), 1) for i in range(2, 80)]
     bad = [(i, f"spam{i} " * 40, 0) for i in range(100, 150)]
