@@ -36,7 +36,7 @@ NO_IDS = b""
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
 MATRIX_CELLS = 1 << 20
 CACHED_WORDS = 300_000
-BETWEEN_SPACES = re.compile(r"\s \s").search
+BETWEEN_SPACES = re.compile(r"\s (?:\s|\Z)").search
 # Texts whose words are held as Python strings at a time.
 CHUNK_BYTES = 1 << 20
 
@@ -117,7 +117,8 @@ class Vocabulary:
         """The packed ids of each text; words not seen before are encoded together.
 
         A space only ever begins a piece, so a text can be cut into words
-        before its spaces, save where one stands between white space.
+        before its spaces, save where one stands between white space, or
+        between white space and the end.
         """
         words = [[text] if BETWEEN_SPACES(text) else text.split(" ") for text in texts]
         first = [self.split(own[0]) for own in words]

@@ -72,6 +72,16 @@ def test_bpe_equals_the_reference_encoder(spark, documents, ranks):
         assert row.back.decode() == (row.text or "")
 
 
+def test_white_space_at_the_end_is_one_piece():
+    """With tokens for runs of white space, which the published rank files lack."""
+    tokens = [bytes([value]) for value in range(256)] + [b"  ", b"\n ", b"   ", b" a"]
+    table = {token: rank for rank, token in enumerate(tokens)}
+    known = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    texts = ["  ", "a  ", "\n ", "a b\n ", "a   ", " ", "a ", "", "  a", "a  a", "a a "]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in byte_bpe.Vocabulary(tokens).encode(texts)]
+    assert got == [known.encode_ordinary(text) for text in texts]
+
+
 def test_token_counts_answer_every_limit(spark):
     lengths = [0, 3, 3, 5, 9000, None]
     histogram = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens int"))
