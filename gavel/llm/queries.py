@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import byte_bpe, exact_dedup, html_text, ngram_join, quality, source_mixing, token_counts, url_filters
-from gavel.llm import vector_search
+from gavel.llm import byte_bpe, exact_dedup, html_text, merkle_manifest, ngram_join, quality, source_mixing
+from gavel.llm import token_alignment, token_counts, url_filters, vector_search, web_archive
 from gavel.llm.common import stored
+from gavel.session import new_work_dir
 from gavel.sources.tables import table_path
 
 RULES = [
@@ -106,3 +107,59 @@ def tokens_by_context_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.context_limits(
         token_counts.length_histogram(lengths.select(byte_bpe.n_tokens("ids").alias("n_tokens")))
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC bundles and read back: size and digest of its payload, and which page holds it."""
+    folder = new_work_dir(spark, "web-archive")
+    index = web_archive.write_archives(read_table(spark, tables_dir, "pages"), folder, date="2024-01-01T00:00:00Z")
+    records = web_archive.resolved(
+        web_archive.read_records(index, folder),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
+    return records.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle tree over the documents by source, and which of them still match it once half have lost their line ends."""
+    docs = read_table(spark, tables_dir, "documents")
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    joined = F.replace("text", F.lit("\n"), F.lit(""))
+    hashes = docs.select(
+        "doc_id",
+        "source",
+        merkle_manifest.record_hash(*fields, F.col("text")).alias("digest"),
+        F.when(altered, merkle_manifest.record_hash(*fields, joined)).alias("found"),
+    )
+    proofs = merkle_manifest.manifest(hashes, "doc_id", "source").withColumn("folded_root", F.element_at("copies", -1))
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        F.col("group_root").alias("subroot"),
+        "root",
+        F.sha2(merkle_manifest.siblings("path"), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def token_links(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How a byte-level BPE and a piece model cut every text, and how common the links between their tokens are."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    docs, bitmaps = token_alignment.align(read_table(spark, tables_dir, "documents"), *files, groups=digest)
+    scores = token_alignment.document_scores(bitmaps, token_alignment.pair_counts(bitmaps))
+    # One link ends each group.
+    return docs.join(scores, ["block", "slot"], "left").select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        F.col("n_groups").alias("n_links"),
+        F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
+        F.col("groups").alias("groups_sha256"),
+    )
