@@ -11,9 +11,10 @@ become the scores of the documents.
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ BLOCK_DOCUMENTS = 1 << 16
 BLOCK_ENTRIES = 1 << 21
 CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 1000
-CACHED_BYTES = 1 << 24
+CACHED_BYTES = 1 << 26
 
 ROWS = (
     "key bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, block bigint, slot int, "
@@ -67,7 +68,7 @@ class Words:
         self.b = SentencePieceProcessor(model_proto=pieces)
         alphabet, added = byte_alphabet(), set(self.a.get_added_tokens_decoder())
         known = {i: token for token, i in self.a.get_vocab().items() if i not in added}
-        self.a_bytes = {i: bytes(map(alphabet.__getitem__, token)) for i, token in known.items()}
+        self.a_bytes = {i: bytes(map(alphabet.__getitem__, token)) for i, token in known.items()} | dict.fromkeys(added, b"")
         self.b_bytes = [
             bytes([int(self.b.id_to_piece(i)[3:-1], 16)])
             if self.b.is_byte(i)
@@ -76,6 +77,13 @@ class Words:
         ]
         if any(self.CUT.search(token.decode("utf-8", "replace") + ".") for token in [*self.a_bytes.values(), *self.b_bytes]):
             raise ValueError("a token reaches over a space between words")
+        self.a_sizes = np.array([len(self.a_bytes[i]) for i in range(self.a.get_vocab_size())])
+        self.b_sizes = np.array([len(token) for token in self.b_bytes])
+        # Every id as written inside a group, then at the end of its side of the group.
+        a_ids, b_ids = range(len(self.a_sizes)), range(len(self.b_sizes))
+        ends = [(a_ids, ","), (a_ids, "|"), (b_ids, ","), (b_ids, ";")]
+        self.labels = [f"{i}{end}" for ids, end in ends for i in ids]
+        self.label_sizes = np.array(list(map(len, self.labels)))
         self.found: dict[str, tuple | None] = {}
         self.size = 0
 
@@ -90,12 +98,8 @@ class Words:
         if self.size > CACHED_BYTES:
             self.found, self.size = {}, 0
             new = set().union(*pieces)
-        order = list(new)
-        a_ids = self.a.encode_batch_fast([f" {piece}" for piece in order], add_special_tokens=False)
-        b_ids = self.b.encode(order, num_threads=1) if order else []
-        for piece, a, b in zip(order, a_ids, b_ids):
-            self.found[piece] = self._align_piece(f" {piece}".encode("utf-8", "surrogatepass"), a.ids, b)
-            self.size += 100 + 8 * len(piece)
+        self.found.update(self._align_pieces(list(new)))
+        self.size += sum(300 + 12 * len(piece) for piece in new)
         return [self._joined(list(map(self.found.__getitem__, own))) for own in pieces]
 
     @staticmethod
@@ -105,19 +109,35 @@ class Words:
         n_a, n_b, n_groups, groups, links = zip(*pieces)
         return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
 
-    def _align_piece(self, raw: bytes, a: list[int], b: list[int]) -> tuple | None:
-        """Groups and links of one piece; None if either tokenizer doesn't give back its bytes."""
-        a_tokens, b_tokens = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_tokens) != raw or b"".join(b_tokens) != raw:
-            return None
-        b_ends = {end: at for at, end in enumerate(accumulate(map(len, b_tokens)), 1)}
-        groups, links, a_from, b_from = [], [], 0, 0
-        for a_to, end in enumerate(accumulate(map(len, a_tokens)), 1):
-            if b_to := b_ends.get(end):
-                groups.append(f"{','.join(map(str, a[a_from:a_to]))}|{','.join(map(str, b[b_from:b_to]))}")
-                links.append(a[a_to - 1] * len(self.b_bytes) + b[b_to - 1])
-                a_from, b_from = a_to, b_to
-        return len(a), len(b), len(groups), ";".join(groups), np.array(links, dtype=np.int64).tobytes()
+    def _align_pieces(self, pieces: list[str]) -> Iterator[tuple[str, tuple | None]]:
+        """Align pieces side by side, as if they were one text; None for those that a tokenizer doesn't give back."""
+        raw = [f" {piece}".encode("utf-8", "surrogatepass") for piece in pieces]
+        a = [found.ids for found in self.a.encode_batch_fast([f" {piece}" for piece in pieces], add_special_tokens=False)]
+        b = self.b.encode(pieces, num_threads=1) if pieces else []
+        whole = [
+            b"".join(map(self.a_bytes.__getitem__, own_a)) == text == b"".join(map(self.b_bytes.__getitem__, own_b))
+            for own_a, own_b, text in zip(a, b, raw)
+        ]
+        yield from ((piece, None) for piece in compress(pieces, map(operator.not_, whole)))
+        pieces, a, b, raw = (list(compress(own, whole)) for own in (pieces, a, b, raw))
+        if not pieces:
+            return
+        n_a, n_b, n_bytes = (np.fromiter(map(len, own), np.int64, len(own)) for own in (a, b, raw))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(own), np.int64) for own in (a, b))
+        ends, a_last, b_last = np.intersect1d(
+            np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids]), assume_unique=True, return_indices=True
+        )
+        links = (a_ids[a_last] * len(self.b_sizes) + b_ids[b_last]).tobytes()
+        order = [2 * np.searchsorted(last, np.arange(len(ids))) + side for side, (last, ids) in enumerate([(a_last, a_ids), (b_last, b_ids)])]
+        a_ids[a_last] += len(self.a_sizes)
+        b_ids[b_last] += len(self.b_sizes)
+        labels = np.concatenate([a_ids, b_ids + 2 * len(self.a_sizes)])[np.argsort(np.concatenate(order), kind="stable")]
+        text = "".join(map(self.labels.__getitem__, labels.tolist()))
+        text_ends = np.cumsum(self.label_sizes[labels])[np.cumsum(n_a + n_b) - 1].tolist()
+        groups = np.searchsorted(ends, np.cumsum(n_bytes), side="right").tolist()
+        bounds = zip(pieces, n_a.tolist(), n_b.tolist(), [0, *groups], groups, [0, *text_ends], text_ends)
+        for piece, own_a, own_b, first, last, start, end in bounds:
+            yield piece, (own_a, own_b, last - first, text[start : end - 1], links[8 * first : 8 * last])
 
 
 class Block:

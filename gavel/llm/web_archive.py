@@ -27,6 +27,8 @@ FRAME_BYTES = 1 << 20
 # Uncompressed records of a bundle; a task with more starts another.
 BUNDLE_BYTES = 1 << 30
 BATCH_BYTES = 1 << 22
+# Uncompressed records that a task reads: the index is too small to tell how many tasks they take.
+TASK_BYTES = 1 << 27
 # Smaller payloads are stored again, as a reference would take as much room.
 LEAST_SHARED_BYTES = 100
 
@@ -231,7 +233,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     Columns: id, record_type, refers_to, url, payload_digest, payload.  Each frame is
     opened once, whatever the number of records asked for; revisits have a NULL payload.
     """
-    places = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
+    tasks = 1 + (index.agg(F.sum("length")).head()[0] or 0) // TASK_BYTES
+    tasks = max(tasks, index.sparkSession.sparkContext.defaultParallelism)
+    places = index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
     return places.mapInArrow(_read(folder), RECORDS)
 
 
