@@ -65,6 +65,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_work_dirs: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing, location below the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/gavel/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/gavel/{purpose}-{uuid.uuid4().hex[:12]}"
+    _work_dirs.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run got from :func:`new_work_dir`; any other path is an error."""
+    _work_dirs.remove(path)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
