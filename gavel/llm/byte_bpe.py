@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm.common import limit_batches
+from gavel.llm.common import limit_batches, release_memory
 
 # The split pattern that belongs to the published byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -256,7 +256,7 @@ def _encoded(batches: Iterator[pa.Array], shared: Broadcast, path: str) -> Itera
         yield [ids for chunk in chunks(texts) for ids in words.encode(chunk)]
     # Workers outlive their tasks; what this one has learned would take memory from other stages.
     words.words = {}
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def encoder(spark: SparkSession, path: str) -> Callable[[str], Column]:

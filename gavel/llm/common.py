@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.session import new_work_dir
+from gavel.session import new_work_dir, remove_work_dir
 
 # 2^24 slots: 2 MB of bits in at most 2^18 rows, whatever the number of keys.
 FILTER_BITS = 24
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Lower the session's rows per Arrow batch to ``rows``.
+def limit_batches(spark: SparkSession, rows: int = 1000, size: int = 1 << 23) -> None:
+    """Lower the session's rows per Arrow batch to ``rows``, and end a batch sooner at ``size`` bytes.
 
     Python workers hold a batch at a time, and the default suits numbers:
     10,000 long texts with what is made of them can take hundreds of MB.
     """
     if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
         spark.conf.set(BATCH_ROWS, rows)
+    spark.conf.set(BATCH_BYTES, size)
+
+
+def release_memory() -> None:
+    """Give what a Python worker no longer uses back to the system: workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -35,6 +50,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``stored`` for a table that nothing reads once the block ends; its files are deleted then."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    yield df.sparkSession.read.schema(df.schema).parquet(path)
+    remove_work_dir(df.sparkSession, path)
+
+
 def key_filter(keys: DataFrame, key: Column, bits: int = FILTER_BITS) -> DataFrame:
     """A bitmap of the values of ``key``, as rows (_word, _mask) of 64 slots each.
 

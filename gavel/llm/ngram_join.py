@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.common import flag_listed, key_filter, limit_batches, stored
+from gavel.llm.common import flag_listed, key_filter, limit_batches, release_memory, stored, stored_meanwhile
 from gavel.llm.components import connected_components
 
 WORDS = 4
@@ -112,6 +112,7 @@ def _signatures(words: int):
         used = [i for i in range(len(table) // SLICE) if table[i * SLICE : (i + 1) * SLICE].any()]
         parts = [table[i * SLICE : (i + 1) * SLICE].astype(np.uint32).tobytes() for i in used]
         yield batch(*[[None] * len(used)] * 3, used, parts)
+        release_memory()
 
     return run
 
@@ -157,6 +158,7 @@ def _prefixes(shared, words: int, percent: int):
                 tokens, rows = [], []
         if tokens:
             yield batch()
+        release_memory()
 
     return run
 
@@ -239,7 +241,7 @@ def similar_documents(
     common = spark.sparkContext.broadcast(table)
 
     prefixes = source.mapInArrow(_prefixes(common, words, percent), "token bigint, set_id bigint, n int, level int")
-    edges = _candidates(stored(prefixes, "ngram-prefixes"), percent)
+    edges = _candidates(prefixes, percent)
     families = stored(connected_components(edges), "ngram-families")
     links = connected_components(_compare(source, sets, families, words, percent))
 
@@ -257,9 +259,10 @@ def similar_documents(
 def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) between sets that may be similar: every similar pair is joined by some path of them."""
     token = F.col("token")
-    met = prefixes.groupBy(token).count().where("count > 1")
-    some = flag_listed(prefixes, token, key_filter(met, token), "met").where("met").drop("met").distinct()
-    some = stored(some, "ngram-shared")
+    with stored_meanwhile(prefixes, "ngram-prefixes") as prefixes:
+        met = prefixes.groupBy(token).count().where("count > 1")
+        some = flag_listed(prefixes, token, key_filter(met, token), "met").where("met").drop("met").distinct()
+        some = stored(some, "ngram-shared")
     tokens = some.groupBy("token").agg(F.count("*").alias("sets"), F.min("set_id").alias("first")).where("sets > 1")
     shared = some.join(stored(tokens, "ngram-tokens"), "token")
     families = shared.where((F.col("sets") > COMMON) & (F.col("set_id") != F.col("first")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from gavel.llm.common import limit_batches, stored
+from gavel.llm.common import limit_batches, release_memory, stored
 
 SPACE_MARK = "▁"
 # A block ends with this many documents, or entries of its bitmaps.
@@ -237,7 +237,7 @@ def _aligned(files):
                 block = Block(block.number + 1)
         if block.documents:
             yield from block.bitmaps(n_b)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return run
 
