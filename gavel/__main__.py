@@ -4,7 +4,9 @@
     python -m gavel settle-bids --source DIR --table DIR [--base DIR] [--auctions DIR] [--leaders DIR]
     python -m gavel bid-ticker --source DIR --table DIR
     python -m gavel compact --versions DIR --target DIR [--keep 5]
+    python -m gavel close --auctions DIR --versions DIR --book DIR --awards DIR --as-of "2024-03-17 19:00:00"
     python -m gavel board --auctions DIR --versions DIR [--auction-id N] --out DIR
+    python -m gavel pages --auctions DIR --versions DIR [--auction-id N] --out DIR
     python -m gavel history --versions DIR [--auction-id N] --out DIR
     python -m gavel query board.auction_board --tables DIR --out DIR
 
@@ -48,6 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     settle.add_argument("--auctions", help="auction job table; enables the eligibility rule")
     settle.add_argument("--auctions-base", help="stored auction table read with --auctions")
     settle.add_argument("--leaders", help="leader table to upsert after each batch")
+    settle.add_argument("--retain", type=int, help="keep only this many of each auction's newest versions")
+    settle.add_argument("--notices", help="folder for notices to bidders who lost a lead")
     settle.add_argument("--batching", default="arrival", choices=["arrival", "trigger"])
     stream_job("bid-ticker", "running per-auction bid statistics")
 
@@ -57,12 +61,19 @@ def main(argv: list[str] | None = None) -> None:
     compact.add_argument("--keep", type=int, default=5)
 
     board = jobs.add_parser("board", help="report the auctions of running jobs with their leaders")
-    board.add_argument("--auctions", required=True, help="table of ingest-auctions")
-    board.add_argument("--auctions-base", help="stored auctions from before the job")
+    pages = jobs.add_parser("pages", help="report the auctions of running jobs with their leaders and newest prices")
+    close = jobs.add_parser("close", help="award auctions past their deadline and mark them closed")
+    close.add_argument("--book", required=True, help="auction table with closed flags that the job keeps")
+    close.add_argument("--awards", required=True)
+    close.add_argument("--as-of", required=True, help="UTC-5 wall clock, yyyy-MM-dd HH:mm:ss")
+    for cmd in (board, pages, close):
+        cmd.add_argument("--auctions", required=True, help="table of ingest-auctions")
+        cmd.add_argument("--auctions-base", help="stored auctions from before the job")
     history = jobs.add_parser("history", help="report the newest prices of each auction of a running job")
-    for cmd in (board, history):
+    for cmd in (board, pages, close, history):
         cmd.add_argument("--versions", required=True, help="table of settle-bids")
         cmd.add_argument("--base", help="stored versions from before the job")
+    for cmd in (board, pages, history):
         cmd.add_argument("--auction-id", type=int, help="report this auction only")
         cmd.add_argument("--out", required=True)
 
@@ -98,6 +109,8 @@ def main(argv: list[str] | None = None) -> None:
                 auctions_base=args.auctions_base,
                 leaders=args.leaders,
                 batching=args.batching,
+                retain=args.retain,
+                notices=args.notices,
                 preview=args.preview,
                 **common,
             )
@@ -110,13 +123,22 @@ def main(argv: list[str] | None = None) -> None:
 
         kept = retain_versions(scan_accepted_bids(spark, args.versions), args.keep)
         kept.sortWithinPartitions("bid_item", "batch_id").write.mode("errorifexists").parquet(args.target)
-    elif args.job in ("board", "history"):
+    elif args.job == "close":
+        from gavel.plans.live_tables import job_versions
+        from gavel.streaming.closing import close_auctions
+
+        versions = job_versions(spark, args.versions, args.base)
+        close_auctions(
+            spark, args.auctions, versions, args.book, args.awards, args.as_of, auctions_base=args.auctions_base
+        )
+    elif args.job in ("board", "pages", "history"):
         from gavel.plans import live_tables
 
         versions = live_tables.job_versions(spark, args.versions, args.base)
-        if args.job == "board":
+        if args.job != "history":
             auctions = live_tables.job_auctions(spark, args.auctions, args.auctions_base)
-            rows = live_tables.report(auctions, versions, args.auction_id)
+            report = live_tables.pages if args.job == "pages" else live_tables.report
+            rows = report(auctions, versions, args.auction_id)
         else:
             rows = live_tables.history(versions, args.auction_id)
         rows.write.mode("errorifexists").parquet(args.out)

@@ -8,6 +8,8 @@ exact for any session zone, daylight-saving changes included.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,12 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), 86_400 * MICROS_PER_SECOND).cast("int"))
 
 
+def instant_literal(text: str) -> Column:
+    """An instant from ``yyyy-MM-dd HH:mm:ss`` text in UTC, whatever the session zone."""
+    moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(int(moment.timestamp()) * MICROS_PER_SECOND + moment.microsecond))
+
+
 def wall_clock_literal(text: str) -> Column:
     """A TIMESTAMP_NTZ literal from ``yyyy-MM-dd HH:mm:ss`` text.
 

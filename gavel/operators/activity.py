@@ -221,6 +221,35 @@ def bidder_activity(bids: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def snipe_success(batched: DataFrame, auctions: DataFrame, leaders: DataFrame, minutes: int = 5) -> DataFrame:
+    """How often bids in the last ``minutes`` before the deadline led in the end: per auction, and over all.
+
+    ``batched`` bids carry their ``batch_id``; ``leaders`` has each auction's final
+    leader.  Deadlines as in :func:`sniping_bids`.  ``won`` is 1 for an auction whose
+    leader is one of its snipes.  The row with ``bid_item`` NULL adds up all auctions; without
+    any snipe it holds 0, 0 and NULL.
+    """
+    version = F.struct("bid_time", "bider_id", "bid_price", "batch_id")
+    led = leaders.select(F.col("bid_item").alias("auction_id"), version.alias("_leader"))
+    deadlines = auctions.groupBy("auction_id").agg(F.max(deadline()).alias("deadline")).join(led, "auction_id", "left")
+    timed = batched.withColumn("_arrival", instant_as_wall_clock(F.col("arrival_time")))
+    joined = join_spread(timed, deadlines, timed["bid_item"] == deadlines["auction_id"], "inner")
+    window_start = F.timestamp_add("MINUTE", F.lit(-minutes), F.col("deadline"))
+    snipes = joined.where(F.col("_arrival").between(window_start, F.col("deadline")))
+    leads = version.eqNullSafe(F.col("_leader")).cast("bigint")
+    items = snipes.groupBy(F.col("bid_item").cast("bigint").alias("bid_item")).agg(
+        F.count("*").alias("snipes"), F.max(leads).alias("won")
+    )
+    # Grouping an empty table gives no total; this row adds nothing to one.
+    nothing = items.sparkSession.createDataFrame([(None, 0, 0)], items.schema)
+    sums = items.union(nothing).groupingSets([("bid_item",), ()], "bid_item").agg(
+        F.sum("snipes").alias("snipes"), F.sum("won").alias("won"), F.grouping("bid_item").alias("_total")
+    )
+    return sums.where((F.col("_total") == 1) | F.col("bid_item").isNotNull()).select(
+        "bid_item", "snipes", "won", F.try_divide("won", "snipes").alias("success_rate")
+    )
+
+
 def sniping_bids(bids: DataFrame, auctions: DataFrame, minutes: int = 5) -> DataFrame:
     """Bids that arrive in the last ``minutes`` before their auction's deadline.
 

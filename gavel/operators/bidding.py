@@ -112,6 +112,41 @@ def settle_tops(tops: DataFrame, stored_versions: DataFrame) -> DataFrame:
     return accept_rising_tops(batch_top_bids(moved), newest.select("bid_item", "latest_price"))
 
 
+def outbid_notices(appended: DataFrame, stored_versions: DataFrame) -> DataFrame:
+    """Whom each appended version took the lead from: bid_item, batch_id, outbid_bidder, lost_price, new_price.
+
+    ``stored_versions`` are older than the appended ones; only the newest
+    of each auction counts.  First versions and leaders who raise their own bid give no notice.
+    """
+    touched = appended.select("bid_item").distinct()
+    version = ["bid_item", "bider_id", "bid_price", "batch_id"]
+    newest = stored_versions.join(touched, "bid_item", "left_semi").groupBy("bid_item").agg(
+        F.max_by(F.struct(*version[1:]), "batch_id").alias("v")
+    )
+    both = appended.select(*version, F.lit(True).alias("_new")).unionByName(
+        newest.select("bid_item", "v.*", F.lit(False).alias("_new"))
+    )
+    before = Window.partitionBy("bid_item").orderBy("batch_id")
+    both = both.withColumns(
+        {"outbid_bidder": F.lag("bider_id").over(before), "lost_price": F.lag("bid_price").over(before)}
+    )
+    lost = both.where(F.col("_new") & (F.col("outbid_bidder") != F.col("bider_id")))
+    return lost.select("bid_item", "batch_id", "outbid_bidder", "lost_price", F.col("bid_price").alias("new_price"))
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns one set of versions into another: ``change`` ('removed' or 'added') and the version.
+
+    Versions are compared on all columns; copies count once, and a hash aggregate
+    finds both kinds without joining the two sets.
+    """
+    sides = before.select(*ACCEPTED_COLUMNS, F.lit("removed").alias("change")).unionByName(
+        after.select(*ACCEPTED_COLUMNS, F.lit("added").alias("change"))
+    )
+    found = sides.groupBy(*ACCEPTED_COLUMNS).agg(F.min("change").alias("change"), F.max("change").alias("_other"))
+    return found.where(F.col("change") == F.col("_other")).select("change", *ACCEPTED_COLUMNS)
+
+
 def prior_prices(valid: DataFrame, accepted: DataFrame) -> DataFrame:
     """For each auction bid on, the stored price a new bid must beat (0.0 if none)."""
     items = valid.select(F.col("bid_item").cast("bigint").alias("bid_item")).distinct()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from gavel.functions.formatting import wall_clock_text
 from gavel.operators.lifecycle import auction_by_id
-from gavel.operators.versions import current_leaders
-from gavel.schemas import BOARD_COLUMNS
+from gavel.operators.versions import current_leaders, retain_versions
+from gavel.schemas import BID_COLUMNS, BOARD_COLUMNS
 
 NO_WINNER = -9999
 NO_BID_TIME = "N/A"
@@ -32,19 +32,23 @@ AUCTION_ORDER = [
 ]
 
 
-def _leader_side(leaders: DataFrame) -> DataFrame:
+def _leader_side(leaders: DataFrame, *more: str) -> DataFrame:
     return leaders.select(
         F.col("bid_item").alias("_leader_id"),
         F.col("bid_price").alias("_leader_price"),
         F.col("bider_id").alias("_leader_bidder"),
         F.col("bid_time").alias("_leader_time"),
+        *more,
     )
 
 
-def board_rows(auctions: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Left-join auction rows to one leader per id and project the ten board fields."""
+def board_rows(auctions: DataFrame, leaders: DataFrame, *more: str) -> DataFrame:
+    """Left-join auction rows to one leader per id and project the ten board fields.
+
+    ``more`` names further columns of ``leaders`` to keep.
+    """
     joined = auctions.join(
-        _leader_side(leaders), F.col("auction_id") == F.col("_leader_id"), "left"
+        _leader_side(leaders, *more), F.col("auction_id") == F.col("_leader_id"), "left"
     )
     has_leader = F.col("_leader_id").isNotNull()
     return joined.select(
@@ -62,6 +66,7 @@ def board_rows(auctions: DataFrame, leaders: DataFrame) -> DataFrame:
             "latest_bid_time"
         ),
         F.col("expired").cast("int").alias("expired"),
+        *more,
     )
 
 
@@ -104,6 +109,23 @@ def auctions_by_seller(auctions: DataFrame, accepted: DataFrame, auctioner_name:
     return board_rows(listings, _leaders_of(listings, accepted))
 
 
+def auction_pages(auctions: DataFrame, accepted: DataFrame, keep: int = 5) -> DataFrame:
+    """Board rows with the auction's newest ``keep`` versions as two lists, newest first; empty without versions.
+
+    Leaders and lists come from the same retained versions, so a row always agrees with itself.
+    """
+    retained = retain_versions(accepted, keep)
+    newest = F.sort_array(F.collect_list(F.struct("batch_id", *BID_COLUMNS[1:])), asc=False)
+    pages = retained.groupBy("bid_item").agg(newest.alias("h"))
+    leaders = pages.select("bid_item", F.col("h")[0].alias("v"), "h").select("bid_item", "v.*", "h")
+    rows = board_rows(auctions, leaders, "h")
+    return rows.select(
+        *BOARD_COLUMNS,
+        F.coalesce("h.bid_time", F.array().cast("array<string>")).alias("bid_time"),
+        F.coalesce("h.bid_price", F.array().cast("array<double>")).alias("bid_prices"),
+    )
+
+
 def board_report(board: DataFrame) -> DataFrame:
     """The board as displayed: seller id dropped, closed flag as a boolean."""
     return board.select(

@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 
 from gavel.functions.parsing import parse_wall_clock
 from gavel.functions.time import (
+    MICROS_PER_SECOND,
     floor_div,
-    instant_as_wall_clock,
     plus_hours,
+    wall_clock_as_utc,
     wall_clock_literal,
     whole_seconds_between,
 )
+from gavel.operators.bidding import DEFAULT_BATCH_SECONDS
 from gavel.operators.skew import join_spread
 from gavel.operators.versions import current_leaders
 from gavel.schemas import AUCTION_COLUMNS
 
+# Before any instant, in microseconds: the arrival of listings that were always there.
+ALWAYS = -(2**62)
+
 # Listing order used to pick one row when an id repeats.
 FIRST_LISTING_ORDER = ["create_time"] + [c for c in AUCTION_COLUMNS if c != "create_time"]
 
@@ -143,65 +148,60 @@ def duplicate_auction_ids(auctions: DataFrame) -> DataFrame:
 
 
 def auction_windows(auctions: DataFrame) -> DataFrame:
-    """Per auction id: how many rows it has and the open listings a bid can meet.
-
-    A bid arriving at ``t`` with price ``p`` is eligible when some open row
-    has ``deadline >= t`` and ``starting_price < p``.  A row whose deadline is
-    no later and whose starting price is no lower than another's can never
-    be the only such row, so only the frontier of open rows is kept: sorted
-    by deadline, latest first, a row stays when its starting price is below
-    every starting price of a later deadline.  Repeated listings collapse to
-    one entry.  The frontier is found with a window over auction rows (which
-    spills, unlike a collected list) and only the frontier is collected, one
-    row per id, so joining bids to it never multiplies bids.
+    """Per auction id, how its lowest open starting price changes over time.
+
+    ``listed_at`` is the instant a listing arrived; it was always there
+    if that is NULL or ``auctions`` has no such column.  A sweep over the arrivals and deadlines of an id's open
+    listings cuts time into steps; ``_steps`` holds each step's first
+    microsecond and the lowest starting price open during it (NULL: none is open), in
+    order of time.  ``_listed`` is when the id's first listing, open or not, arrived.
+    Repeated listings collapse first.  One row an id, so joining
+    bids to it never multiplies bids.
     """
-    open_rows = (
+    listed = F.lit(ALWAYS)
+    if "listed_at" in auctions.columns:
+        listed = F.coalesce(F.unix_micros("listed_at"), listed)
+    first = auctions.groupBy("auction_id").agg(F.min(listed).alias("_listed"))
+    # Deadlines are UTC-5 wall clock and still open; the next microsecond is closed.
+    ends = F.timestamp_diff("MICROSECOND", wall_clock_literal("1970-01-01 00:00:00"), wall_clock_as_utc(deadline())) + 1
+    periods = (
         auctions.where(F.col("expired") == F.lit(False))
-        .select("auction_id", deadline().alias("deadline"), "starting_price")
-        .groupBy("auction_id", "deadline")
-        .agg(F.min("starting_price").alias("starting_price"))
-    )
-    later = (
-        Window.partitionBy("auction_id")
-        .orderBy(F.col("deadline").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .select("auction_id", listed.alias("start"), ends.alias("end"), "starting_price")
+        .where(F.col("start") < F.col("end"))
+        .groupBy("auction_id", "end", "starting_price")
+        .agg(F.min("start").alias("start"))
     )
-    frontier = open_rows.withColumn("_later_min", F.min("starting_price").over(later)).where(
-        F.col("_later_min").isNull() | (F.col("starting_price") < F.col("_later_min"))
-    )
-    listed = frontier.groupBy("auction_id").agg(
-        F.collect_list(F.struct("deadline", "starting_price")).alias("_open")
-    )
-    counts = auctions.groupBy("auction_id").agg(F.count("*").alias("_rows"))
-    return counts.join(listed, "auction_id", "left").select(
-        "auction_id",
-        "_rows",
-        F.coalesce(
-            F.col("_open"), F.array().cast("array<struct<deadline:timestamp_ntz,starting_price:double>>")
-        ).alias("_open"),
+    edges = periods.select("auction_id", F.explode(F.array("start", "end")).alias("at")).distinct()
+    open_then = (F.col("p.start") <= F.col("e.at")) & (F.col("e.at") < F.col("p.end"))
+    steps = (
+        edges.alias("e")
+        .join(periods.alias("p"), (F.col("e.auction_id") == F.col("p.auction_id")) & open_then, "left")
+        .groupBy("e.auction_id", "e.at")
+        .agg(F.min("p.starting_price").alias("lowest"))
     )
+    steps = steps.groupBy("auction_id").agg(F.sort_array(F.collect_list(F.struct("at", "lowest"))).alias("_steps"))
+    return first.join(steps, "auction_id", "left")
 
 
 def classify_eligibility(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     """Valid bids plus ``reason`` (NULL when eligible).
 
-    A bid is eligible when some row of its auction id is not closed, its
+    A listing counts for the bids that arrive at its ``listed_at`` or later.
+    A bid is eligible when some such row of its auction id is not closed, its
     deadline is not before the bid's arrival (read as UTC-5 wall clock), and
     its starting price is strictly below the bid.  Otherwise the reason is
-    ``no_auction`` (no row has the id), ``closed`` (no row open at arrival) or
-    ``not_above_start``.
+    ``no_auction`` (no row with the id has arrived), ``closed`` (none is open at arrival) or
+    ``not_above_start``.  Each bid looks up the step of its auction that it arrives in.
     """
     windows = auction_windows(auctions)
     joined = join_spread(bids, windows, bids["bid_item"] == windows["auction_id"], "left")
-    arrival = instant_as_wall_clock(F.col("arrival_time"))
-    open_now = F.filter("_open", lambda r: r["deadline"] >= arrival)
+    arrival = F.unix_micros("arrival_time")
+    reached = F.filter("_steps", lambda step: step["at"] <= arrival)
+    lowest = F.get(reached, F.size(reached) - 1)["lowest"]
     reason = (
-        F.when(F.col("_rows").isNull(), F.lit("no_auction"))
-        .when(F.size(open_now) == 0, F.lit("closed"))
-        .when(
-            ~F.exists(open_now, lambda r: r["starting_price"] < F.col("bid_price")),
-            F.lit("not_above_start"),
-        )
+        F.when(F.col("_listed").isNull() | (F.col("_listed") > arrival), F.lit("no_auction"))
+        .when(lowest.isNull(), F.lit("closed"))
+        .when(lowest >= F.col("bid_price"), F.lit("not_above_start"))
     )
     return joined.select(*[bids[c] for c in bids.columns], reason.alias("reason"))
 
@@ -241,3 +241,30 @@ def bids_after_deadline(bids: DataFrame, auctions: DataFrame) -> DataFrame:
             "minutes_late"
         ),
     )
+
+
+def listings(auctions: DataFrame) -> DataFrame:
+    """Each listing (auction_id, create_time) once, with the latest deadline that its rows give."""
+    longest = auctions.groupBy("auction_id", "create_time").agg(F.max("auction_type").alias("auction_type"))
+    return longest.select("auction_id", "create_time", deadline().alias("deadline"))
+
+
+def awards(due: DataFrame, versions: DataFrame, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
+    """Who led each listing (auction_id, create_time, deadline) when it closed: winner and final_price.
+
+    A version stands for the ``seconds`` of its batch.  It counts when these touch
+    the time from listing to deadline, both ends included, so bids in batches that begin
+    after the deadline change nothing.  Without a version that counts both are NULL.
+    """
+    epoch = wall_clock_literal("1970-01-01 00:00:00")
+    opened, closed = (F.timestamp_diff("MICROSECOND", epoch, wall_clock_as_utc(F.col(c))) for c in ("create_time", "deadline"))
+    width = seconds * MICROS_PER_SECOND
+    due = due.withColumns({"_first": floor_div(opened, width), "_last": floor_div(closed, width)})
+    counts = (F.col("auction_id") == F.col("bid_item")) & F.col("batch_id").between(F.col("_first"), F.col("_last"))
+    version = F.struct("bider_id", "bid_price")
+    led = due.join(versions, counts, "left").groupBy("auction_id", "create_time", "deadline").agg(
+        F.max_by(version, "batch_id").alias("v")
+    )
+    return led.select(
+        "auction_id", "create_time", "deadline", F.col("v.bider_id").alias("winner"), F.col("v.bid_price").alias("final_price")
+    )

@@ -127,7 +127,7 @@ def valid_auctions(classified: DataFrame) -> DataFrame:
     return _rows_where(
         classified,
         F.col("reason").isNull(),
-        ["msg_partition", "msg_offset", *AUCTION_MESSAGE_FIELDS, F.lit(False).alias("expired")],
+        ["msg_partition", "msg_offset", *AUCTION_MESSAGE_FIELDS, F.lit(False).alias("expired"), "arrival_time"],
     )
 
 
@@ -147,7 +147,7 @@ def parse_bid_messages(records: DataFrame) -> DataFrame:
 
 def parse_auction_messages(records: DataFrame) -> DataFrame:
     """Valid auctions of delivered records."""
-    return valid_auctions(classify_auction_messages(records))
+    return valid_auctions(classify_auction_messages(records)).drop("arrival_time")
 
 
 def malformed_bid_messages(records: DataFrame) -> DataFrame:
@@ -158,6 +158,16 @@ def malformed_auction_messages(records: DataFrame) -> DataFrame:
     return quarantined(classify_auction_messages(records))
 
 
+def as_listed_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed auction messages as auction-table rows with the instant ``listed_at`` of their arrival."""
+    return parsed.select(
+        F.col("auction_id").cast("bigint").alias("auction_id"),
+        *AUCTION_MESSAGE_FIELDS[1:],
+        F.lit(False).alias("expired"),
+        F.col("arrival_time").alias("listed_at"),
+    )
+
+
 def as_auction_rows(parsed: DataFrame) -> DataFrame:
     """Parsed auction messages as auction-table rows (``auction_id`` widened)."""
     return parsed.select(

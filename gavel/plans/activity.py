@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators import activity
-from gavel.plans.inputs import valid_bids, valid_bids_with_copies
+from gavel.plans import settlement
+from gavel.plans.inputs import batched_bids, valid_bids, valid_bids_with_copies
 from gavel.plans.inputs import (
     ALL_AUCTION_ROWS_SQL,
+    BATCHED_BIDS_SQL,
     DISTINCT_VERSIONS_SQL,
     LEADERS_SQL,
     VALID_BIDS_SQL,
@@ -101,6 +103,30 @@ def sniping_bids(spark: SparkSession, tables_dir: str, minutes: int = 5) -> Data
     return activity.sniping_bids(valid_bids(spark, tables_dir), all_auction_rows(spark, tables_dir), minutes)
 
 
+def snipe_success(spark: SparkSession, tables_dir: str, minutes: int = 5) -> DataFrame:
+    """How often a bid in the last ``minutes`` before the deadline became the final leader, per auction and overall."""
+    leaders = settlement.upserted_leaders(spark, tables_dir)
+    return activity.snipe_success(batched_bids(spark, tables_dir), all_auction_rows(spark, tables_dir), leaders, minutes)
+
+
+SNIPE_SUCCESS_SQL = f"""
+WITH deadlines AS (
+  SELECT auction_id, max(create_time + auction_type * INTERVAL 1 HOUR) AS deadline
+  FROM ({ALL_AUCTION_ROWS_SQL}) GROUP BY auction_id
+), snipes AS (
+  SELECT b.* FROM ({BATCHED_BIDS_SQL}) b JOIN deadlines d ON d.auction_id = b.bid_item
+  WHERE timezone('UTC', b.arrival_time) - INTERVAL 5 HOUR BETWEEN d.deadline - INTERVAL 5 MINUTE AND d.deadline
+), items AS (
+  SELECT CAST(s.bid_item AS BIGINT) AS bid_item, count(*) AS snipes,
+         CAST(max(CASE WHEN s.bid_time = l.bid_time AND s.bider_id = l.bider_id AND s.bid_price = l.bid_price
+                        AND s.batch_id = l.batch_id THEN 1 ELSE 0 END) AS BIGINT) AS won
+  FROM snipes s LEFT JOIN ({settlement.UPSERTED_LEADERS_SQL}) l ON l.bid_item = s.bid_item
+  GROUP BY s.bid_item
+)
+SELECT bid_item, snipes, won, won / snipes AS success_rate FROM items
+UNION ALL
+SELECT NULL, coalesce(sum(snipes), 0), coalesce(sum(won), 0), sum(won) / sum(snipes) FROM items
+"""
 BIDDER_ACTIVITY_SQL = f"""
 WITH sent AS (
   SELECT bider_id, count(*) AS bids, count(DISTINCT bid_item) AS auctions_bid

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel.operators import messages
 from gavel.operators.bidding import DEFAULT_BATCH_SECONDS, assign_batches
@@ -54,6 +55,13 @@ def all_auction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.auctions(spark, tables_dir).unionByName(messages.as_auction_rows(parsed))
 
 
+def listed_auction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`all_auction_rows` with ``listed_at``, the arrival of a feed's listing (NULL: stored before)."""
+    listed = messages.valid_auctions(messages.classify_auction_messages(auction_records(spark, tables_dir)))
+    stored = tables.auctions(spark, tables_dir).withColumn("listed_at", F.lit(None).cast("timestamp"))
+    return stored.unionByName(messages.as_listed_rows(listed))
+
+
 # The inputs above stated in DuckDB SQL (over views named after the tables);
 # the tests compare each query with SQL built on these.
 
@@ -113,7 +121,7 @@ SELECT *, CAST(epoch_us(arrival_time) // 10000000 AS BIGINT) AS batch_id FROM ({
 
 # Auction records with typed fields and the first reason they fail (NULL: valid).
 CLASSIFIED_AUCTIONS_SQL = f"""
-SELECT msg_partition, msg_offset, value, auction_id, create_time, auctioner_id, auction_type,
+SELECT msg_partition, msg_offset, arrival_time, value, auction_id, create_time, auctioner_id, auction_type,
        starting_price, auctioner_name, item,
        CASE WHEN value IS NULL THEN 'null_value'
             WHEN len(f) < 7 THEN 'too_few_fields'
@@ -142,6 +150,14 @@ SELECT CAST(auction_id AS BIGINT), create_time, auctioner_id, auction_type, star
        auctioner_name, item, expired FROM ({VALID_AUCTIONS_SQL})
 """
 
+# The same rows with the arrival of each feed listing (NULL: stored before the feed).
+LISTED_AUCTION_ROWS_SQL = f"""
+SELECT *, NULL::TIMESTAMPTZ AS listed_at FROM auction_items
+UNION ALL
+SELECT CAST(auction_id AS BIGINT), create_time, auctioner_id, auction_type, starting_price,
+       auctioner_name, item, false, arrival_time FROM ({CLASSIFIED_AUCTIONS_SQL}) WHERE reason IS NULL
+"""
+
 # Newest stored version of each auction.
 LEADERS_SQL = """
 SELECT bid_item, bid_time, bider_id, bid_price, batch_id FROM accepted_bids

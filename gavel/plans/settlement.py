@@ -11,6 +11,7 @@ from gavel.plans.inputs import (
     all_auction_rows,
     batched_bids,
     batched_bids_with_copies,
+    listed_auction_rows,
     valid_bids,
     valid_bids_with_copies,
 )
@@ -19,6 +20,7 @@ from gavel.plans.inputs import (
     ALL_AUCTION_ROWS_SQL,
     BATCHED_BIDS_SQL,
     LEADERS_SQL,
+    LISTED_AUCTION_ROWS_SQL,
     VALID_BIDS_SQL,
 )
 
@@ -66,12 +68,12 @@ def batch_activity(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_
 
 def eligible_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bids on an existing auction that is open at arrival and starts below the bid."""
-    return lifecycle.eligible_bids(valid_bids(spark, tables_dir), all_auction_rows(spark, tables_dir))
+    return lifecycle.eligible_bids(valid_bids(spark, tables_dir), listed_auction_rows(spark, tables_dir))
 
 
 def rejected_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid bids the eligibility rule turns away, with the reason."""
-    return lifecycle.rejected_bids(valid_bids(spark, tables_dir), all_auction_rows(spark, tables_dir))
+    return lifecycle.rejected_bids(valid_bids(spark, tables_dir), listed_auction_rows(spark, tables_dir))
 
 
 def bids_after_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,15 +137,18 @@ GROUP BY p.batch_id
 """
 _ELIGIBILITY_SQL = f"""
 SELECT b.*,
-  CASE WHEN NOT EXISTS (SELECT 1 FROM ({ALL_AUCTION_ROWS_SQL}) a WHERE a.auction_id = b.bid_item)
+  CASE WHEN NOT EXISTS (SELECT 1 FROM ({LISTED_AUCTION_ROWS_SQL}) a WHERE a.auction_id = b.bid_item
+                          AND (a.listed_at IS NULL OR a.listed_at <= b.arrival_time))
          THEN 'no_auction'
-       WHEN NOT EXISTS (SELECT 1 FROM ({ALL_AUCTION_ROWS_SQL}) a
-                        WHERE a.auction_id = b.bid_item AND a.expired = false
+       WHEN NOT EXISTS (SELECT 1 FROM ({LISTED_AUCTION_ROWS_SQL}) a
+                        WHERE a.auction_id = b.bid_item
+                          AND (a.listed_at IS NULL OR a.listed_at <= b.arrival_time) AND a.expired = false
                           AND a.create_time + a.auction_type * INTERVAL 1 HOUR
                               >= timezone('UTC', b.arrival_time) - INTERVAL 5 HOUR)
          THEN 'closed'
-       WHEN NOT EXISTS (SELECT 1 FROM ({ALL_AUCTION_ROWS_SQL}) a
-                        WHERE a.auction_id = b.bid_item AND a.expired = false
+       WHEN NOT EXISTS (SELECT 1 FROM ({LISTED_AUCTION_ROWS_SQL}) a
+                        WHERE a.auction_id = b.bid_item
+                          AND (a.listed_at IS NULL OR a.listed_at <= b.arrival_time) AND a.expired = false
                           AND a.create_time + a.auction_type * INTERVAL 1 HOUR
                               >= timezone('UTC', b.arrival_time) - INTERVAL 5 HOUR
                           AND a.starting_price < b.bid_price)

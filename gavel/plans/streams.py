@@ -9,21 +9,26 @@ returned reads what the jobs wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel import schemas
+from gavel.functions.time import instant_literal
 from gavel.operators import board
-from gavel.plans import settlement
+from gavel.plans import live_tables, settlement
 from gavel.plans.inputs import (
     ALL_AUCTION_ROWS_SQL,
     DELIVERED_AUCTIONS_SQL,
     DELIVERED_BIDS_SQL,
+    DISTINCT_VERSIONS_SQL,
     VALID_AUCTIONS_SQL,
     VALID_BIDS_SQL,
+    valid_bids_with_copies,
 )
 from gavel.session import new_work_dir
 from gavel.sources import tables
-from gavel.streaming import epochs, jobs
+from gavel.streaming import closing, epochs, jobs, repair
 from gavel.streaming.leaders import read_leaders
+from gavel.streaming.retention import RetainedVersions
 
 
 def _copy_records(spark: SparkSession, feed: str) -> DataFrame:
@@ -142,9 +147,8 @@ def streaming_bid_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_ticker(spark, table)
 
 
-def live_board(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End to end: ingest the auction topic, settle the bid topic, and report the
-    board over stored and new auctions and versions."""
+def _ingest_and_settle(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Run both jobs over their topics, side by side, to the end; their tables."""
     auctions = new_auction_table(spark)
     versions = new_version_table(spark)
     ingest = jobs.start_auction_ingest(
@@ -158,11 +162,89 @@ def live_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     jobs.run_to_end(ingest)
     jobs.run_to_end(settle)
+    return auctions, versions
+
+
+def live_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End to end: ingest the auction topic, settle the bid topic, and report the
+    board over stored and new auctions and versions."""
+    auctions, versions = _ingest_and_settle(spark, tables_dir)
     return board.auction_board(
         all_auctions(spark, tables_dir, auctions), all_versions(spark, tables_dir, versions)
     )
 
 
+def live_auction_pages(spark: SparkSession, tables_dir: str, auction_id: int | None = None) -> DataFrame:
+    """The auction page over the tables of both jobs: each board row with its recent
+    price history; of one auction when ``auction_id`` is given."""
+    auctions, versions = _ingest_and_settle(spark, tables_dir)
+    return live_tables.pages(
+        live_tables.job_auctions(spark, auctions, tables.table_path(tables_dir, tables.AUCTION_ITEMS)),
+        live_tables.job_versions(spark, versions, stored_versions_path(tables_dir)),
+        auction_id,
+    )
+
+
+def close_auctions(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-17 19:00:00") -> DataFrame:
+    """Ingest and settle both topics, then close every auction past its deadline at ``as_of``
+    and award it to whoever led at that moment; the awards."""
+    auctions, versions = _ingest_and_settle(spark, tables_dir)
+    awards = new_work_dir(spark, "awards")
+    closing.close_auctions(
+        spark,
+        auctions,
+        all_versions(spark, tables_dir, versions),
+        new_work_dir(spark, "auction-book"),
+        awards,
+        as_of,
+        auctions_base=tables.table_path(tables_dir, tables.AUCTION_ITEMS),
+    )
+    return closing.read_awards(spark, awards)
+
+
+def _topic_in_parts(spark: SparkSession, tables_dir: str, parts: int = 4) -> str:
+    """The bid topic's archive in several files, so that a stream takes it in several micro-batches."""
+    topic = new_work_dir(spark, "topic")
+    tables.bid_feed(spark, tables_dir).repartition(parts, "msg_partition").write.parquet(topic)
+    return topic
+
+
+def settle_with_retention(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Settle the bid topic into a table that keeps each auction's ``n`` newest versions
+    while the job runs; that table at the end."""
+    table = new_version_table(spark)
+    topic = _topic_in_parts(spark, tables_dir)
+    query = jobs.start_bid_settlement(
+        spark, topic, table, base=stored_versions_path(tables_dir), retain=n, max_files_per_trigger=1
+    )
+    jobs.run_to_end(query)
+    return RetainedVersions(spark, table, n).read()
+
+
+def outbid_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle the bid topic and tell bidders who lost a lead, to whose price; all notices."""
+    table, notices = new_version_table(spark), new_work_dir(spark, "notices")
+    feed = tables.table_path(tables_dir, tables.BID_FEED)
+    query = jobs.start_bid_settlement(spark, feed, table, base=stored_versions_path(tables_dir), notices=notices)
+    jobs.run_to_end(query)
+    return jobs.read_notices(spark, notices, table)
+
+
+def backfill_outage(
+    spark: SparkSession,
+    tables_dir: str,
+    outage_start: str = "2024-03-14 00:00:00",
+    outage_end: str = "2024-03-15 00:00:00",
+) -> DataFrame:
+    """Repair a bid table that missed the bids of an outage (UTC instants); the changes that took."""
+    bids, base = valid_bids_with_copies(spark, tables_dir), tables.accepted_bids(spark, tables_dir)
+    arrival = F.col("arrival_time")
+    missed = (arrival >= instant_literal(outage_start)) & (arrival < instant_literal(outage_end))
+    table = repair.version_table(spark, new_version_table(spark))
+    repair.settle_without(table, bids, missed, base)
+    return repair.repair_versions(table, bids, missed, base, new_work_dir(spark, "version-changes"))
+
+
 # The same results stated in DuckDB SQL, for the tests.
 READ_BID_MESSAGES_SQL = f"""
 SELECT msg_partition, msg_offset, arrival_time, value FROM ({DELIVERED_BIDS_SQL})
@@ -197,3 +279,47 @@ SELECT a.auction_id, a.auctioner_id, a.item, strftime(a.create_time, '%Y-%m-%d %
 FROM ({ALL_AUCTION_ROWS_SQL}) a LEFT JOIN ({settlement.UPSERTED_LEADERS_SQL}) l
   ON l.bid_item = a.auction_id
 """
+ALL_VERSIONS_SQL = f"""
+SELECT * FROM ({DISTINCT_VERSIONS_SQL}) UNION ALL SELECT * FROM ({settlement.SETTLED_VERSIONS_SQL})
+"""
+SETTLE_WITH_RETENTION_SQL = f"""
+SELECT * FROM ({ALL_VERSIONS_SQL})
+QUALIFY row_number() OVER (PARTITION BY bid_item ORDER BY batch_id DESC) <= 5
+"""
+OUTBID_NOTICES_SQL = f"""
+SELECT bid_item, batch_id, outbid_bidder, lost_price, bid_price AS new_price FROM (
+  SELECT *, lag(bider_id) OVER w AS outbid_bidder, lag(bid_price) OVER w AS lost_price
+  FROM (SELECT *, false AS fresh FROM ({DISTINCT_VERSIONS_SQL})
+        UNION ALL SELECT *, true FROM ({settlement.SETTLED_VERSIONS_SQL}))
+  WINDOW w AS (PARTITION BY bid_item ORDER BY batch_id))
+WHERE fresh AND outbid_bidder <> bider_id
+"""
+CLOSE_AUCTIONS_SQL = f"""
+WITH listings AS (
+  SELECT auction_id, create_time, create_time + max(auction_type) * INTERVAL 1 HOUR AS deadline
+  FROM ({ALL_AUCTION_ROWS_SQL}) GROUP BY auction_id, create_time
+)
+SELECT auction_id, create_time, deadline, arg_max(v.bider_id, v.batch_id) AS winner,
+       arg_max(v.bid_price, v.batch_id) AS final_price
+FROM listings l LEFT JOIN ({ALL_VERSIONS_SQL}) v
+  ON v.bid_item = l.auction_id AND 10 * v.batch_id <= epoch(l.deadline + INTERVAL 5 HOUR)
+ AND 10 * v.batch_id + 10 > epoch(l.create_time + INTERVAL 5 HOUR)
+WHERE deadline < TIMESTAMP '2024-03-17 19:00:00'
+GROUP BY auction_id, create_time, deadline
+"""
+_SETTLED_IN_OUTAGE_SQL = settlement.SETTLED_VERSIONS_SQL.replace(
+    f"({settlement.BATCHED_BIDS_SQL})",
+    f"""(SELECT * FROM ({settlement.BATCHED_BIDS_SQL})
+         WHERE arrival_time < '2024-03-14 00:00:00+00' OR arrival_time >= '2024-03-15 00:00:00+00')""",
+)
+BACKFILL_OUTAGE_SQL = f"""
+SELECT 'added' AS change, * FROM (({settlement.SETTLED_VERSIONS_SQL}) EXCEPT ({_SETTLED_IN_OUTAGE_SQL}))
+UNION ALL
+SELECT 'removed', * FROM (({_SETTLED_IN_OUTAGE_SQL}) EXCEPT ({settlement.SETTLED_VERSIONS_SQL}))
+"""
+LIVE_AUCTION_PAGES_SQL = f"""
+SELECT b.*, coalesce(h.bid_time, []) AS bid_time, coalesce(h.bid_prices, []) AS bid_prices
+FROM ({LIVE_BOARD_SQL}) b LEFT JOIN (
+  SELECT bid_item, list(bid_time ORDER BY batch_id DESC) AS bid_time, list(bid_price ORDER BY batch_id DESC) AS bid_prices
+  FROM ({SETTLE_WITH_RETENTION_SQL}) GROUP BY bid_item) h ON h.bid_item = b.auction_id
+"""

@@ -18,6 +18,9 @@ AUCTIONS = T.StructType(
 )
 AUCTION_COLUMNS = [f.name for f in AUCTIONS.fields]
 
+# An auction in a job's own table, with the instant its listing arrived (NULL: before the job).
+LISTED_AUCTIONS = T.StructType(AUCTIONS.fields + [T.StructField("listed_at", T.TimestampType())])
+
 # Versioned table of accepted bids: one row is the bid that became an
 # auction's leader in one settlement batch.
 ACCEPTED = T.StructType(

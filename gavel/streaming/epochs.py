@@ -91,6 +91,11 @@ def written_epochs(spark: SparkSession, table: str) -> list[int]:
     return sorted(epochs)
 
 
+def complete_epochs(spark: SparkSession, table: str) -> list[int]:
+    """Micro-batch epochs whose write has committed."""
+    return [epoch for epoch in written_epochs(spark, table) if is_complete(spark, epoch_path(table, epoch))]
+
+
 def ensure_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
     """Create an empty seed partition when the table folder does not exist yet."""
     fs, jpath = _fs(spark, table)

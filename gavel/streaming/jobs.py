@@ -40,6 +40,7 @@ from gavel.streaming.leaders import (
     upsert_leaders,
 )
 from gavel.streaming.records import delivered_stream
+from gavel.streaming.retention import RetainedVersions
 
 REPLAY = {"availableNow": True}
 # Deduplicate delivered records for archive folders, not for Kafka.
@@ -91,14 +92,14 @@ def start_auction_ingest(
     """Stream the auction topic into the auction table.
 
     Every well-formed message becomes one auction row (``expired`` written
-    as false); nothing is deduplicated beyond delivery, so a listing sent
+    as false, ``listed_at`` as the message's arrival); nothing is deduplicated beyond delivery, so a listing sent
     again is appended again.  Bad messages go to ``quarantine`` with their
     first failing check.  The checkpoint defaults to the table's own.
     ``preview`` prints a sample of each batch's new auctions on the driver.
     """
     checkpoint = checkpoint or epochs.checkpoint_of(table)
     quarantine = quarantine or f"{table.rstrip('/')}_quarantine"
-    epochs.ensure_table(spark, table, schemas.AUCTIONS)
+    epochs.ensure_table(spark, table, schemas.LISTED_AUCTIONS)
     epochs.guard_checkpoint(spark, table, checkpoint)
 
     def ingest(batch: DataFrame, epoch: int) -> None:
@@ -107,7 +108,7 @@ def start_auction_ingest(
             classified.unpersist()
             return
         epochs.write_epoch(messages.quarantined(classified), quarantine, epoch)
-        rows = messages.as_auction_rows(messages.valid_auctions(classified))
+        rows = messages.as_listed_rows(messages.valid_auctions(classified))
         if preview:
             print(f"auction batch {epoch}: new auctions")
             rows.show(truncate=False)
@@ -121,7 +122,7 @@ def start_auction_ingest(
 
 
 # What settlement needs from the stored versions: each auction's newest one.
-BASE_LEADER_COLUMNS = ["bid_item", "bid_price", "batch_id"]
+BASE_LEADER_COLUMNS = ["bid_item", "bider_id", "bid_price", "batch_id"]
 BASE_LEADERS = T.StructType([f for f in schemas.ACCEPTED.fields if f.name in BASE_LEADER_COLUMNS])
 BATCH_TIME = "_batch_time"
 # How long after a 10-second bucket ends its last records may still arrive.
@@ -165,7 +166,14 @@ class BidSettlement:
     leader_buckets: int = DEFAULT_BUCKETS
     first_trigger_batch: int | None = None
     on_batch_written: BatchHook | None = None
+    # Called once a replay's versions are written.
+    on_settled: BatchHook | None = None
     preview: bool = False
+    # Keeps only the newest versions of each auction, in place of ``table``'s epochs.
+    retained: RetainedVersions | None = None
+    # Steps in which a replay settles what it staged, when versions are retained.
+    steps: int = 4
+    notices: str | None = None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         classified = messages.classify_bid_messages(batch).persist()
@@ -183,9 +191,9 @@ class BidSettlement:
         bids = messages.valid_bids(classified)
         judged = None
         if self.auctions:
-            rows = epochs.read_epochs(spark, self.auctions, schemas.AUCTIONS)
+            rows = epochs.read_epochs(spark, self.auctions, schemas.LISTED_AUCTIONS)
             if self.auctions_base:
-                rows = rows.unionByName(scan_auctions(spark, self.auctions_base))
+                rows = rows.unionByName(scan_auctions(spark, self.auctions_base), allowMissingColumns=True)
             bid_on = bids.select(F.col("bid_item").cast("bigint").alias("auction_id")).distinct()
             rows = rows.join(bid_on, "auction_id", "left_semi")
             judged = lifecycle.classify_eligibility(bids, rows).persist()
@@ -220,10 +228,23 @@ class BidSettlement:
         """
         staged = epochs.written_epochs(self.spark, self.pending)
         if staged and not self._is_settled(staged[-1]):
-            self._append_versions(self._open_tops(staged[-1] + 1), staged[-1])
+            tops = self._open_tops(staged[-1] + 1)
+            if self.retained:
+                self.retained.settle_in_steps(tops, staged[-1], self.steps)
+            else:
+                self._append_versions(tops, staged[-1])
+            if self.on_settled:
+                self.on_settled(staged[-1])
 
     def _append_versions(self, tops: DataFrame, epoch: int) -> None:
-        """Settle ``tops`` and write the accepted versions as those of ``epoch``."""
+        """Settle ``tops`` and write the accepted versions as those of ``epoch``.
+
+        Notices go out first: a batch that fails in between is settled again,
+        finds its notices complete and leaves them alone.
+        """
+        if self.retained:
+            self.retained.settle(tops, epoch)
+            return
         stored = self._stored_versions(tops, epoch)
         accepted = bidding.settle_tops(tops, stored)
         if self.preview:
@@ -231,6 +252,8 @@ class BidSettlement:
             tops.show(truncate=False)
             bidding.prior_prices(tops, stored).show(truncate=False)
             accepted.show(truncate=False)
+        if self.notices and not epochs.is_complete(self.spark, epochs.epoch_path(self.notices, epoch)):
+            epochs.write_epoch(bidding.outbid_notices(accepted, stored), self.notices, epoch)
         # Sorted by auction, so lookups by id can skip row groups.
         epochs.write_epoch(accepted.sortWithinPartitions("bid_item"), self.table, epoch)
         if self.leaders:
@@ -240,6 +263,8 @@ class BidSettlement:
             upsert_leaders(self.spark, written, self.leaders, self.leader_buckets)
 
     def _is_settled(self, epoch: int) -> bool:
+        if self.retained:
+            return self.retained.settled_epoch() >= epoch
         return epochs.is_complete(self.spark, epochs.epoch_path(self.table, epoch))
 
     def _versions_before(self, epoch: int) -> DataFrame:
@@ -338,8 +363,11 @@ def start_bid_settlement(
     max_files_per_trigger: int | None = None,
     dedup_delay: str | None = None,
     on_batch_written: BatchHook | None = None,
+    on_settled: BatchHook | None = None,
     preview: bool = False,
     name: str | None = None,
+    retain: int | None = None,
+    notices: str | None = None,
 ) -> StreamingQuery | SettlementReplay:
     """Stream the bid topic and append accepted versions to the versioned table.
 
@@ -366,16 +394,26 @@ def start_bid_settlement(
     reason.  With ``leaders`` a
     one-row-per-auction leader table is rebuilt at start, upserted after
     each batch, and used for stored prices.
+    With ``retain`` the table keeps only that many of the newest versions of each
+    auction, the stored ones of ``base`` included, and changes in single steps
+    (see :class:`gavel.streaming.retention.RetainedVersions`).  With ``notices``
+    each batch also writes whom its versions took the lead from;
+    :func:`read_notices` gives them.
     ``preview`` prints a sample of each batch's bids, prior prices and
     accepted versions on the driver, for watching a job by hand.
     """
     if batching not in ("arrival", "trigger"):
         raise ValueError("batching must be 'arrival' or 'trigger'")
+    if retain and (notices or leaders or batching == "trigger"):
+        raise ValueError("a table that retains versions has no notices, leader table or trigger batches")
     table_root = table.rstrip("/")
     checkpoint = checkpoint or epochs.checkpoint_of(table)
+    retained = RetainedVersions(spark, table, retain) if retain else None
     epochs.ensure_table(spark, table, schemas.ACCEPTED)
     epochs.guard_checkpoint(spark, table, checkpoint)
-    base_leaders = reduce_base(spark, base, f"{table_root}_base_leaders") if base else None
+    if retained:
+        retained.start(scan_accepted_bids(spark, base) if base else None)
+    base_leaders = reduce_base(spark, base, f"{table_root}_base_newest") if base and not retain else None
     if leaders:
         # Rebuilt from the versions on every start, which also repairs a
         # bucket replacement a crash left half done.
@@ -411,7 +449,10 @@ def start_bid_settlement(
         leader_buckets=leader_buckets,
         first_trigger_batch=first_trigger_batch,
         on_batch_written=on_batch_written,
+        on_settled=on_settled,
         preview=preview,
+        retained=retained,
+        notices=notices,
     )
     stream = _records(spark, source, fmt, source_options, max_files_per_trigger, dedup_delay)
     # In a stream, current_timestamp() is the micro-batch's logged timestamp.
@@ -420,6 +461,16 @@ def start_bid_settlement(
     return SettlementReplay(query, body) if finite else query
 
 
+NOTICES = "bid_item bigint, batch_id bigint, outbid_bidder int, lost_price double, new_price double"
+
+
+def read_notices(spark: SparkSession, notices: str, table: str) -> DataFrame:
+    """Notices of the batches whose versions are in the settlement ``table``, each once."""
+    settled = epochs.complete_epochs(spark, table)
+    folders = [epochs.epoch_path(notices, epoch) for epoch in epochs.complete_epochs(spark, notices) if epoch in settled]
+    return spark.read.schema(NOTICES).parquet(*folders) if folders else spark.createDataFrame([], NOTICES)
+
+
 def start_bid_ticker(
     spark: SparkSession,
     source: str,

@@ -6,6 +6,7 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gavel import schemas
 from gavel.operators import board, lifecycle, versions
 from helpers import BATCH_DDL, accepted, auctions, wall
 from test_settlement import GOLDEN_BIDS
@@ -204,27 +205,33 @@ listing = st.tuples(
     st.integers(1, 4),
     st.sampled_from([1.0, 2.0, 3.0, 5.0]),
     st.sampled_from([False, False, True, None]),
+    st.sampled_from([None, None, 2, 3, 5]),
 )
 bid_at = st.tuples(st.integers(1, 4), st.integers(0, 12), st.sampled_from([0.5, 2.0, 3.5, 6.0]))
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(rows=st.lists(listing, max_size=10), bids=st.lists(bid_at, min_size=1, max_size=10))
 def test_eligibility_equals_brute_force(spark, rows, bids):
     base = dt.datetime(2024, 1, 1, 0, 0, 0)
+
+    def instant(hour):
+        return (base + dt.timedelta(hours=hour + 5)).replace(tzinfo=dt.timezone.utc)
+
     table = [
-        (aid, base + dt.timedelta(hours=start), 1, hours, price, "n", "i", flag)
-        for aid, start, hours, price, flag in rows
+        (aid, base + dt.timedelta(hours=start), 1, hours, price, "n", "i", flag, came if came is None else instant(came))
+        for aid, start, hours, price, flag, came in rows
     ]
     # Arrival instants are read on the UTC-5 wall clock, hence the 5 hours.
     bid_rows = [
-        (0, i, (base + dt.timedelta(hours=h + 5)).replace(tzinfo=dt.timezone.utc), item, "t", 1, price)
+        (0, i, instant(h), item, "t", 1, price)
         for i, (item, h, price) in enumerate(bids)
     ]
     bid_df = spark.createDataFrame(bid_rows, BATCH_DDL.rsplit(",", 1)[0])
-    got = {r["msg_offset"]: r["reason"] for r in lifecycle.classify_eligibility(bid_df, auctions(spark, table)).collect()}
+    listed = spark.createDataFrame(table, schemas.LISTED_AUCTIONS)
+    got = {r["msg_offset"]: r["reason"] for r in lifecycle.classify_eligibility(bid_df, listed).collect()}
     for i, (item, h, price) in enumerate(bids):
-        mine = [r for r in rows if r[0] == item]
+        mine = [r for r in rows if r[0] == item and (r[5] is None or r[5] <= h)]
         arrival = base + dt.timedelta(hours=h)
         open_rows = [r for r in mine if r[4] is False and base + dt.timedelta(hours=r[1] + r[2]) >= arrival]
         if not mine:

@@ -34,6 +34,11 @@ STREAM_QUERIES = [
     (streams.upsert_current_leaders, settlement.UPSERTED_LEADERS_SQL),
     (streams.streaming_bid_stats, streams.STREAMING_BID_STATS_SQL),
     (streams.live_board, streams.LIVE_BOARD_SQL),
+    (streams.settle_with_retention, streams.SETTLE_WITH_RETENTION_SQL),
+    (streams.close_auctions, streams.CLOSE_AUCTIONS_SQL),
+    (streams.backfill_outage, streams.BACKFILL_OUTAGE_SQL),
+    (streams.outbid_notices, streams.OUTBID_NOTICES_SQL),
+    (streams.live_auction_pages, streams.LIVE_AUCTION_PAGES_SQL),
 ]
 
 
