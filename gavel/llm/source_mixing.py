@@ -231,7 +231,7 @@ def mixed_texts(docs: DataFrame, parts: DataFrame, key: str = "doc_id", text: st
         return pa.array(rows, pa.list_(pa.string()))
 
     own = parts.groupBy(key).agg(F.collect_list(F.struct("shard", "slot", "first_word", "n_words")).alias("_parts"))
-    cuts = docs.join(own, key).withColumn("_texts", cut(text, "_parts"))
-    rows = cuts.select("*", F.posexplode("_texts").alias("_at", "_text"))
-    rows = rows.withColumns({"_shard": F.col("_parts")[F.col("_at")]["shard"], text: F.col("_text")})
-    return rows.select("_shard", *docs.columns)
+    # The texts are named once only, or Spark would cut them twice, in two Python workers a task.
+    others = [name for name in docs.columns if name != text]
+    rows = docs.join(own, key).select(*others, "_parts", F.posexplode(cut(text, "_parts")).alias("_at", text))
+    return rows.select(F.col("_parts")[F.col("_at")]["shard"].alias("_shard"), *docs.columns)
