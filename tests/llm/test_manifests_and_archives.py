@@ -175,7 +175,7 @@ def plain_links(texts):
     out = []
     for text in texts:
         a = a_model.encode(f" {text or ''}", add_special_tokens=False)
-        b = b_model.encode(text or "")
+        a_ids, b = a.ids, b_model.encode(text or "")
         a_bytes = [bytes(map(alphabet.__getitem__, token)) for token in a.tokens]
         b_bytes = []
         for i in b:
@@ -188,10 +188,10 @@ def plain_links(texts):
         groups, links, i, j = [], [], 0, 0
         for end in sorted(set(a_ends) & set(b_ends)):
             to_i, to_j = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-            groups.append((a.ids[i:to_i], b[j:to_j]))
-            links.append((a.ids[to_i - 1], b[to_j - 1]))
+            groups.append((a_ids[i:to_i], b[j:to_j]))
+            links.append((a_ids[to_i - 1], b[to_j - 1]))
             i, j = to_i, to_j
-        out.append((len(a.ids), len(b), groups, links))
+        out.append((len(a_ids), len(b), groups, links))
     return out
 
 
