@@ -55,6 +55,14 @@ BOILERPLATE_NAMES = frozenset(
     " masthead topbar toolbar comment comments commentlist reply replies disqus respond pagination pager search skip"
     .split()
 )
+# Words that go with those without naming anything: `ad-box` is an advert, `menu-of-the-day` is not a menu.
+PLAIN_NAMES = frozenset(
+    "area article articles bar block bottom box button buttons col column container content entry form group icons inline"
+    " inner item items js left link links list main module outer panel post posts right row section site slot stories"
+    " story text thread title top unit wrap wrapper".split()
+)
+# Elements that hold an article's own text, whatever they are called.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NUMBER = re.compile(r"\d+")
 BODY = "body"
@@ -94,10 +102,16 @@ def is_doubtful(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     """Whether an element is boilerplate unless it wraps the article: a form, a header, or so named by class or id."""
     if tag in ("html", "body", "main", "article"):
         return False
-    names = {name.lower() for name in NAME.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
-    if tag == "form" or not names.isdisjoint(BOILERPLATE_NAMES):
+    labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    named = [{name.lower() for name in NAME.findall(label)} for label in labels]
+    if tag == "form":
         return True
-    return not in_article and (tag == "header" or "header" in names)
+    if in_article:
+        # Here a name must say nothing else, as sections are named for their subjects.
+        pure = (words for words in named if words <= BOILERPLATE_NAMES | PLAIN_NAMES)
+        return tag not in TEXT_TAGS and any(not words.isdisjoint(BOILERPLATE_NAMES) for words in pure)
+    names = set().union(*named)
+    return not names.isdisjoint(BOILERPLATE_NAMES) or tag == "header" or "header" in names
 
 
 def blocks(html: str) -> list[Block]:

@@ -254,3 +254,14 @@ def test_escapes_are_reversible_and_hide_control_strings(text):
     escaped = template.escape(text)
     assert template.unescape(escaped) == text
     assert not template.controls.search(escaped)
+
+
+def test_sections_of_an_article_stay_whatever_their_names():
+    # Made up: names that hold a word for boilerplate beside their subject, and names that are nothing else.
+    kept = ["<section id='search-methods'>{}</section>", "<p class='notice'>{}</p>", "<div class='related-work'>{}</div>",
+            "<table class='widget-prices'><tr><td>{}</table>", "<div class='menu-of-the-day'>{}</div>"]
+    dropped = ["<div class='ad-box'>{}</div>", "<div id='comments'>{}</div>", "<div class='relatedPosts x1'>{}</div>", "<form>{}</form>"]
+    page = "".join(f"<p>text {i}</p>{part.format(f'part {i}')}" for i, part in enumerate(kept + dropped))
+    found = html_text.main_text(f"<body><nav>menu</nav><article>{page}</article></body>", []).split("\n\n")
+    assert [block for block in found if block.startswith("part")] == [f"part {i}" for i in range(len(kept))]
+    assert len(found) == 2 * len(kept) + len(dropped)
