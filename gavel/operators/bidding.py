@@ -16,7 +16,7 @@ batch, bounded by the number of batches rather than by bids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.time import bucket_of
@@ -57,8 +57,8 @@ def batch_top_bids(batched: DataFrame) -> DataFrame:
     )
 
 
-def accept_rising_tops(tops: DataFrame, stored_prices: DataFrame | None = None) -> DataFrame:
-    """Accepted versions among batch tops.
+def with_price_to_beat(tops: DataFrame, stored_prices: DataFrame | None = None) -> DataFrame:
+    """Batch tops with ``price_to_beat``: what their auction's newest version costs before the batch, at least 0.
 
     ``stored_prices`` (bid_item, latest_price) holds the price each auction
     must beat before the first of these batches; auctions without one start
@@ -69,13 +69,20 @@ def accept_rising_tops(tops: DataFrame, stored_prices: DataFrame | None = None)
         .orderBy("batch_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranked = tops.withColumn("_earlier_max", F.max("bid_price").over(earlier))
-    floor = F.coalesce(F.col("_earlier_max"), F.lit(0.0))
+    # greatest() skips NULLs.
+    floor = F.greatest(F.lit(0.0), F.max("bid_price").over(earlier))
+    priced = tops.withColumn("price_to_beat", floor)
     if stored_prices is not None:
-        ranked = ranked.join(stored_prices, "bid_item", "left")
-        floor = F.greatest(floor, F.coalesce(F.col("latest_price"), F.lit(0.0)))
-    accepted = ranked.where((F.col("bid_price") > 0) & (F.col("bid_price") > floor))
-    return accepted.select(*ACCEPTED_COLUMNS)
+        priced = priced.join(stored_prices, "bid_item", "left").withColumn(
+            "price_to_beat", F.greatest("price_to_beat", "latest_price")
+        )
+    return priced.select(*tops.columns, "price_to_beat")
+
+
+def accept_rising_tops(tops: DataFrame, stored_prices: DataFrame | None = None) -> DataFrame:
+    """Accepted versions among batch tops: those above their :func:`with_price_to_beat`."""
+    priced = with_price_to_beat(tops, stored_prices)
+    return priced.where(F.col("bid_price") > F.col("price_to_beat")).select(*ACCEPTED_COLUMNS)
 
 
 def replay_bids(valid: DataFrame, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
@@ -93,25 +100,64 @@ def settle(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
     return accept_rising_tops(batch_top_bids(batched), leader_prices(stored_versions))
 
 
+def newest_versions(stored_versions: DataFrame, bids: DataFrame) -> DataFrame:
+    """(bid_item, latest_price, latest_batch) of the auctions in ``bids``; other versions are left out before they are aggregated."""
+    touched = bids.select(F.col("bid_item").cast("bigint").alias("bid_item")).distinct()
+    return stored_versions.join(touched, "bid_item", "left_semi").groupBy("bid_item").agg(
+        F.max_by("bid_price", "batch_id").alias("latest_price"), F.max("batch_id").alias("latest_batch")
+    )
+
+
+def competing_batch() -> Column:
+    """The batch a bid competes in: its own, or when late, the one after its auction's newest version."""
+    late = F.col("batch_id") <= F.col("latest_batch")
+    return F.when(late, F.col("latest_batch") + 1).otherwise(F.col("batch_id"))
+
+
 def settle_tops(tops: DataFrame, stored_versions: DataFrame) -> DataFrame:
     """Versions that batch tops append to a table which may already have settled their batches.
 
     A top that comes after its auction got a version for the same or a later
     batch is late.  It competes in the batch after that version, so a batch
     never gets a second version, prices still rise, and no bid is lost.
-    Settling the same tops again accepts none of them.  Stored versions of
-    auctions without a top here are left out before they are aggregated.
+    Settling the same tops again accepts none of them.
     """
-    touched = tops.select("bid_item").distinct()
-    newest = stored_versions.join(touched, "bid_item", "left_semi").groupBy("bid_item").agg(
-        F.max_by("bid_price", "batch_id").alias("latest_price"), F.max("batch_id").alias("latest_batch")
-    )
-    late = F.col("batch_id") <= F.col("latest_batch")
-    batch = F.when(late, F.col("latest_batch") + 1).otherwise(F.col("batch_id"))
-    moved = tops.join(newest, "bid_item", "left").withColumn("batch_id", batch)
+    newest = newest_versions(stored_versions, tops)
+    moved = tops.join(newest, "bid_item", "left").withColumn("batch_id", competing_batch())
     return accept_rising_tops(batch_top_bids(moved), newest.select("bid_item", "latest_price"))
 
 
+OUTCOME_COLUMNS = ["msg_partition", "msg_offset", "bid_item", "bider_id", "bid_price", "batch_id", "price_to_beat", "outcome"]
+
+
+def bid_outcomes(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
+    """What becomes of each bid when ``batched`` is settled on top of ``stored_versions``.
+
+    ``price_to_beat`` is the price of the auction's newest version before the bid's
+    batch, 0 without one.  ``outcome`` is 'too_low' for a bid not above it, 'accepted' for
+    the version of the batch and its equal copies, else 'outbid'.  Late bids are
+    judged in the batch they compete in (:func:`settle_tops`).
+
+    Prices are found on batch tops, one row an auction and batch; the bids
+    then meet them by auction and batch, so those of a hot auction spread over its batches.
+    """
+    newest = newest_versions(stored_versions, batched)
+    tops = batch_top_bids(batched).join(newest, "bid_item", "left").withColumn("batch_id", competing_batch())
+    priced = with_price_to_beat(batch_top_bids(tops), newest.select("bid_item", "latest_price"))
+    best = F.struct("bid_time", "bider_id", "bid_price")
+    judged = priced.select("bid_item", F.col("batch_id").alias("_batch"), "price_to_beat", best.alias("_top"))
+    bids = batched.withColumn("bid_item", F.col("bid_item").cast("bigint")).join(
+        newest.select("bid_item", "latest_batch"), "bid_item", "left"
+    )
+    met = bids.withColumn("_batch", competing_batch()).join(judged, ["bid_item", "_batch"])
+    outcome = (
+        F.when(F.col("bid_price") <= F.col("price_to_beat"), "too_low")
+        .when(best.eqNullSafe(F.col("_top")), "accepted")
+        .otherwise("outbid")
+    )
+    return met.withColumns({"outcome": outcome, "bid_item": F.col("bid_item").cast("int")}).select(*OUTCOME_COLUMNS)
+
+
 def outbid_notices(appended: DataFrame, stored_versions: DataFrame) -> DataFrame:
     """Whom each appended version took the lead from: bid_item, batch_id, outbid_bidder, lost_price, new_price.
 

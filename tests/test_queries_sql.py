@@ -3,9 +3,9 @@
 import pytest
 
 import oracle
-from gavel.plans import activity, board, lifecycle, messages, restarts, settlement, streams, versions
+from gavel.plans import activity, board, corrections, lifecycle, messages, relisting, restarts, settlement, streams, versions
 
-BATCH_MODULES = [messages, settlement, versions, board, lifecycle, activity]
+BATCH_MODULES = [messages, settlement, versions, board, lifecycle, activity, corrections, relisting]
 
 
 def _pairs():
@@ -13,7 +13,7 @@ def _pairs():
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 fn = getattr(module, name[:-4].lower(), None)
-                if fn is not None:
+                if fn is not None and fn.__module__ == module.__name__:
                     yield pytest.param(fn, getattr(module, name), id=f"{module.__name__.split('.')[-1]}.{fn.__name__}")
 
 
