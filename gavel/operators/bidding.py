@@ -136,11 +136,14 @@ def bid_outcomes(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
     ``price_to_beat`` is the price of the auction's newest version before the bid's
     batch, 0 without one.  ``outcome`` is 'too_low' for a bid not above it, 'accepted' for
     the version of the batch and its equal copies, else 'outbid'.  Late bids are
-    judged in the batch they compete in (:func:`settle_tops`).
+    judged in the batch they compete in (:func:`settle_tops`).  Rows without a ``batch_id`` are
+    messages that did not parse: 'malformed'.
 
     Prices are found on batch tops, one row an auction and batch; the bids
     then meet them by auction and batch, so those of a hot auction spread over its batches.
     """
+    unread = batched.where(F.col("batch_id").isNull()).select("msg_partition", "msg_offset", F.lit("malformed").alias("outcome"))
+    batched = batched.where(F.col("batch_id").isNotNull())
     newest = newest_versions(stored_versions, batched)
     tops = batch_top_bids(batched).join(newest, "bid_item", "left").withColumn("batch_id", competing_batch())
     priced = with_price_to_beat(batch_top_bids(tops), newest.select("bid_item", "latest_price"))
@@ -155,7 +158,8 @@ def bid_outcomes(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
         .when(best.eqNullSafe(F.col("_top")), "accepted")
         .otherwise("outbid")
     )
-    return met.withColumns({"outcome": outcome, "bid_item": F.col("bid_item").cast("int")}).select(*OUTCOME_COLUMNS)
+    judged = met.withColumns({"outcome": outcome, "bid_item": F.col("bid_item").cast("int")}).select(*OUTCOME_COLUMNS)
+    return judged.unionByName(unread, allowMissingColumns=True)
 
 
 def outbid_notices(appended: DataFrame, stored_versions: DataFrame) -> DataFrame:

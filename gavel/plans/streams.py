@@ -17,6 +17,8 @@ from gavel.operators import board
 from gavel.plans import live_tables, settlement
 from gavel.plans.inputs import (
     ALL_AUCTION_ROWS_SQL,
+    BATCHED_BIDS_SQL,
+    CLASSIFIED_BIDS_SQL,
     DELIVERED_AUCTIONS_SQL,
     DELIVERED_BIDS_SQL,
     DISTINCT_VERSIONS_SQL,
@@ -230,6 +232,15 @@ def outbid_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_notices(spark, notices, table)
 
 
+def bid_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settle the bid topic and tell bidders what became of each bid; the outcome of every record."""
+    table, outcomes = new_version_table(spark), new_work_dir(spark, "outcomes")
+    feed = tables.table_path(tables_dir, tables.BID_FEED)
+    query = jobs.start_bid_settlement(spark, feed, table, base=stored_versions_path(tables_dir), outcomes=outcomes)
+    jobs.run_to_end(query)
+    return jobs.read_outcomes(spark, outcomes, table)
+
+
 def backfill_outage(
     spark: SparkSession,
     tables_dir: str,
@@ -294,6 +305,19 @@ SELECT bid_item, batch_id, outbid_bidder, lost_price, bid_price AS new_price FRO
   WINDOW w AS (PARTITION BY bid_item ORDER BY batch_id))
 WHERE fresh AND outbid_bidder <> bider_id
 """
+BID_OUTCOMES_SQL = f"""
+SELECT b.msg_partition, b.msg_offset, b.bid_item, b.bider_id, b.bid_price, b.batch_id,
+       coalesce(p.bid_price, 0) AS price_to_beat,
+       CASE WHEN b.bid_price <= greatest(coalesce(p.bid_price, 0), 0) THEN 'too_low'
+            WHEN (b.bid_time, b.bider_id, b.bid_price) = (v.bid_time, v.bider_id, v.bid_price) THEN 'accepted'
+            ELSE 'outbid' END AS outcome
+FROM ({BATCHED_BIDS_SQL}) b
+ASOF LEFT JOIN ({ALL_VERSIONS_SQL}) p ON p.bid_item = b.bid_item AND p.batch_id < b.batch_id
+LEFT JOIN ({settlement.SETTLED_VERSIONS_SQL}) v ON v.bid_item = b.bid_item AND v.batch_id = b.batch_id
+UNION ALL
+SELECT msg_partition, msg_offset, NULL, NULL, NULL, NULL, NULL, 'malformed'
+FROM ({CLASSIFIED_BIDS_SQL}) WHERE reason IS NOT NULL
+"""
 CLOSE_AUCTIONS_SQL = f"""
 WITH listings AS (
   SELECT auction_id, create_time, create_time + max(auction_type) * INTERVAL 1 HOUR AS deadline

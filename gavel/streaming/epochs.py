@@ -103,16 +103,19 @@ def ensure_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
         seed_table(spark.createDataFrame([], schema), table)
 
 
+def is_fresh(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether no micro-batch has begun under this checkpoint."""
+    folder = checkpoint.rstrip("/")
+    return not _children(spark, f"{folder}/commits") and not _children(spark, f"{folder}/offsets")
+
+
 def guard_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
     """Refuse to start a fresh checkpoint on a table that a stream already wrote.
 
     Micro-batch ids restart at 0 under a new checkpoint; on a table holding
     epochs they would overwrite earlier batches.
     """
-    fresh = not _children(spark, f"{checkpoint.rstrip('/')}/commits") and not _children(
-        spark, f"{checkpoint.rstrip('/')}/offsets"
-    )
-    if fresh and written_epochs(spark, table):
+    if is_fresh(spark, checkpoint) and written_epochs(spark, table):
         raise RuntimeError(
             f"{table} already holds streamed batches but {checkpoint} is a new checkpoint; "
             "resume with the table's own checkpoint or write to a new table"

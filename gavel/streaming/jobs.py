@@ -39,6 +39,7 @@ from gavel.streaming.leaders import (
     stored_prices_before,
     upsert_leaders,
 )
+from gavel.streaming.ledger import DeliveryLedger
 from gavel.streaming.records import delivered_stream
 from gavel.streaming.retention import RetainedVersions
 
@@ -73,6 +74,16 @@ def _start(stream: DataFrame, body, checkpoint: str, trigger: dict, name: str |
     return writer.trigger(**trigger).start()
 
 
+def _once(spark: SparkSession, ledger: str | None, checkpoint: str, body: Callable) -> Callable:
+    """``body`` for records that the delivery ledger has not seen; for all of them without a ledger."""
+    if ledger is None:
+        return body
+    deliveries = DeliveryLedger(spark, ledger)
+    if epochs.is_fresh(spark, checkpoint) and deliveries.table.current().number >= 0:
+        raise RuntimeError(f"{ledger} belongs to another checkpoint than {checkpoint}")
+    return deliveries.once(body)
+
+
 def start_auction_ingest(
     spark: SparkSession,
     source: str,
@@ -88,6 +99,7 @@ def start_auction_ingest(
     on_batch_written: BatchHook | None = None,
     preview: bool = False,
     name: str | None = None,
+    ledger: str | None = None,
 ) -> StreamingQuery:
     """Stream the auction topic into the auction table.
 
@@ -95,6 +107,8 @@ def start_auction_ingest(
     as false, ``listed_at`` as the message's arrival); nothing is deduplicated beyond delivery, so a listing sent
     again is appended again.  Bad messages go to ``quarantine`` with their
     first failing check.  The checkpoint defaults to the table's own.
+    A ledger of deliveries (:mod:`gavel.streaming.ledger`) takes each record once, however
+    late it comes again: for archive folders beside the table, elsewhere if ``ledger`` names a folder.
     ``preview`` prints a sample of each batch's new auctions on the driver.
     """
     checkpoint = checkpoint or epochs.checkpoint_of(table)
@@ -117,14 +131,30 @@ def start_auction_ingest(
         if on_batch_written:
             on_batch_written(epoch)
 
+    if dedup_delay == AUTO:
+        dedup_delay = None
+        ledger = ledger or (None if fmt == "kafka" else f"{table.rstrip('/')}_ledger")
     stream = _records(spark, source, fmt, source_options, max_files_per_trigger, dedup_delay)
-    return _start(stream, ingest, checkpoint, trigger, name)
+    return _start(stream, _once(spark, ledger, checkpoint, ingest), checkpoint, trigger, name)
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The records that a job could not parse, with the first reason."""
+    schema = "msg_partition int, msg_offset bigint, value string, reason string"
+    folders = [epochs.epoch_path(quarantine, epoch) for epoch in epochs.complete_epochs(spark, quarantine)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 # What settlement needs from the stored versions: each auction's newest one.
 BASE_LEADER_COLUMNS = ["bid_item", "bider_id", "bid_price", "batch_id"]
 BASE_LEADERS = T.StructType([f for f in schemas.ACCEPTED.fields if f.name in BASE_LEADER_COLUMNS])
 BATCH_TIME = "_batch_time"
+# A bid that waits for its outcome; of a message that does not parse only the first two are set.
+PENDING_BIDS = T.StructType(
+    [f for f in schemas.FEED.fields if f.name == "msg_partition"]
+    + [f for f in schemas.FEED.fields if f.name == "msg_offset"]
+    + schemas.ACCEPTED.fields
+)
 # How long after a 10-second bucket ends its last records may still arrive.
 DEFAULT_GRACE_SECONDS = 30
 
@@ -158,6 +188,9 @@ class BidSettlement:
     auctions_base: str | None = None
     seconds: int = bidding.DEFAULT_BATCH_SECONDS
     batching: str = "arrival"
+    # Where outcomes go, and the bids that wait for theirs.
+    outcomes: str | None = None
+    pending_bids: str | None = None
     finite: bool = False
     grace_seconds: int = DEFAULT_GRACE_SECONDS
     auctions: str | None = None
@@ -206,16 +239,28 @@ class BidSettlement:
             batch_id = F.lit(self.first_trigger_batch + epoch).cast("bigint")
             self._append_versions(bidding.batch_top_bids(bids.withColumn("batch_id", batch_id)), epoch)
         else:
-            tops = bidding.batch_top_bids(bidding.assign_batches(bids, self.seconds))
+            batched = bidding.assign_batches(bids, self.seconds)
+            tops = bidding.batch_top_bids(batched)
+            waiting = None
+            if self.outcomes:
+                unread = messages.quarantined(classified).select("msg_partition", "msg_offset")
+                waiting = batched.unionByName(unread, allowMissingColumns=True).select(*PENDING_BIDS.fieldNames())
             # A live attempt of this same micro-batch may have settled it already: repeat that.
             if self.finite and not self._is_settled(epoch):
+                if waiting is not None:
+                    epochs.write_epoch(waiting, self.pending_bids, epoch)
                 epochs.write_epoch(tops, self.pending, epoch)
             else:
                 tops = bidding.batch_top_bids(tops.unionByName(self._open_tops(epoch)))
                 width = self.seconds * MICROS_PER_SECOND
                 cutoff = (batch_time_micros - self.grace_seconds * MICROS_PER_SECOND) // width
-                epochs.write_epoch(tops.where(F.col("batch_id") >= cutoff), self.pending, epoch)
-                self._append_versions(tops.where(F.col("batch_id") < cutoff), epoch)
+                is_open = F.col("batch_id") >= cutoff
+                if waiting is not None:
+                    waiting = waiting.unionByName(self._open_bids(epoch))
+                    epochs.write_epoch(waiting.where(is_open), self.pending_bids, epoch)
+                    waiting = waiting.where(~is_open | F.col("batch_id").isNull())
+                epochs.write_epoch(tops.where(is_open), self.pending, epoch)
+                self._append_versions(tops.where(~is_open), epoch, waiting)
         if judged is not None:
             judged.unpersist()
         if self.on_batch_written:
@@ -232,15 +277,15 @@ class BidSettlement:
             if self.retained:
                 self.retained.settle_in_steps(tops, staged[-1], self.steps)
             else:
-                self._append_versions(tops, staged[-1])
+                self._append_versions(tops, staged[-1], self._open_bids(staged[-1] + 1) if self.outcomes else None)
             if self.on_settled:
                 self.on_settled(staged[-1])
 
-    def _append_versions(self, tops: DataFrame, epoch: int) -> None:
+    def _append_versions(self, tops: DataFrame, epoch: int, bids: DataFrame | None = None) -> None:
         """Settle ``tops`` and write the accepted versions as those of ``epoch``.
 
-        Notices go out first: a batch that fails in between is settled again,
-        finds its notices complete and leaves them alone.
+        Notices and the outcomes of ``bids`` go out first: a batch that fails in
+        between is settled again, finds them complete and leaves them alone.
         """
         if self.retained:
             self.retained.settle(tops, epoch)
@@ -254,6 +299,8 @@ class BidSettlement:
             accepted.show(truncate=False)
         if self.notices and not epochs.is_complete(self.spark, epochs.epoch_path(self.notices, epoch)):
             epochs.write_epoch(bidding.outbid_notices(accepted, stored), self.notices, epoch)
+        if bids is not None and not epochs.is_complete(self.spark, epochs.epoch_path(self.outcomes, epoch)):
+            epochs.write_epoch(bidding.bid_outcomes(bids, stored), self.outcomes, epoch)
         # Sorted by auction, so lookups by id can skip row groups.
         epochs.write_epoch(accepted.sortWithinPartitions("bid_item"), self.table, epoch)
         if self.leaders:
@@ -294,21 +341,29 @@ class BidSettlement:
         return known.unionByName(redo)
 
     def _open_tops(self, before: int) -> DataFrame:
-        """Tops that no micro-batch before ``before`` has settled.
+        """Tops that no micro-batch before ``before`` has settled."""
+        return self._kept(self.pending, schemas.ACCEPTED, before)
+
+    def _open_bids(self, before: int) -> DataFrame:
+        """Bids that no micro-batch before ``before`` has given an outcome."""
+        return self._kept(self.pending_bids, PENDING_BIDS, before)
+
+    def _kept(self, table: str, schema: T.StructType, before: int) -> DataFrame:
+        """Rows of ``table`` that wait for a micro-batch from ``before`` on.
 
         They were kept by the last settled micro-batch and those after it, so
         the cost does not grow with the stream's life.
         """
         kept = []
         for epoch in range(before - 1, -1, -1):
-            folder = epochs.epoch_path(self.pending, epoch)
+            folder = epochs.epoch_path(table, epoch)
             if epochs.is_complete(self.spark, folder):
                 kept.append(folder)
             if self._is_settled(epoch):
                 break
         if not kept:
-            return self.spark.createDataFrame([], schemas.ACCEPTED)
-        return self.spark.read.schema(schemas.ACCEPTED).parquet(*kept)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*kept)
 
 
 @dataclass
@@ -368,6 +423,8 @@ def start_bid_settlement(
     name: str | None = None,
     retain: int | None = None,
     notices: str | None = None,
+    outcomes: str | None = None,
+    ledger: str | None = None,
 ) -> StreamingQuery | SettlementReplay:
     """Stream the bid topic and append accepted versions to the versioned table.
 
@@ -399,6 +456,9 @@ def start_bid_settlement(
     (see :class:`gavel.streaming.retention.RetainedVersions`).  With ``notices``
     each batch also writes whom its versions took the lead from;
     :func:`read_notices` gives them.
+    With ``outcomes`` each batch also writes what became of every record it settled;
+    :func:`read_outcomes` gives them.  Records are then taken once each, by a ledger of deliveries
+    (:mod:`gavel.streaming.ledger`) in the folder ``ledger``, by default beside the table.
     ``preview`` prints a sample of each batch's bids, prior prices and
     accepted versions on the driver, for watching a job by hand.
     """
@@ -406,8 +466,12 @@ def start_bid_settlement(
         raise ValueError("batching must be 'arrival' or 'trigger'")
     if retain and (notices or leaders or batching == "trigger"):
         raise ValueError("a table that retains versions has no notices, leader table or trigger batches")
+    if outcomes and (retain or auctions or batching == "trigger"):
+        raise ValueError("outcomes need arrival batches of all bids and a table that keeps all versions")
     table_root = table.rstrip("/")
     checkpoint = checkpoint or epochs.checkpoint_of(table)
+    if outcomes and dedup_delay is None and fmt != "kafka":
+        ledger = ledger or f"{table_root}_ledger"
     retained = RetainedVersions(spark, table, retain) if retain else None
     epochs.ensure_table(spark, table, schemas.ACCEPTED)
     epochs.guard_checkpoint(spark, table, checkpoint)
@@ -453,22 +517,40 @@ def start_bid_settlement(
         preview=preview,
         retained=retained,
         notices=notices,
+        outcomes=outcomes,
+        pending_bids=f"{table_root}_pending_bids",
     )
     stream = _records(spark, source, fmt, source_options, max_files_per_trigger, dedup_delay)
     # In a stream, current_timestamp() is the micro-batch's logged timestamp.
     stream = stream.withColumn(BATCH_TIME, F.current_timestamp())
-    query = _start(stream, body, checkpoint, trigger, name)
+    query = _start(stream, _once(spark, ledger, checkpoint, body), checkpoint, trigger, name)
     return SettlementReplay(query, body) if finite else query
 
 
 NOTICES = "bid_item bigint, batch_id bigint, outbid_bidder int, lost_price double, new_price double"
 
 
+def _sent(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
+    """What was sent with the batches whose versions are in the settlement ``table``, each row once."""
+    settled = epochs.complete_epochs(spark, table)
+    sent = [epochs.epoch_path(folder, epoch) for epoch in epochs.complete_epochs(spark, folder) if epoch in settled]
+    return spark.read.schema(schema).parquet(*sent) if sent else spark.createDataFrame([], schema)
+
+
 def read_notices(spark: SparkSession, notices: str, table: str) -> DataFrame:
     """Notices of the batches whose versions are in the settlement ``table``, each once."""
-    settled = epochs.complete_epochs(spark, table)
-    folders = [epochs.epoch_path(notices, epoch) for epoch in epochs.complete_epochs(spark, notices) if epoch in settled]
-    return spark.read.schema(NOTICES).parquet(*folders) if folders else spark.createDataFrame([], NOTICES)
+    return _sent(spark, notices, table, NOTICES)
+
+
+OUTCOMES = (
+    "msg_partition int, msg_offset bigint, bid_item int, bider_id int, bid_price double, batch_id bigint, "
+    "price_to_beat double, outcome string"
+)
+
+
+def read_outcomes(spark: SparkSession, outcomes: str, table: str) -> DataFrame:
+    """Outcomes of the records whose batches are settled in ``table``, one row a record."""
+    return _sent(spark, outcomes, table, OUTCOMES)
 
 
 def start_bid_ticker(

@@ -38,6 +38,7 @@ STREAM_QUERIES = [
     (streams.close_auctions, streams.CLOSE_AUCTIONS_SQL),
     (streams.backfill_outage, streams.BACKFILL_OUTAGE_SQL),
     (streams.outbid_notices, streams.OUTBID_NOTICES_SQL),
+    (streams.bid_outcomes, streams.BID_OUTCOMES_SQL),
     (streams.live_auction_pages, streams.LIVE_AUCTION_PAGES_SQL),
 ]
 
