@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gavel.operators import relisting
+from gavel.functions.time import instant_literal
+from gavel.operators import forecast, relisting
+from gavel.operators.bidding import DEFAULT_BATCH_SECONDS, settle
 from gavel.operators.versions import distinct_versions
-from gavel.plans.inputs import ALL_AUCTION_ROWS_SQL, DISTINCT_VERSIONS_SQL, all_auction_rows, batched_bids_with_copies
+from gavel.plans.inputs import (
+    ALL_AUCTION_ROWS_SQL,
+    DISTINCT_VERSIONS_SQL,
+    all_auction_rows,
+    batched_bids_with_copies,
+    listed_auction_rows,
+)
 from gavel.plans.settlement import BATCH_TOP_BIDS_SQL, SETTLED_VERSIONS_SQL, settled_versions
 from gavel.session import new_work_dir
 from gavel.sources import tables
@@ -31,6 +42,24 @@ def shill_suspects(spark: SparkSession, tables_dir: str, min_raises: int = 2) ->
     return relisting.shill_suspects(versions, all_auction_rows(spark, tables_dir), min_raises)
 
 
+def forecast_final_prices(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-15 00:00:00") -> DataFrame:
+    """Forecast the final price of every auction open at ``as_of`` (a UTC instant, a multiple of ten seconds).
+
+    Only what had arrived by then is read: messages from before it and versions of batches that had ended.
+    """
+    now = instant_literal(as_of)
+    seconds = int(dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc).timestamp())
+    listed = listed_auction_rows(spark, tables_dir)
+    auctions = listed.where(F.col("listed_at").isNull() | (F.col("listed_at") < now))
+    ended = F.col("batch_id") < seconds // DEFAULT_BATCH_SECONDS
+    stored = distinct_versions(tables.accepted_bids(spark, tables_dir).where(ended))
+    appended = settle(batched_bids_with_copies(spark, tables_dir).where(F.col("arrival_time") < now), stored)
+    # Stored once, as learning and forecasting both read them.
+    versions = new_work_dir(spark, "known-versions")
+    stored.unionByName(appended).write.parquet(versions)
+    return forecast.forecast_final_prices(auctions, tables.scan_accepted_bids(spark, versions), seconds)
+
+
 # The same results stated in DuckDB SQL, for the tests.
 
 # Each listing with the batches that belong to it.

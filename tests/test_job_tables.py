@@ -224,3 +224,24 @@ def test_snipes(spark):
     assert got == {1: (2, 0, 0.0), 3: (2, 1, 0.5), None: (4, 1, 0.25)}
     none = activity.snipe_success(bids.where("bid_item = 2"), auctions, leaders).collect()
     assert [tuple(r) for r in none] == [(None, 0, 0, None)]
+
+
+def test_outcomes_after_a_failure_and_a_second_delivery(spark):
+    """Each record gets one outcome, also when its batch is settled twice or its file comes again."""
+    base, table, outcomes = stored(spark, BASE), new_work_dir(spark, "test-versions"), new_work_dir(spark, "test-outcomes")
+    source = topic(spark, EARLY, LATE)
+
+    def run(**options):
+        jobs.run_to_end(jobs.start_bid_settlement(spark, source, table, base=base, outcomes=outcomes, max_files_per_trigger=1, **options))
+        return sorted((r.msg_partition, r.msg_offset, r.outcome) for r in jobs.read_outcomes(spark, outcomes, table).collect())
+
+    def fail(epoch):
+        raise RuntimeError("stopped after the versions were written")
+
+    with pytest.raises(RuntimeError, match="versions were written"):
+        run(on_settled=fail)
+    first = run()
+    accepted, too_low = "accepted", "too_low"
+    assert [o for _, _, o in first] == [accepted, "outbid", accepted, too_low, accepted, accepted, accepted, "malformed"]
+    spark.read.schema(schemas.FEED).parquet(source).write.mode("append").parquet(source)
+    assert run() == first
