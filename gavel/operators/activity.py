@@ -233,7 +233,7 @@ def snipe_success(batched: DataFrame, auctions: DataFrame, leaders: DataFrame, m
     led = leaders.select(F.col("bid_item").alias("auction_id"), version.alias("_leader"))
     deadlines = auctions.groupBy("auction_id").agg(F.max(deadline()).alias("deadline")).join(led, "auction_id", "left")
     timed = batched.withColumn("_arrival", instant_as_wall_clock(F.col("arrival_time")))
-    joined = join_spread(timed, deadlines, timed["bid_item"] == deadlines["auction_id"], "inner")
+    joined = join_spread(timed, deadlines, "bid_item", "auction_id", "inner")
     window_start = F.timestamp_add("MINUTE", F.lit(-minutes), F.col("deadline"))
     snipes = joined.where(F.col("_arrival").between(window_start, F.col("deadline")))
     leads = version.eqNullSafe(F.col("_leader")).cast("bigint")
@@ -259,7 +259,7 @@ def sniping_bids(bids: DataFrame, auctions: DataFrame, minutes: int = 5) -> Data
     deadlines = auctions.groupBy("auction_id").agg(F.max(deadline()).alias("deadline"))
     arrival = instant_as_wall_clock(F.col("arrival_time"))
     timed = bids.withColumn("_arrival", arrival)
-    joined = join_spread(timed, deadlines, timed["bid_item"] == deadlines["auction_id"], "inner")
+    joined = join_spread(timed, deadlines, "bid_item", "auction_id", "inner")
     window_start = F.timestamp_add("MINUTE", F.lit(-minutes), F.col("deadline"))
     snipes = joined.where((F.col("_arrival") >= window_start) & (F.col("_arrival") <= F.col("deadline")))
     return snipes.select(

@@ -212,7 +212,7 @@ def validate_bids(valid: DataFrame, accepted: DataFrame) -> DataFrame:
     a heavily bid auction are spread over several tasks.
     """
     prices = leader_prices(accepted)
-    joined = join_spread(valid, prices, valid["bid_item"] == prices["bid_item"], "left")
+    joined = join_spread(valid, prices, "bid_item", "bid_item", "left")
     return joined.where(
         valid["bid_price"] > F.coalesce(prices["latest_price"], F.lit(0.0))
     ).select(*[valid[c] for c in valid.columns])

@@ -194,7 +194,7 @@ def classify_eligibility(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     ``not_above_start``.  Each bid looks up the step of its auction that it arrives in.
     """
     windows = auction_windows(auctions)
-    joined = join_spread(bids, windows, bids["bid_item"] == windows["auction_id"], "left")
+    joined = join_spread(bids, windows, "bid_item", "auction_id", "left")
     arrival = F.unix_micros("arrival_time")
     reached = F.filter("_steps", lambda step: step["at"] <= arrival)
     lowest = F.get(reached, F.size(reached) - 1)["lowest"]
@@ -229,7 +229,7 @@ def bids_after_deadline(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     deadlines = auctions.groupBy("auction_id").agg(F.max(deadline()).alias("deadline"))
     sent = parse_wall_clock(F.col("bid_time"))
     timed = bids.withColumn("_sent", sent).where(F.col("_sent").isNotNull())
-    joined = join_spread(timed, deadlines, timed["bid_item"] == deadlines["auction_id"], "inner")
+    joined = join_spread(timed, deadlines, "bid_item", "auction_id", "inner")
     late = joined.where(F.col("_sent") > F.col("deadline"))
     return late.select(
         "msg_partition",

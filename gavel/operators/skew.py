@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIECES = 16
 
+def join_spread(rows: DataFrame, side: DataFrame, key: str, side_key: str, how: str) -> DataFrame:
+    """Join ``rows`` to ``side``, which has at most one row per key and comes from an aggregate.
 
-def join_spread(rows: DataFrame, side: DataFrame, on: Column, how: str, pieces: int = PIECES) -> DataFrame:
-    """Join ``rows`` to ``side``, which has at most one row per key.
-
-    Each row draws one of ``pieces`` numbers and ``side`` is repeated for
-    each of them, so the bids of one auction meet its row in up to ``pieces``
-    tasks.  Adaptive execution can't split them itself, as ``side`` comes
-    straight from an aggregate.
+    Adaptive execution splits an oversized partition by its measured size, so
+    the number of tasks for a heavily used key follows its number of rows.  It
+    only does so where both sides are shuffled for the join itself.  An aggregate already lies
+    by key and would be joined as it is; dealing its few rows out once more makes Spark shuffle them.
     """
-    drawn = rows.withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), F.lit(pieces)))
-    repeated = side.withColumn("_side_piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
-    return drawn.join(repeated, on & (F.col("_piece") == F.col("_side_piece")), how).drop("_piece", "_side_piece")
+    dealt = side.repartition(F.xxhash64(side_key))
+    return rows.join(dealt, rows[key] == dealt[side_key], how)

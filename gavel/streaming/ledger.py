@@ -58,11 +58,13 @@ class DeliveryLedger:
             if self.table.current().progress >= epoch:
                 return
             arrived = self.blocks(batch).persist()
-            buckets = self.table.buckets_of(arrived.select("block"))
-            if buckets:
-                body(self.unseen(batch, buckets), epoch)
-                self.table.replace(self.merged(arrived, buckets), buckets, epoch)
-            arrived.unpersist()
+            try:
+                buckets = self.table.buckets_of(arrived.select("block"))
+                if buckets:
+                    body(self.unseen(batch, buckets), epoch)
+                    self.table.replace(self.merged(arrived, buckets), buckets, epoch)
+            finally:
+                arrived.unpersist()
 
         return deliver
 

@@ -2,8 +2,12 @@
 
 import re
 
+import helpers
 import pytest
+from pyspark.sql import functions as F
 
+from gavel.operators import bidding
+from gavel.operators import lifecycle as auction_rules
 from gavel.plans import activity, board, lifecycle, messages, settlement, versions
 
 
@@ -48,6 +52,53 @@ def test_settlement_reads_the_bid_topic_once(spark, tables_dirs):
     assert plan.count("bid_feed.parquet") == 1
 
 
+def _hot_bids(spark):
+    """Made-up bids from 16 tasks, a third of them on auction 1."""
+    ids = spark.range(0, 30_000, 1, 16)
+    item = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 900 + 2).cast("int")
+    return ids.select(
+        F.lit(0).alias("msg_partition"),
+        F.col("id").alias("msg_offset"),
+        F.timestamp_seconds(F.col("id") + 1_704_120_000).alias("arrival_time"),
+        item.alias("bid_item"),
+        F.lit("2024-01-02 10:00:00").alias("bid_time"),
+        F.lit(5).alias("bider_id"),
+        F.col("id").cast("double").alias("bid_price"),
+    )
+
+
+HOT = {
+    "validate": lambda bids, auctions, stored: bidding.validate_bids(bids, stored),
+    "eligibility": lambda bids, auctions, stored: auction_rules.classify_eligibility(bids, auctions),
+    "deadlines": lambda bids, auctions, stored: auction_rules.bids_after_deadline(bids, auctions),
+}
+
+
+@pytest.mark.parametrize("operator", HOT)
+def test_the_bids_of_a_hot_auction_are_split_by_size(spark, operator):
+    """With Spark's size limits lowered to these small tables."""
+    skew = "spark.sql.adaptive.skewJoin"
+    lowered = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        f"{skew}.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {name: spark.conf.get(name, None) for name in lowered}
+    for name, value in lowered.items():
+        spark.conf.set(name, value)
+    try:
+        day = helpers.wall("2024-01-01 00:00:00")
+        auctions = helpers.auctions(spark, [(i, day, 1, 24, 1.0, "S", "x", False) for i in range(1, 900)])
+        stored = helpers.accepted(spark, [(i, "t", 1, 1.0, 1) for i in range(1, 900)])
+        df = HOT[operator](_hot_bids(spark), auctions, stored)
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(df)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_first_page_is_a_bounded_top_k(spark, tables_dirs):
     plan = _plan(board.list_auctions(spark, tables_dirs["sf0.001"]))
     assert "TakeOrderedAndProject" in plan
