@@ -5,7 +5,8 @@ micro-batch.  To stop a job mid-feed, the archive is first staged as a topic
 that delivers in two parts: records up to the stop point, then the rest.
 The job runs on the first part and stops; the second part arrives; the job
 is restarted, fails once after writing a batch but before committing it, and
-is restarted again from the same checkpoint and table.
+is restarted again from the same checkpoint and table.  Settlement then fails a
+second time, right after its versions are written.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from gavel import schemas
-from gavel.functions.time import bucket_of
+from gavel.functions.time import bucket_of, floor_div
 from gavel.operators.bidding import DEFAULT_BATCH_SECONDS
 from gavel.plans import streams
-from gavel.plans.inputs import batched_bids
+from gavel.plans.inputs import batched_bids_with_copies
 from gavel.session import new_work_dir
 from gavel.sources import tables
 from gavel.streaming import epochs, jobs
@@ -46,21 +47,37 @@ def stage_topic(spark: SparkSession, feed: DataFrame, split: F.Column) -> tuple[
     return topic, feed.where(~split)
 
 
-def _run_with_restarts(spark, start, topic: str, later: DataFrame) -> None:
-    jobs.run_to_end(start(None))
+def _run_with_restarts(start, topic: str, later: DataFrame, failing: tuple[str, ...] = ("on_batch_written",)) -> None:
+    """Run the job that ``start`` starts, once more for each hook in ``failing``, which stops it, and then to its end."""
+    jobs.run_to_end(start())
     later.write.mode("append").parquet(topic)
-    try:
-        jobs.run_to_end(start(_fail_once()))
-    except StreamingQueryException as failure:
-        if "stopped after writing batch" not in str(failure):
-            raise
-    jobs.run_to_end(start(None))
+    for hook in failing:
+        try:
+            jobs.run_to_end(start(**{hook: _fail_once()}))
+        except (StreamingQueryException, InjectedFailure) as failure:
+            if "stopped after writing batch" not in str(failure):
+                raise
+    jobs.run_to_end(start())
+
+
+# Batch ids that are looked at together: about a day of 10-second batches.
+SPAN = 8192
 
 
 def default_stop_batch(spark: SparkSession, tables_dir: str, seconds: int = DEFAULT_BATCH_SECONDS) -> int:
-    """The lower middle of the distinct batch ids of valid bids."""
-    ids = batched_bids(spark, tables_dir, seconds).select("batch_id").distinct()
-    return ids.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_id)")).head()[0]
+    """The lower middle of the distinct batch ids of valid bids.
+
+    Ids are counted per span first, so that only those of one span are ever sorted.
+    """
+    ids = batched_bids_with_copies(spark, tables_dir, seconds).select("batch_id").distinct()
+    spans = ids.groupBy(floor_div(F.col("batch_id"), SPAN).alias("span")).count().orderBy("span").collect()
+    before, middle = 0, (sum(row["count"] for row in spans) + 1) // 2
+    for row in spans:
+        if before + row["count"] >= middle:
+            inside = ids.where(F.col("batch_id").between(row.span * SPAN, row.span * SPAN + SPAN - 1))
+            return sorted(found.batch_id for found in inside.collect())[middle - before - 1]
+        before += row["count"]
+    raise ValueError("the bid topic holds no valid bid")
 
 
 def restart_bid_settlement(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
@@ -75,10 +92,10 @@ def restart_bid_settlement(spark: SparkSession, tables_dir: str, stop_after: int
     table = streams.new_version_table(spark)
     base = streams.stored_versions_path(tables_dir)
 
-    def start(hook):
-        return jobs.start_bid_settlement(spark, topic, table, base=base, on_batch_written=hook)
+    def start(**hooks):
+        return jobs.start_bid_settlement(spark, topic, table, base=base, **hooks)
 
-    _run_with_restarts(spark, start, topic, later)
+    _run_with_restarts(start, topic, later, ("on_batch_written", "on_settled"))
     return epochs.read_epochs(spark, table, schemas.ACCEPTED, since=0)
 
 
@@ -91,8 +108,8 @@ def restart_auction_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic, later = stage_topic(spark, feed, micros <= F.lit(middle))
     table = streams.new_auction_table(spark)
 
-    def start(hook):
-        return jobs.start_auction_ingest(spark, topic, table, on_batch_written=hook)
+    def start(**hooks):
+        return jobs.start_auction_ingest(spark, topic, table, **hooks)
 
-    _run_with_restarts(spark, start, topic, later)
+    _run_with_restarts(start, topic, later)
     return epochs.read_epochs(spark, table, schemas.AUCTIONS, since=0)
