@@ -52,6 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     settle.add_argument("--leaders", help="leader table to upsert after each batch")
     settle.add_argument("--retain", type=int, help="keep only this many of each auction's newest versions")
     settle.add_argument("--notices", help="folder for notices to bidders who lost a lead")
+    settle.add_argument("--outcomes", help="folder for what became of each bid")
     settle.add_argument("--batching", default="arrival", choices=["arrival", "trigger"])
     stream_job("bid-ticker", "running per-auction bid statistics")
 
@@ -111,6 +112,7 @@ def main(argv: list[str] | None = None) -> None:
                 batching=args.batching,
                 retain=args.retain,
                 notices=args.notices,
+                outcomes=args.outcomes,
                 preview=args.preview,
                 **common,
             )
