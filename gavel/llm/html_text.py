@@ -11,10 +11,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
-from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -68,23 +68,40 @@ NUMBER = re.compile(r"\d+")
 BODY = "body"
 
 
+class Container:
+    """The containers of a page with one path: ``name`` is a digest of the path, of the same length at any depth."""
+
+    __slots__ = ("above", "depth", "name", "parts")
+
+    def __init__(self, above: Container | None, step: str) -> None:
+        self.above, self.depth = above, above.depth + 1 if above else 0
+        self.name = xxhash.xxh3_128_hexdigest(f"{above.name}>{step}") if above else step
+        self.parts: dict[str, Container] = {}
+
+    def part(self, step: str) -> Container:
+        """The containers right below with this tag and these classes."""
+        if step not in self.parts:
+            self.parts[step] = Container(self, step)
+        return self.parts[step]
+
+
 class Block(NamedTuple):
-    """A run of text, the paths of its containers, outermost first, and how many lead to its article, 0 outside one."""
+    """A run of text, its container, and its outermost article or main element, None outside one."""
 
-    path: tuple[str, ...]
-    article: int
+    container: Container
+    article: Container | None
     text: str
 
 
 class Place(NamedTuple):
-    """Where a text lies: its containers as in ``Block``, whether in boilerplate, and the doubtful elements around it.
+    """Where a text lies: as in ``Block``, whether in boilerplate, and the doubtful elements around it.
 
     ``by_main`` and ``by_article`` are the doubtful elements around its main
     and its outermost article element, None outside one.
     """
 
-    path: tuple[str, ...] = (BODY,)
-    article: int = 0
+    container: Container
+    article: Container | None = None
     skipped: bool = False
     doubts: tuple[int, ...] = ()
     by_main: tuple[int, ...] | None = None
@@ -116,7 +133,9 @@ def is_doubtful(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page without boilerplate."""
-    stack = [("", Place())]
+    stack = [("", Place(Container(None, BODY)))]
+    # How many elements of each tag are open, so that stray end tags need no search.
+    opened: Counter[str] = Counter()
     runs: list[list[tuple[str, Place]]] = [[]]
     at = doubtful = 0
 
@@ -134,31 +153,32 @@ def blocks(html: str) -> list[Block]:
         if tag in VOID:
             continue
         if token["close"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0) if opened[tag] else 0
             if depth and (tag not in INLINE or depth == len(stack) - 1):
+                opened.subtract(name for name, _ in stack[depth:])
                 del stack[depth:]
             continue
         if tag not in INLINE and stack[-1][0] in ENDS.get(tag, ("p",)):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         above, place = stack[-1]
         attributes = _attributes(token["attributes"]) if token["attributes"] else {}
         if not place.skipped:
             if is_boilerplate(tag, attributes):
                 place = place._replace(skipped=True)
-            elif is_doubtful(tag, attributes, place.article > 0):
+            elif is_doubtful(tag, attributes, place.article is not None):
                 doubtful += 1
                 place = place._replace(doubts=(*place.doubts, doubtful))
             elif tag in INLINE and above not in INLINE:
                 continue
         if tag in CONTAINERS and tag not in ("html", BODY):
             classes = ".".join(sorted(NUMBER.sub("#", attributes.get("class", "")).split()))
-            last = place.path[-1]
-            place = place._replace(path=(*place.path, f"{last}>{tag}.{classes}" if classes else f"{last}>{tag}"))
+            place = place._replace(container=place.container.part(f"{tag}.{classes}" if classes else tag))
         if tag in ("article", "main"):
-            place = place._replace(article=place.article or len(place.path))
+            place = place._replace(article=place.article or place.container)
             if getattr(place, f"by_{tag}") is None:
                 place = place._replace(**{f"by_{tag}": place.doubts})
         stack.append((tag, place))
+        opened[tag] += 1
     if not stack[-1][1].skipped:
         runs[-1].append((html[at:], stack[-1][1]))
 
@@ -167,7 +187,7 @@ def blocks(html: str) -> list[Block]:
     for run in runs:
         joined = "".join([text for text, place in run if not place.doubts or kept.issuperset(place.doubts)])
         if words := (unescape(joined) if "&" in joined else joined).split():
-            found.append(Block(run[0][1].path, run[0][1].article, " ".join(words)))
+            found.append(Block(run[0][1].container, run[0][1].article, " ".join(words)))
     return found
 
 
@@ -199,19 +219,45 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(source)}
 
 
-def best_container(found: list[Block]) -> str:
-    """The path of the outermost article or main element, or of the smallest container that holds all blocks.
+def _all_above(containers: set[Container]) -> list[Container]:
+    """The containers and all around them, innermost first."""
+    found = set()
+    for container in containers:
+        while container is not None and container not in found:
+            found.add(container)
+            container = container.above
+    return sorted(found, key=lambda container: -container.depth)
+
+
+def _around(containers: set[Container]) -> Container:
+    """The smallest container that holds all of ``containers``."""
+    held: Counter[Container] = Counter(containers)
+    for container in _all_above(containers):
+        if held[container] == len(containers):
+            return container
+        held[container.above] += held[container]
+    raise ValueError("no containers")
+
+
+def best_container(found: list[Block]) -> Container:
+    """The outermost article or main element, or the smallest container that holds all blocks.
 
     Several such elements count as what holds them all.  They don't count where
     they have less than half of the page's text, as teasers beside it do.
     """
-    sizes: Counter[tuple[tuple[str, ...], int]] = Counter()
-    for path, article, text in found:
-        sizes[path, article] += len(text)
-    articles = {(path, article): size for (path, article), size in sizes.items() if article}
-    if 2 * sum(articles.values()) < sum(sizes.values()):
-        return commonprefix([path for path, _ in sizes])[-1]
-    return commonprefix([path[:article] for path, article in articles])[-1]
+    in_articles = sum(len(block.text) for block in found if block.article)
+    if 2 * in_articles < sum(len(block.text) for block in found):
+        return _around({block.container for block in found})
+    return _around({block.article for block in found if block.article})
+
+
+def _below(found: list[Block], top: Container) -> list[Block]:
+    """The blocks inside ``top``."""
+    inside = {top}
+    for container in reversed(_all_above({block.container for block in found})):
+        if container.above in inside:
+            inside.add(container)
+    return [block for block in found if block.container in inside]
 
 
 def main_text(html: str, winners: list[str]) -> str:
@@ -220,10 +266,10 @@ def main_text(html: str, winners: list[str]) -> str:
     if not found:
         return ""
     chosen = best_container(found)
-    if chosen not in winners:
-        needed = {block.path for block in found if chosen in block.path}
-        chosen = next((winner for winner in winners if all(winner in path for path in needed)), chosen)
-    return "\n\n".join(block.text for block in found if chosen in block.path)
+    if chosen.name not in winners:
+        around = {container.name: container for container in _all_above({chosen})}
+        chosen = next((around[winner] for winner in winners if winner in around), chosen)
+    return "\n\n".join(block.text for block in _below(found, chosen))
 
 
 def extract_text(
@@ -246,7 +292,7 @@ def extract_text(
         if not (found := blocks(source)):
             return None
         best = best_container(found)
-        return {"path": best, "chars": sum(len(block.text) for block in found if best in block.path)}
+        return {"path": best.name, "chars": sum(len(block.text) for block in _below(found, best))}
 
     @F.arrow_udf(vote)
     def votes(sources: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Each corpus operator against a plain version of itself, on small rows that include odd ones."""
 
 import base64
+import time
 from collections import Counter
 
 import numpy as np
@@ -265,3 +266,11 @@ def test_sections_of_an_article_stay_whatever_their_names():
     found = html_text.main_text(f"<body><nav>menu</nav><article>{page}</article></body>", []).split("\n\n")
     assert [block for block in found if block.startswith("part")] == [f"part {i}" for i in range(len(kept))]
     assert len(found) == 2 * len(kept) + len(dropped)
+
+
+def test_deeply_nested_pages_take_time_in_step_with_their_length():
+    """Made-up page whose elements are never closed, with end tags that match nothing."""
+    page = "<article>" + "<div><p>a" * 16_000 + "</ul>" * 16_000
+    begun = time.process_time()
+    assert html_text.main_text(page, []) == "\n\n".join("a" * 16_000)
+    assert time.process_time() - begun < 5
