@@ -149,9 +149,8 @@ def bid_outcomes(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
     priced = with_price_to_beat(batch_top_bids(tops), newest.select("bid_item", "latest_price"))
     best = F.struct("bid_time", "bider_id", "bid_price")
     judged = priced.select("bid_item", F.col("batch_id").alias("_batch"), "price_to_beat", best.alias("_top"))
-    bids = batched.withColumn("bid_item", F.col("bid_item").cast("bigint")).join(
-        newest.select("bid_item", "latest_batch"), "bid_item", "left"
-    )
+    bids = batched.withColumn("bid_item", F.col("bid_item").cast("bigint"))
+    bids = join_spread(bids, newest.select(F.col("bid_item").alias("_item"), "latest_batch"), "bid_item", "_item", "left")
     met = bids.withColumn("_batch", competing_batch()).join(judged, ["bid_item", "_batch"])
     outcome = (
         F.when(F.col("bid_price") <= F.col("price_to_beat"), "too_low")
