@@ -9,28 +9,28 @@ path.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel import schemas
 
 
-def _is_local_file(path: str) -> bool:
-    local = path.removeprefix("file:") if path.startswith("file:") else path
-    return "://" not in path and os.path.isfile(local)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in any file system that Spark reads; patterns are not."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isFile()
 
 
-def stream_path(path: str) -> tuple[str, str]:
+def stream_path(spark: SparkSession, path: str) -> tuple[str, str]:
     """(glob, base path) that makes a file stream source read ``path``.
 
     The file stream source watches a folder.  A single archive file is read
     through a glob that matches only that file, with its folder as base path.
     """
-    if _is_local_file(path):
-        folder, name = os.path.split(path.removeprefix("file:"))
-        return f"{folder}/[{name[0]}]{name[1:]}", folder
+    if _is_file(spark, path):
+        folder, _, name = (path if "/" in path else f"./{path}").rpartition("/")
+        return f"{folder}/[{name[0]}]{name[1:]}", folder or "/"
     return path, path
 
 
@@ -64,7 +64,7 @@ def read_topic_stream(
         for key, value in options.items():
             reader = reader.option(key, value)
         return kafka_records(reader)
-    glob, base = stream_path(source)
+    glob, base = stream_path(spark, source)
     reader = spark.readStream.schema(schemas.FEED).option("basePath", base)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
