@@ -25,6 +25,8 @@ from gavel.operators.versions import leader_prices
 from gavel.schemas import ACCEPTED_COLUMNS
 
 DEFAULT_BATCH_SECONDS = 10
+# Batch tops that a task settles at a time: it sorts them several times, which takes about 700 bytes for each.
+TOPS_PER_TASK = 500_000
 
 
 def assign_batches(bids: DataFrame, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
@@ -100,9 +102,24 @@ def settle(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
     return accept_rising_tops(batch_top_bids(batched), leader_prices(stored_versions))
 
 
-def newest_versions(stored_versions: DataFrame, bids: DataFrame) -> DataFrame:
+def settling_tasks(tops: DataFrame) -> int:
+    """Into how many tasks to deal stored batch tops, so that each holds about :data:`TOPS_PER_TASK`."""
+    return tops.count() // TOPS_PER_TASK + 1
+
+
+def dealt(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """``rows`` dealt by auction over ``tasks`` tasks, as they are without a number.
+
+    Spark otherwise packs auctions by their compressed size, and what
+    settling them takes in memory is many times that.
+    """
+    return rows.repartition(tasks, "bid_item") if tasks else rows
+
+
+def newest_versions(stored_versions: DataFrame, bids: DataFrame, tasks: int | None = None) -> DataFrame:
     """(bid_item, latest_price, latest_batch) of the auctions in ``bids``; other versions are left out before they are aggregated."""
-    touched = bids.select(F.col("bid_item").cast("bigint").alias("bid_item")).distinct()
+    touched = dealt(bids.select(F.col("bid_item").cast("bigint").alias("bid_item")).distinct(), tasks)
+    stored_versions = dealt(stored_versions, tasks)
     return stored_versions.join(touched, "bid_item", "left_semi").groupBy("bid_item").agg(
         F.max_by("bid_price", "batch_id").alias("latest_price"), F.max("batch_id").alias("latest_batch")
     )
@@ -114,23 +131,24 @@ def competing_batch() -> Column:
     return F.when(late, F.col("latest_batch") + 1).otherwise(F.col("batch_id"))
 
 
-def settle_tops(tops: DataFrame, stored_versions: DataFrame) -> DataFrame:
+def settle_tops(tops: DataFrame, stored_versions: DataFrame, tasks: int | None = None) -> DataFrame:
     """Versions that batch tops append to a table which may already have settled their batches.
 
     A top that comes after its auction got a version for the same or a later
     batch is late.  It competes in the batch after that version, so a batch
     never gets a second version, prices still rise, and no bid is lost.
     Settling the same tops again accepts none of them.
+    ``tasks`` sets how many tasks share the work (:func:`settling_tasks`).
     """
-    newest = newest_versions(stored_versions, tops)
-    moved = tops.join(newest, "bid_item", "left").withColumn("batch_id", competing_batch())
+    newest = newest_versions(stored_versions, tops, tasks)
+    moved = dealt(tops, tasks).join(newest, "bid_item", "left").withColumn("batch_id", competing_batch())
     return accept_rising_tops(batch_top_bids(moved), newest.select("bid_item", "latest_price"))
 
 
 OUTCOME_COLUMNS = ["msg_partition", "msg_offset", "bid_item", "bider_id", "bid_price", "batch_id", "price_to_beat", "outcome"]
 
 
-def bid_outcomes(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
+def bid_outcomes(batched: DataFrame, stored_versions: DataFrame, tasks: int | None = None) -> DataFrame:
     """What becomes of each bid when ``batched`` is settled on top of ``stored_versions``.
 
     ``price_to_beat`` is the price of the auction's newest version before the bid's
@@ -141,11 +159,12 @@ def bid_outcomes(batched: DataFrame, stored_versions: DataFrame) -> DataFrame:
 
     Prices are found on batch tops, one row an auction and batch; the bids
     then meet them by auction and batch, so those of a hot auction spread over its batches.
+    ``tasks`` is as in :func:`settle_tops`.
     """
     unread = batched.where(F.col("batch_id").isNull()).select("msg_partition", "msg_offset", F.lit("malformed").alias("outcome"))
     batched = batched.where(F.col("batch_id").isNotNull())
-    newest = newest_versions(stored_versions, batched)
-    tops = batch_top_bids(batched).join(newest, "bid_item", "left").withColumn("batch_id", competing_batch())
+    newest = newest_versions(stored_versions, batched, tasks)
+    tops = dealt(batch_top_bids(batched), tasks).join(newest, "bid_item", "left").withColumn("batch_id", competing_batch())
     priced = with_price_to_beat(batch_top_bids(tops), newest.select("bid_item", "latest_price"))
     best = F.struct("bid_time", "bider_id", "bid_price")
     judged = priced.select("bid_item", F.col("batch_id").alias("_batch"), "price_to_beat", best.alias("_top"))

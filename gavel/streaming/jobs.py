@@ -277,11 +277,14 @@ class BidSettlement:
             if self.retained:
                 self.retained.settle_in_steps(tops, staged[-1], self.steps)
             else:
-                self._append_versions(tops, staged[-1], self._open_bids(staged[-1] + 1) if self.outcomes else None)
+                bids = self._open_bids(staged[-1] + 1) if self.outcomes else None
+                self._append_versions(tops, staged[-1], bids, bidding.settling_tasks(tops))
             if self.on_settled:
                 self.on_settled(staged[-1])
 
-    def _append_versions(self, tops: DataFrame, epoch: int, bids: DataFrame | None = None) -> None:
+    def _append_versions(
+        self, tops: DataFrame, epoch: int, bids: DataFrame | None = None, tasks: int | None = None
+    ) -> None:
         """Settle ``tops`` and write the accepted versions as those of ``epoch``.
 
         Notices and the outcomes of ``bids`` go out first: a batch that fails in
@@ -291,7 +294,7 @@ class BidSettlement:
             self.retained.settle(tops, epoch)
             return
         stored = self._stored_versions(tops, epoch)
-        accepted = bidding.settle_tops(tops, stored)
+        accepted = bidding.settle_tops(tops, stored, tasks)
         if self.preview:
             print(f"settlement batch {epoch}: top bids, prior prices, accepted versions")
             tops.show(truncate=False)
@@ -300,7 +303,7 @@ class BidSettlement:
         if self.notices and not epochs.is_complete(self.spark, epochs.epoch_path(self.notices, epoch)):
             epochs.write_epoch(bidding.outbid_notices(accepted, stored), self.notices, epoch)
         if bids is not None and not epochs.is_complete(self.spark, epochs.epoch_path(self.outcomes, epoch)):
-            epochs.write_epoch(bidding.bid_outcomes(bids, stored), self.outcomes, epoch)
+            epochs.write_epoch(bidding.bid_outcomes(bids, stored, tasks), self.outcomes, epoch)
         # Sorted by auction, so lookups by id can skip row groups.
         epochs.write_epoch(accepted.sortWithinPartitions("bid_item"), self.table, epoch)
         if self.leaders:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel import schemas
-from gavel.operators.bidding import settle_tops
+from gavel.operators.bidding import settle_tops, settling_tasks
 from gavel.operators.versions import retain_versions
 from gavel.streaming.snapshots import SnapshotTable
 
@@ -40,7 +40,7 @@ class RetainedVersions:
         """Settle batch tops, drop what they push out, and record ``epoch`` as settled, all in one step."""
         buckets = self.table.buckets_of(tops.select("bid_item"))
         stored = self.table.read(buckets)
-        versions = stored.unionByName(settle_tops(tops, stored))
+        versions = stored.unionByName(settle_tops(tops, stored, settling_tasks(tops)))
         self.table.replace(retain_versions(versions, self.keep), buckets, epoch)
 
     def settle_in_steps(self, tops: DataFrame, epoch: int, steps: int) -> None:

@@ -152,3 +152,15 @@ def test_replay_laws_on_stored_logs(spark, tables_dirs):
             final = bidding.replay_bids(bids, seconds).groupBy("bid_item").agg(F.max("bid_price").alias("p"))
             assert sorted(final.collect()) == sorted(highest.select(F.col("bid_item").cast("bigint"), "p").collect())
         accepted.unpersist()
+
+
+def test_settling_is_dealt_over_tasks_by_the_number_of_tops(spark, monkeypatch):
+    rows = [(item, f"t{batch}", 7, float(batch + item % 3), batch) for item in range(1, 41) for batch in range(5)]
+    tops = accepted(spark, rows)
+    stored = accepted(spark, [(item, "t", 1, 2.0, -1) for item in range(1, 41, 2)])
+    monkeypatch.setattr(bidding, "TOPS_PER_TASK", 30)
+    tasks = bidding.settling_tasks(tops)
+    assert tasks == 7
+    settled = bidding.settle_tops(tops, stored, tasks)
+    assert settled.rdd.getNumPartitions() == tasks
+    assert as_map(settled) == as_map(bidding.settle_tops(tops, stored))
