@@ -204,20 +204,26 @@ def close_auctions(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-1
     return closing.read_awards(spark, awards)
 
 
-def _topic_in_parts(spark: SparkSession, tables_dir: str, parts: int = 4) -> str:
-    """The bid topic's archive in several files, so that a stream takes it in several micro-batches."""
+# Records in a file of a staged topic.
+RECORDS_PER_FILE = 1_000_000
+
+
+def _topic_in_parts(spark: SparkSession, tables_dir: str, parts: int = 4) -> tuple[str, int]:
+    """The bid topic's archive in files, and how many of them a micro-batch takes to read it in ``parts``."""
     topic = new_work_dir(spark, "topic")
-    tables.bid_feed(spark, tables_dir).repartition(parts, "msg_partition").write.parquet(topic)
-    return topic
+    feed = tables.bid_feed(spark, tables_dir)
+    files = feed.count() // (parts * RECORDS_PER_FILE) + 1
+    feed.repartition(parts * files, "msg_partition", "msg_offset").write.parquet(topic)
+    return topic, files
 
 
 def settle_with_retention(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Settle the bid topic into a table that keeps each auction's ``n`` newest versions
     while the job runs; that table at the end."""
     table = new_version_table(spark)
-    topic = _topic_in_parts(spark, tables_dir)
+    topic, files = _topic_in_parts(spark, tables_dir)
     query = jobs.start_bid_settlement(
-        spark, topic, table, base=stored_versions_path(tables_dir), retain=n, max_files_per_trigger=1
+        spark, topic, table, base=stored_versions_path(tables_dir), retain=n, max_files_per_trigger=files
     )
     jobs.run_to_end(query)
     return RetainedVersions(spark, table, n).read()

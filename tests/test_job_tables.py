@@ -4,10 +4,11 @@ import datetime as dt
 
 import helpers
 import pytest
+from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.operators import activity, bidding, board
-from gavel.plans import live_tables
+from gavel.plans import live_tables, streams
 from gavel.session import new_work_dir
 from gavel.streaming import closing, epochs, jobs, repair
 from gavel.streaming.retention import RetainedVersions
@@ -245,3 +246,13 @@ def test_outcomes_after_a_failure_and_a_second_delivery(spark):
     assert [o for _, _, o in first] == [accepted, "outbid", accepted, too_low, accepted, accepted, accepted, "malformed"]
     spark.read.schema(schemas.FEED).parquet(source).write.mode("append").parquet(source)
     assert run() == first
+
+
+def test_a_staged_topic_has_more_files_the_more_records_it_holds(spark, tables_dirs, monkeypatch):
+    feed = spark.read.parquet(f"{tables_dirs['sf0.001']}/bid_feed.parquet")
+    monkeypatch.setattr(streams, "RECORDS_PER_FILE", 100)
+    topic, files = streams._topic_in_parts(spark, tables_dirs["sf0.001"])
+    staged = spark.read.parquet(topic)
+    assert staged.count() == feed.count()
+    sizes = [row["count"] for row in staged.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 4 * files and max(sizes) < 200
