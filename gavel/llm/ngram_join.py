@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.common import flag_listed, key_filter, limit_batches, release_memory, stored, stored_meanwhile
+from gavel.llm.common import FILTER_BITS, flag_listed, key_filter, limit_batches, release_memory, stored, stored_meanwhile
 from gavel.llm.components import connected_components
 
 WORDS = 4
@@ -26,8 +26,12 @@ PERCENT = 85
 MOST_MATCHES = 4
 # An n-gram in more prefixes than this joins its documents as one family instead of pair by pair.
 COMMON = 16
-# Documents of a family that a task compares with each other at a time.
-BLOCK = 128
+# Documents of a family that a task compares with each other at a time: at most BLOCK, and
+# fewer where they have more than BLOCK_GRAMS n-grams (4 MB), down to SMALLEST_BLOCK.
+BLOCK, SMALLEST_BLOCK = 1024, 128
+BLOCK_GRAMS = 1 << 19
+# A bitmap of shared n-grams has about 8 slots for each, up to 2^27 (16 MB).
+SLOTS_PER_TOKEN, MOST_FILTER_BITS = 8, 27
 # Buckets of the table that tells common n-grams from rare ones: 4 MB a task, 1 MB broadcast.
 TABLE_BITS = 20
 SLICE = 1 << 12
@@ -256,12 +260,18 @@ def similar_documents(
     )
 
 
+def filter_bits(tokens: int) -> int:
+    """The size of a bitmap that few others than the given number of tokens pass."""
+    return min(max((SLOTS_PER_TOKEN * tokens).bit_length(), FILTER_BITS), MOST_FILTER_BITS)
+
+
 def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) between sets that may be similar: every similar pair is joined by some path of them."""
     token = F.col("token")
     with stored_meanwhile(prefixes, "ngram-prefixes") as prefixes:
-        met = prefixes.groupBy(token).count().where("count > 1")
-        some = flag_listed(prefixes, token, key_filter(met, token), "met").where("met").drop("met").distinct()
+        met = stored(prefixes.groupBy(token).count().where("count > 1").select(token), "ngram-met")
+        bits = filter_bits(met.count())
+        some = flag_listed(prefixes, token, key_filter(met, token, bits), "met", bits).where("met").drop("met").distinct()
         some = stored(some, "ngram-shared")
     tokens = some.groupBy("token").agg(F.count("*").alias("sets"), F.min("set_id").alias("first")).where("sets > 1")
     shared = some.join(stored(tokens, "ngram-tokens"), "token")
@@ -290,12 +300,14 @@ def _compare(source: DataFrame, sets: DataFrame, families: DataFrame, words: int
     """Links (a, b) that join the similar sets of each family.
 
     A family is cut into blocks, and every two blocks meet in one task, so
-    that no task holds a whole family.
+    that no task holds a whole family.  Each set is sent once for every block,
+    so blocks are as large as a task's memory allows.
     """
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = families.join(stored(blocks, "ngram-blocks"), "component")
-    first = sets.groupBy("set_id").agg(F.min("key").alias("key"))
-    members = stored(members.join(first, F.col("node") == F.col("set_id")).drop("node"), "ngram-members")
+    first = sets.groupBy("set_id").agg(F.min("key").alias("key"), F.first("n").alias("n"))
+    members = stored(families.join(first, F.col("node") == F.col("set_id")).drop("node"), "ngram-members")
+    size = F.least(F.greatest(BLOCK_GRAMS / F.avg("n"), F.lit(SMALLEST_BLOCK)), F.lit(BLOCK))
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    members = members.drop("n").join(stored(blocks, "ngram-blocks"), "component")
 
     key = F.col("key")
     needed = flag_listed(source, key, key_filter(members, key), "needed").where("needed").drop("needed")

@@ -57,6 +57,23 @@ def test_large_family_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_a_family_of_short_texts_is_sent_once(spark, monkeypatch):
+    """The blocks of a family are as large as its texts allow, as each text is sent to every block."""
+    kept, store = {}, ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda df, purpose: kept.setdefault(purpose, store(df, purpose)))
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*words, f"own{i}"])) for i in range(300)]
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.component_id for r in got.collect()} == {0}
+    assert [r.blocks for r in kept["ngram-blocks"].collect()] == [1]
+
+
+def test_the_bitmap_of_shared_ngrams_grows_with_their_number():
+    assert ngram_join.filter_bits(1000) == 24
+    assert 1 << ngram_join.filter_bits(10_000_000) >= 80_000_000
+    assert ngram_join.filter_bits(10**9) == 27
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(20)] + [(31, 30), (30, 30), (30, 32)]
     got = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
