@@ -248,11 +248,12 @@ def test_outcomes_after_a_failure_and_a_second_delivery(spark):
     assert run() == first
 
 
-def test_a_staged_topic_has_more_files_the_more_records_it_holds(spark, tables_dirs, monkeypatch):
-    feed = spark.read.parquet(f"{tables_dirs['sf0.001']}/bid_feed.parquet")
+def test_a_staged_topic_has_more_files_the_more_records_it_holds(spark, tmp_path, monkeypatch):
+    arrival = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, i % 2, arrival, None, "1;t;2;3") for i in range(2000)]
+    spark.createDataFrame(rows, schemas.FEED).write.parquet(str(tmp_path / "bid_feed.parquet"))
     monkeypatch.setattr(streams, "RECORDS_PER_FILE", 100)
-    topic, files = streams._topic_in_parts(spark, tables_dirs["sf0.001"])
-    staged = spark.read.parquet(topic)
-    assert staged.count() == feed.count()
-    sizes = [row["count"] for row in staged.groupBy(F.input_file_name()).count().collect()]
-    assert len(sizes) == 4 * files and max(sizes) < 200
+    topic, files = streams._topic_in_parts(spark, str(tmp_path))
+    sizes = [row["count"] for row in spark.read.parquet(topic).groupBy(F.input_file_name()).count().collect()]
+    assert (files, len(sizes), sum(sizes)) == (6, 24, 2000)
+    assert max(sizes) < 200
