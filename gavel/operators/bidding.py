@@ -9,8 +9,8 @@ the stored price after any batch is the maximum of the starting state and
 all earlier tops.  That makes settlement a per-auction running maximum over
 batch tops: no loop over batches, one window over the tops.
 
-Cost: tops come from an aggregate with a partial step, so a hot
-auction is reduced map-side; the window then sees one row per auction and
+Cost: tops come from an aggregate by auction and batch, so the bids of a hot
+auction spread over its batches; the window then sees one row per auction and
 batch, bounded by the number of batches rather than by bids.
 """
 
@@ -27,6 +27,8 @@ from gavel.schemas import ACCEPTED_COLUMNS
 DEFAULT_BATCH_SECONDS = 10
 # Batch tops that a task settles at a time: it sorts them several times, which takes about 700 bytes for each.
 TOPS_PER_TASK = 500_000
+# Bids that a task reduces to tops at a time: it sorts them, which takes about 240 bytes for each.
+BIDS_PER_TASK = 250_000
 
 
 def assign_batches(bids: DataFrame, seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
@@ -34,12 +36,17 @@ def assign_batches(bids: DataFrame, seconds: int = DEFAULT_BATCH_SECONDS) -> Dat
     return bids.withColumn("batch_id", bucket_of(F.col("arrival_time"), seconds))
 
 
-def batch_top_bids(batched: DataFrame) -> DataFrame:
+def batch_top_bids(batched: DataFrame, tasks: int | None = None) -> DataFrame:
     """The top bid of each (bid_item, batch_id).
 
+    With ``tasks`` the bids are first dealt over that many tasks by auction and batch.
+    Spark otherwise sorts all bids of an input split at once, however many it holds.
+
     ``min`` over (-price, bid_time, bider_id) orders by price descending, then
     time text and bidder ascending; equal keys mean equal output rows.
     """
+    if tasks:
+        batched = batched.repartition(tasks, "bid_item", "batch_id")
     tops = batched.groupBy("bid_item", "batch_id").agg(
         F.min(
             F.struct(

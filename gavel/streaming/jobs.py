@@ -210,15 +210,15 @@ class BidSettlement:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         classified = messages.classify_bid_messages(batch).persist()
-        stamp = classified.agg(F.max(F.unix_micros(BATCH_TIME))).head()[0]
+        stamp, records = classified.agg(F.max(F.unix_micros(BATCH_TIME)), F.count("*")).head()
         if stamp is None:
             classified.unpersist()
             return
-        self.settle(classified, epoch, stamp)
+        self.settle(classified, epoch, stamp, records // bidding.BIDS_PER_TASK + 1)
         classified.unpersist()
 
-    def settle(self, classified: DataFrame, epoch: int, batch_time_micros: int) -> None:
-        """Settle one classified micro-batch taken at ``batch_time_micros``."""
+    def settle(self, classified: DataFrame, epoch: int, batch_time_micros: int, tasks: int | None = None) -> None:
+        """Settle one classified micro-batch taken at ``batch_time_micros``; ``tasks`` share its bids."""
         spark = self.spark
         epochs.write_epoch(messages.quarantined(classified), self.quarantine, epoch)
         bids = messages.valid_bids(classified)
@@ -237,10 +237,12 @@ class BidSettlement:
             bids = judged.where(F.col("reason").isNull()).drop("reason")
         if self.batching == "trigger":
             batch_id = F.lit(self.first_trigger_batch + epoch).cast("bigint")
+            # All bids of an auction are in one batch here, so they are dealt by record and reduced twice.
+            bids = bids.repartition(tasks, *messages.RECORD_KEY) if tasks else bids
             self._append_versions(bidding.batch_top_bids(bids.withColumn("batch_id", batch_id)), epoch)
         else:
             batched = bidding.assign_batches(bids, self.seconds)
-            tops = bidding.batch_top_bids(batched)
+            tops = bidding.batch_top_bids(batched, tasks)
             waiting = None
             if self.outcomes:
                 unread = messages.quarantined(classified).select("msg_partition", "msg_offset")
@@ -393,7 +395,9 @@ def reduce_base(spark: SparkSession, base: str, folder: str) -> str:
     """
     target = f"{folder}/{hashlib.sha1(base.encode()).hexdigest()[:16]}"
     if not epochs.is_complete(spark, target):
-        newest = current_leaders(scan_accepted_bids(spark, base)).select(*BASE_LEADER_COLUMNS)
+        versions = scan_accepted_bids(spark, base)
+        versions = bidding.dealt(versions, bidding.settling_tasks(versions))
+        newest = current_leaders(versions).select(*BASE_LEADER_COLUMNS)
         newest.write.mode("overwrite").parquet(target)
     return target
 

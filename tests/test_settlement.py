@@ -164,3 +164,12 @@ def test_settling_is_dealt_over_tasks_by_the_number_of_tops(spark, monkeypatch):
     settled = bidding.settle_tops(tops, stored, tasks)
     assert settled.rdd.getNumPartitions() == tasks
     assert as_map(settled) == as_map(bidding.settle_tops(tops, stored))
+
+
+def test_bids_are_reduced_to_tops_in_the_given_number_of_tasks(spark):
+    rows = [(item, f"t{n}", n, float(n % 4), n // 10) for item in range(1, 21) for n in range(50)]
+    bids = accepted(spark, rows).coalesce(1)
+    tops = bidding.batch_top_bids(bids, 7)
+    sizes = tops.rdd.glom().map(len).collect()
+    assert len(sizes) == 7 and max(sizes) < 50
+    assert as_map(tops) == as_map(bidding.batch_top_bids(bids))
