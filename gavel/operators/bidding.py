@@ -187,22 +187,23 @@ def bid_outcomes(batched: DataFrame, stored_versions: DataFrame, tasks: int | No
     return judged.unionByName(unread, allowMissingColumns=True)
 
 
-def outbid_notices(appended: DataFrame, stored_versions: DataFrame) -> DataFrame:
+def outbid_notices(appended: DataFrame, stored_versions: DataFrame, tasks: int | None = None) -> DataFrame:
     """Whom each appended version took the lead from: bid_item, batch_id, outbid_bidder, lost_price, new_price.
 
     ``stored_versions`` are older than the appended ones; only the newest
     of each auction counts.  First versions and leaders who raise their own bid give no notice.
+    ``tasks`` is as in :func:`settle_tops`.
     """
-    touched = appended.select("bid_item").distinct()
+    touched = dealt(appended.select("bid_item").distinct(), tasks)
     version = ["bid_item", "bider_id", "bid_price", "batch_id"]
-    newest = stored_versions.join(touched, "bid_item", "left_semi").groupBy("bid_item").agg(
+    newest = dealt(stored_versions, tasks).join(touched, "bid_item", "left_semi").groupBy("bid_item").agg(
         F.max_by(F.struct(*version[1:]), "batch_id").alias("v")
     )
     both = appended.select(*version, F.lit(True).alias("_new")).unionByName(
         newest.select("bid_item", "v.*", F.lit(False).alias("_new"))
     )
     before = Window.partitionBy("bid_item").orderBy("batch_id")
-    both = both.withColumns(
+    both = dealt(both, tasks).withColumns(
         {"outbid_bidder": F.lag("bider_id").over(before), "lost_price": F.lag("bid_price").over(before)}
     )
     lost = both.where(F.col("_new") & (F.col("outbid_bidder") != F.col("bider_id")))

@@ -303,7 +303,7 @@ class BidSettlement:
             bidding.prior_prices(tops, stored).show(truncate=False)
             accepted.show(truncate=False)
         if self.notices and not epochs.is_complete(self.spark, epochs.epoch_path(self.notices, epoch)):
-            epochs.write_epoch(bidding.outbid_notices(accepted, stored), self.notices, epoch)
+            epochs.write_epoch(bidding.outbid_notices(accepted, stored, tasks), self.notices, epoch)
         if bids is not None and not epochs.is_complete(self.spark, epochs.epoch_path(self.outcomes, epoch)):
             epochs.write_epoch(bidding.bid_outcomes(bids, stored, tasks), self.outcomes, epoch)
         # Sorted by auction, so lookups by id can skip row groups.
