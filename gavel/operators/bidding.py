@@ -171,7 +171,7 @@ def bid_outcomes(batched: DataFrame, stored_versions: DataFrame, tasks: int | No
     unread = batched.where(F.col("batch_id").isNull()).select("msg_partition", "msg_offset", F.lit("malformed").alias("outcome"))
     batched = batched.where(F.col("batch_id").isNotNull())
     newest = newest_versions(stored_versions, batched, tasks)
-    tops = dealt(batch_top_bids(batched), tasks).join(newest, "bid_item", "left").withColumn("batch_id", competing_batch())
+    tops = dealt(batch_top_bids(batched, tasks), tasks).join(newest, "bid_item", "left").withColumn("batch_id", competing_batch())
     priced = with_price_to_beat(batch_top_bids(tops), newest.select("bid_item", "latest_price"))
     best = F.struct("bid_time", "bider_id", "bid_price")
     judged = priced.select("bid_item", F.col("batch_id").alias("_batch"), "price_to_beat", best.alias("_top"))
