@@ -35,6 +35,8 @@ SLOTS_PER_TOKEN, MOST_FILTER_BITS = 8, 27
 # Buckets of the table that tells common n-grams from rare ones: 4 MB a task, 1 MB broadcast.
 TABLE_BITS = 20
 SLICE = 1 << 12
+# Slots of the bitmap that marks n-grams found in many prefixes (2 MB), and those in one row of it.
+MARK_BITS, MARK_SLICE = 24, 1 << 15
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -135,11 +137,15 @@ def required(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def _prefixes(shared, words: int, percent: int):
-    """Rows (token, set_id, n, level): ``level`` is the smallest number of matches whose prefix holds the token."""
+def _prefixes(shared, marked, words: int, percent: int):
+    """Rows (token, set_id, n, level): ``level`` is the smallest number of matches whose prefix holds the token.
+
+    N-grams in the bitmap ``marked`` come after all others.  Without it prefixes are a quarter
+    longer, so that they also hold what comes in once some of their n-grams are marked.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, tokens, rows = shared.value, [], []
+        table, marks, tokens, rows = shared.value, marked and marked.value, [], []
 
         def batch() -> pa.RecordBatch:
             lengths = [len(part) for part in tokens]
@@ -154,8 +160,13 @@ def _prefixes(shared, words: int, percent: int):
                 continue
             need = required(len(grams), percent)
             base = len(grams) - need
-            common = table[(grams >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
-            tokens.append(grams[np.argsort(common, kind="stable")[: base + min(MOST_MATCHES, need)]])
+            common = table[(grams >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(np.int16)
+            if marks is not None:
+                slot = (grams >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+                common += ((marks[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(np.int16) << 8
+            length = base + min(MOST_MATCHES, need)
+            length += 0 if marked else length // 4
+            tokens.append(grams[np.argsort(common, kind="stable")[:length]])
             rows.append((_set_id(grams), len(grams), base))
             if len(tokens) == 1000:
                 yield batch()
@@ -167,6 +178,31 @@ def _prefixes(shared, words: int, percent: int):
     return run
 
 
+def _often_met(prefixes: DataFrame) -> np.ndarray:
+    """A bitmap, by their first bits, of the n-grams found in more than ``COMMON`` prefixes."""
+    often = prefixes.groupBy("token").count().where(F.col("count") > COMMON)
+    slot = F.shiftrightunsigned("token", 64 - MARK_BITS)
+    slices = often.groupBy(F.floor(slot / MARK_SLICE).alias("slice")).agg(F.bitmap_construct_agg(slot % MARK_SLICE).alias("bits"))
+    marks = np.zeros(((1 << MARK_BITS) // MARK_SLICE, MARK_SLICE // 8), dtype=np.uint8)
+    for part in slices.collect():
+        marks[part.slice] = np.frombuffer(part.bits, dtype=np.uint8)
+    return marks.ravel()
+
+
+def rare_prefixes(source: DataFrame, table: np.ndarray, words: int, percent: int) -> DataFrame:
+    """The prefixes of all documents (key, text), with n-grams last that would be in many of them.
+
+    ``table`` counts n-grams by bucket.  The larger the corpus, the more of them
+    share a bucket, and the less it tells those apart that some dozens of documents have.
+    Each would join its documents as a family, and families that overlap
+    would become one.  So a first pass finds these n-grams by their exact counts.
+    """
+    context, schema = source.sparkSession.sparkContext, "token bigint, set_id bigint, n int, level int"
+    common = context.broadcast(table)
+    marked = context.broadcast(_often_met(source.mapInArrow(_prefixes(common, None, words, percent), schema)))
+    return source.mapInArrow(_prefixes(common, marked, words, percent), schema)
+
+
 def _grams(words: int):
     """A column function: the packed n-gram hashes of a text column."""
 
@@ -242,10 +278,8 @@ def similar_documents(
     table = np.zeros(1 << TABLE_BITS, dtype=np.uint8)
     for part in slices.applyInArrow(_add_slices, "slice int, level binary").collect():
         table[part.slice * SLICE : (part.slice + 1) * SLICE] = np.frombuffer(part.level, dtype=np.uint8)
-    common = spark.sparkContext.broadcast(table)
 
-    prefixes = source.mapInArrow(_prefixes(common, words, percent), "token bigint, set_id bigint, n int, level int")
-    edges = _candidates(prefixes, percent)
+    edges = _candidates(rare_prefixes(source, table, words, percent), percent)
     families = stored(connected_components(edges), "ngram-families")
     links = connected_components(_compare(source, sets, families, words, percent))
 

@@ -74,6 +74,17 @@ def test_the_bitmap_of_shared_ngrams_grows_with_their_number():
     assert ngram_join.filter_bits(10**9) == 27
 
 
+def test_a_passage_that_many_texts_share_makes_no_family_of_them(spark):
+    """As in a large corpus, the table of buckets tells no n-gram from another here."""
+    passage = " ".join(f"shared{i}" for i in range(30))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{j}" for j in range(200))) for i in range(60)]
+    table = np.zeros(1 << ngram_join.TABLE_BITS, dtype=np.uint8)
+    source = spark.createDataFrame(rows, "key bigint, text string")
+    prefixes = ngram_join.rare_prefixes(source, table, 4, 85)
+    assert prefixes.select("set_id").distinct().count() == 60
+    assert prefixes.groupBy("token").count().where(F.col("count") > ngram_join.COMMON).count() == 0
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(20)] + [(31, 30), (30, 30), (30, 32)]
     got = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
