@@ -114,13 +114,19 @@ def settling_tasks(tops: DataFrame) -> int:
     return tops.count() // TOPS_PER_TASK + 1
 
 
-def dealt(rows: DataFrame, tasks: int | None) -> DataFrame:
-    """``rows`` dealt by auction over ``tasks`` tasks, as they are without a number.
+def dealt(rows: DataFrame, tasks: int | None, key: str = "bid_item") -> DataFrame:
+    """``rows`` dealt by auction (``key``) over ``tasks`` tasks, as they are without a number.
 
     Spark otherwise packs auctions by their compressed size, and what
     settling them takes in memory is many times that.
     """
-    return rows.repartition(tasks, "bid_item") if tasks else rows
+    return rows.repartition(tasks, key) if tasks else rows
+
+
+def dealt_together(auctions: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored auction rows and versions, dealt alike so that a task joins about :data:`TOPS_PER_TASK` rows of both."""
+    tasks = (auctions.count() + versions.count()) // TOPS_PER_TASK + 1
+    return dealt(auctions, tasks, "auction_id"), dealt(versions, tasks)
 
 
 def newest_versions(stored_versions: DataFrame, bids: DataFrame, tasks: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel import schemas
 from gavel.operators import board, lifecycle
+from gavel.operators.bidding import dealt_together
 from gavel.operators.versions import auction_history, retain_versions
 from gavel.sources import tables
 from gavel.streaming import epochs
@@ -40,7 +41,7 @@ def job_versions(spark: SparkSession, table: str, base: str | None = None) -> Da
 def report(auctions: DataFrame, versions: DataFrame, auction_id: int | None = None) -> DataFrame:
     """The board, or the board row of one auction."""
     if auction_id is None:
-        return board.auction_board(auctions, versions)
+        return board.auction_board(*dealt_together(auctions, versions))
     return board.auction_detail(auctions, versions, auction_id)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.functions.time import instant_literal
-from gavel.operators import board
 from gavel.plans import live_tables, settlement
 from gavel.plans.inputs import (
     ALL_AUCTION_ROWS_SQL,
@@ -171,7 +170,7 @@ def live_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: ingest the auction topic, settle the bid topic, and report the
     board over stored and new auctions and versions."""
     auctions, versions = _ingest_and_settle(spark, tables_dir)
-    return board.auction_board(
+    return live_tables.report(
         all_auctions(spark, tables_dir, auctions), all_versions(spark, tables_dir, versions)
     )
 

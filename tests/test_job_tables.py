@@ -257,3 +257,18 @@ def test_a_staged_topic_has_more_files_the_more_records_it_holds(spark, tmp_path
     sizes = [row["count"] for row in spark.read.parquet(topic).groupBy(F.input_file_name()).count().collect()]
     assert (files, len(sizes), sum(sizes)) == (6, 24, 2000)
     assert max(sizes) < 200
+
+
+def rows_by_task(rows):
+    return len({row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()})
+
+
+def many(spark, n=200):
+    """Auctions with a version each, in one input split."""
+    auctions = helpers.auctions(spark, [listing(i, 1) for i in range(n)]).coalesce(1)
+    return auctions, helpers.accepted(spark, [(i, "t", 1, 2.0, FIRST) for i in range(n)]).coalesce(1)
+
+
+def test_the_board_is_made_in_tasks_of_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(bidding, "TOPS_PER_TASK", 50)
+    assert rows_by_task(live_tables.report(*many(spark))) == 9
