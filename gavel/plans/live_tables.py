@@ -57,4 +57,6 @@ def pages(auctions: DataFrame, versions: DataFrame, auction_id: int | None = Non
     if auction_id is not None:
         auctions = lifecycle.auction_by_id(auctions, auction_id)
         versions = versions.where(versions["bid_item"] == auction_id)
+    else:
+        auctions, versions = dealt_together(auctions, versions)
     return board.auction_pages(auctions, versions, keep)

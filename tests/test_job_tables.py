@@ -272,3 +272,8 @@ def many(spark, n=200):
 def test_the_board_is_made_in_tasks_of_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(bidding, "TOPS_PER_TASK", 50)
     assert rows_by_task(live_tables.report(*many(spark))) == 9
+
+
+def test_pages_are_made_in_tasks_of_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(bidding, "TOPS_PER_TASK", 50)
+    assert rows_by_task(live_tables.pages(*many(spark))) == 9
