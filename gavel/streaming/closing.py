@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from gavel import schemas
 from gavel.operators import lifecycle
+from gavel.operators.bidding import TOPS_PER_TASK, dealt
 from gavel.operators.versions import distinct_versions
 from gavel.sources.tables import scan_auctions
 from gavel.streaming import epochs
@@ -56,11 +57,15 @@ def close_auctions(
         if auctions_base:
             fresh = fresh.unionByName(scan_auctions(spark, auctions_base))
     rows = table.read(snapshot=before).unionByName(fresh)
+    size = rows.count()
 
-    due = lifecycle.listings(rows).where(F.col("deadline") < lifecycle.as_wall_clock(as_of))
+    due = lifecycle.listings(dealt(rows, size // TOPS_PER_TASK + 1, "auction_id")).where(F.col("deadline") < lifecycle.as_wall_clock(as_of))
     due = due.join(read_awards(spark, awards), LISTING, "left_anti")
     if not due.isEmpty():
         run = max(epochs.complete_epochs(spark, awards), default=-1) + 1
+        # A listing has a row at least, so there are no more of them than rows.
+        tasks = (size + versions.count()) // TOPS_PER_TASK + 1
+        due, versions = dealt(due, tasks, "auction_id"), dealt(versions, tasks)
         epochs.write_epoch(lifecycle.awards(due, distinct_versions(versions)), awards, run)
 
     closed = read_awards(spark, awards).select(*LISTING, F.lit(True).alias("_closed"))
@@ -69,4 +74,4 @@ def close_auctions(
     if buckets:
         marked = table.read(buckets, before).unionByName(fresh).join(closed, LISTING, "left")
         expired = F.when(F.col("_closed"), F.lit(True)).otherwise(F.col("expired"))
-        table.replace(marked.withColumn("expired", expired), buckets, last)
+        table.replace(marked.withColumn("expired", expired), buckets, last, size)

@@ -23,6 +23,8 @@ from gavel.streaming.leaders import BUCKET, bucket_of
 
 # Replaced files stay for this many further commits, for readers that still use them.
 KEPT_COMMITS = 3
+# Rows of a bucket that one task sorts and writes, where their number is known.
+ROWS_PER_SHARE = 500_000
 
 
 @dataclass(frozen=True)
@@ -69,15 +71,23 @@ class SnapshotTable:
             found |= {row[BUCKET] for row in numbers.collect()}
         return sorted(found)
 
-    def replace(self, rows: DataFrame, buckets: list[int], progress: int) -> Snapshot:
+    def replace(self, rows: DataFrame, buckets: list[int], progress: int, size: int = 0) -> Snapshot:
         """Commit ``rows`` as the new content of ``buckets``; the others stay as they are.
 
-        ``rows`` may read the table itself, as no file is overwritten.
+        ``rows`` may read the table itself, as no file is overwritten.  Given their
+        number, or a larger one, as ``size``, a bucket of many rows is sorted and written in shares.
         """
         before = self.current()
         folder = f"data/{uuid.uuid4().hex}"
         named = rows.select(*self.schema.fieldNames(), bucket_of(F.col(self.key), self.buckets).alias(BUCKET))
-        dealt = named.repartition(BUCKET).sortWithinPartitions(BUCKET, self.key)
+        shares = size // (len(buckets) * ROWS_PER_SHARE) + 1
+        if shares > 1:
+            # Buckets go by another hash, so every bucket has keys of every share.
+            share = F.pmod(F.hash(self.key), F.lit(shares))
+            dealt = named.repartitionById(self.buckets * shares, (F.col(BUCKET) * shares + share).cast("int"))
+        else:
+            dealt = named.repartition(BUCKET)
+        dealt = dealt.sortWithinPartitions(BUCKET, self.key)
         dealt.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
         names = [name for name in _children(self.spark, f"{self.path}/{folder}") if name.startswith(f"{BUCKET}=")]
         fresh = {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}

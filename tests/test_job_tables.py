@@ -277,3 +277,18 @@ def test_the_board_is_made_in_tasks_of_a_bounded_number_of_rows(spark, monkeypat
 def test_pages_are_made_in_tasks_of_a_bounded_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(bidding, "TOPS_PER_TASK", 50)
     assert rows_by_task(live_tables.pages(*many(spark))) == 9
+
+
+def test_closing_works_in_tasks_of_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(closing, "TOPS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr("gavel.streaming.snapshots.ROWS_PER_SHARE", 4, raising=False)
+    auctions, book, awards = (new_work_dir(spark, f"test-{name}") for name in ("auctions", "book", "awards"))
+    rows, accepted = many(spark)
+    epochs.seed_table(rows, auctions)
+    closing.close_auctions(spark, auctions, accepted, book, awards, "2024-03-06 00:00:00")
+    found = closing.read_awards(spark, awards)
+    assert found.where("winner = 1").count() == 200
+    assert found.select(F.input_file_name()).distinct().count() == 9
+    closed = closing.auction_book(spark, book).read()
+    assert closed.where("expired").count() == 200
+    assert closed.select(F.input_file_name()).distinct().count() > 16
