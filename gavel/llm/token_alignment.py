@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import chain, compress
 
 import numpy as np
@@ -34,6 +34,8 @@ BLOCK_ENTRIES = 1 << 21
 CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 1000
 CACHED_BYTES = 1 << 26
+# Pieces that go through the tokenizers as one text.
+RUN_PIECES = 100
 
 ROWS = (
     "key bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, block bigint, slot int, "
@@ -60,7 +62,7 @@ class Words:
     """
 
     CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-    UNEVEN = re.compile(r"\A |\s | \Z")
+    UNEVEN = re.compile(r" (?:(?<=\A )|(?<=\s )|\Z)")
 
     def __init__(self, byte_level: bytes, pieces: bytes) -> None:
         self.a = Tokenizer.from_str(byte_level.decode())
@@ -84,7 +86,12 @@ class Words:
         ends = [(a_ids, ","), (a_ids, "|"), (b_ids, ","), (b_ids, ";")]
         self.labels = [f"{i}{end}" for ids, end in ends for i in ids]
         self.label_sizes = np.array(list(map(len, self.labels)))
+        self.forget()
+
+    def forget(self) -> None:
+        """Start again without what was found in earlier texts."""
         self.found: dict[str, tuple | None] = {}
+        self.again: set[str] = set()
         self.size = 0
 
     def cut(self, text: str) -> list[str]:
@@ -94,50 +101,94 @@ class Words:
     def align(self, texts: list[str]) -> list[tuple[int, int, int, str, bytes]]:
         """For each text: its tokens in A and B, its groups, their text, and its packed links."""
         pieces = [self.cut(text) if text else [] for text in texts]
-        new = set().union(*pieces).difference(self.found)
         if self.size > CACHED_BYTES:
-            self.found, self.size = {}, 0
-            new = set().union(*pieces)
-        self.found.update(self._align_pieces(list(new)))
-        self.size += sum(300 + 12 * len(piece) for piece in new)
+            # Most pieces of a text are rare: keep those that came again.
+            self.found, self.again = {piece: self.found[piece] for piece in self.again}, set()
+            self.size = self._size(self.found)
+        distinct = set().union(*pieces)
+        new = distinct.difference(self.found)
+        self.again |= distinct - new
+        self._align_pieces(new)
+        self.size += self._size(new)
         return [self._joined(list(map(self.found.__getitem__, own))) for own in pieces]
 
+    @staticmethod
+    def _size(pieces: Collection[str]) -> int:
+        """About the bytes that these pieces and what is known of them take."""
+        return 300 * len(pieces) + 12 * sum(map(len, pieces))
+
     @staticmethod
     def _joined(pieces: list[tuple | None]) -> tuple[int, int, int, str, bytes]:
-        if not pieces or None in pieces:
+        if not (pieces and all(pieces)):
             return 0, 0, 0, "", b""
-        n_a, n_b, n_groups, groups, links = zip(*pieces)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
-
-    def _align_pieces(self, pieces: list[str]) -> Iterator[tuple[str, tuple | None]]:
-        """Align pieces side by side, as if they were one text; None for those that a tokenizer doesn't give back."""
-        raw = [f" {piece}".encode("utf-8", "surrogatepass") for piece in pieces]
-        a = [found.ids for found in self.a.encode_batch_fast([f" {piece}" for piece in pieces], add_special_tokens=False)]
-        b = self.b.encode(pieces, num_threads=1) if pieces else []
+        n_a, n_b, groups, links = zip(*pieces)
+        packed = b"".join(links)
+        return sum(n_a), sum(n_b), len(packed) // 8, ";".join(groups), packed
+
+    def _align_pieces(self, pieces: set[str]) -> None:
+        """Find the tokens of new pieces; None for those that a tokenizer doesn't give back.
+
+        Many short texts cost a tokenizer more than a few long ones, so pieces
+        are put together again, in runs.  White space at the end of a piece
+        could become one token with the space before the next: such a piece
+        stays alone.
+        """
+        alone = [piece for piece in pieces if piece[-1].isspace()]
+        others = list(pieces.difference(alone))
+        runs = [others[start : start + RUN_PIECES] for start in range(0, len(others), RUN_PIECES)]
+        changed = self._align_runs([*runs, *([piece] for piece in alone)])
+        lost = self._align_runs([[piece] for run in changed for piece in run])
+        self.found.update(dict.fromkeys(chain.from_iterable(lost)))
+
+    def _align_runs(self, runs: list[list[str]]) -> list[list[str]]:
+        """Align the pieces of all runs side by side; returns the runs that a tokenizer doesn't give back."""
+        texts = [f" {' '.join(run)}" for run in runs]
+        a = [found.ids for found in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        b = self.b.encode([text[1:] for text in texts], num_threads=1) if texts else []
         whole = [
-            b"".join(map(self.a_bytes.__getitem__, own_a)) == text == b"".join(map(self.b_bytes.__getitem__, own_b))
-            for own_a, own_b, text in zip(a, b, raw)
+            b"".join(map(self.a_bytes.__getitem__, own_a))
+            == text.encode("utf-8", "surrogatepass")
+            == b"".join(map(self.b_bytes.__getitem__, own_b))
+            for own_a, own_b, text in zip(a, b, texts)
         ]
-        yield from ((piece, None) for piece in compress(pieces, map(operator.not_, whole)))
-        pieces, a, b, raw = (list(compress(own, whole)) for own in (pieces, a, b, raw))
+        changed = list(compress(runs, map(operator.not_, whole)))
+        pieces = list(chain.from_iterable(compress(runs, whole)))
         if not pieces:
-            return
-        n_a, n_b, n_bytes = (np.fromiter(map(len, own), np.int64, len(own)) for own in (a, b, raw))
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(own), np.int64) for own in (a, b))
-        ends, a_last, b_last = np.intersect1d(
-            np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids]), assume_unique=True, return_indices=True
-        )
+            return changed
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(compress(own, whole)), np.int64) for own in (a, b))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
+        # The last token of A and of B in every group.
+        b_last = np.searchsorted(b_ends, a_ends)
+        a_last = np.flatnonzero(b_ends[b_last] == a_ends)
+        b_last = b_last[a_last]
         links = (a_ids[a_last] * len(self.b_sizes) + b_ids[b_last]).tobytes()
-        order = [2 * np.searchsorted(last, np.arange(len(ids))) + side for side, (last, ids) in enumerate([(a_last, a_ids), (b_last, b_ids)])]
         a_ids[a_last] += len(self.a_sizes)
         b_ids[b_last] += len(self.b_sizes)
-        labels = np.concatenate([a_ids, b_ids + 2 * len(self.a_sizes)])[np.argsort(np.concatenate(order), kind="stable")]
+        # A group's tokens of A stand after the earlier groups' tokens of B, its tokens of B after its own of A.
+        labels = np.empty(len(a_ids) + len(b_ids), np.int64)
+        labels[np.arange(len(a_ids)) + np.repeat(np.append(0, b_last[:-1] + 1), np.diff(a_last, prepend=-1))] = a_ids
+        labels[np.arange(len(b_ids)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))] = b_ids + 2 * len(self.a_sizes)
         text = "".join(map(self.labels.__getitem__, labels.tolist()))
-        text_ends = np.cumsum(self.label_sizes[labels])[np.cumsum(n_a + n_b) - 1].tolist()
-        groups = np.searchsorted(ends, np.cumsum(n_bytes), side="right").tolist()
-        bounds = zip(pieces, n_a.tolist(), n_b.tolist(), [0, *groups], groups, [0, *text_ends], text_ends)
-        for piece, own_a, own_b, first, last, start, end in bounds:
-            yield piece, (own_a, own_b, last - first, text[start : end - 1], links[8 * first : 8 * last])
+        n_bytes = [1 + len(piece.encode("utf-8", "surrogatepass")) for piece in pieces]
+        groups = np.searchsorted(a_ends[a_last], np.cumsum(n_bytes), side="right")
+        to_a, to_b = a_last[groups - 1] + 1, b_last[groups - 1] + 1
+        text_ends = np.cumsum(self.label_sizes[labels])[to_a + to_b - 1].tolist()
+        n_a, n_b, link_ends = np.diff(to_a, prepend=0).tolist(), np.diff(to_b, prepend=0).tolist(), (8 * groups).tolist()
+        texts = [text[start : end - 1] for start, end in zip([0, *text_ends], text_ends)]
+        packed = [links[start:end] for start, end in zip([0, *link_ends], link_ends)]
+        self.found.update(zip(pieces, zip(n_a, n_b, texts, packed)))
+        return changed
+
+
+_loaded: dict[tuple[bytes, bytes], Words] = {}
+
+
+def loaded_words(files: tuple[bytes, bytes]) -> Words:
+    """The tokenizers of ``files``, made once per Python worker: one for every task would leave memory behind each time."""
+    if files not in _loaded:
+        _loaded.clear()
+        _loaded[files] = Words(*files)
+    return _loaded[files]
 
 
 class Block:
@@ -222,7 +273,7 @@ def _aligned(files):
     """Rows of documents, and after each block the rows of its bitmaps."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(*files.value)
+        words = loaded_words(files.value)
         n_b, first = len(words.b_bytes), TaskContext.get().partitionId() << 32
         block = Block(first)
         for keys, texts in _chunks(batches):
@@ -237,6 +288,7 @@ def _aligned(files):
                 block = Block(block.number + 1)
         if block.documents:
             yield from block.bitmaps(n_b)
+        words.forget()
         release_memory()
 
     return run

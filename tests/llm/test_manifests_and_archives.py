@@ -241,6 +241,37 @@ def test_links_of_odd_texts(spark):
     assert empty.count() == none.count() == 0
 
 
+class Recorded:
+    """A tokenizer that keeps the texts it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, []
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_words_are_encoded_together_and_once(monkeypatch):
+    """New words share the texts that a tokenizer gets; one that keeps coming is encoded once, though others are forgotten."""
+    monkeypatch.setattr(token_alignment, "CACHED_BYTES", 1 << 18)
+    folder = os.environ["TOKENIZER_DIR"]
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(folder, name), "rb") as file:
+            files.append(file.read())
+    assert token_alignment.loaded_words(tuple(files)) is token_alignment.loaded_words(tuple(files))
+    words = token_alignment.Words(*files)
+    words.a = Recorded(words.a)
+    # Made up: every text has words of its own, one that all share, and a line end.
+    texts = [f"recurring {' '.join(f'word{500 * i + j}' for j in range(500))} end{i}\n" for i in range(12)]
+    got = [words.align([text])[0] for text in texts]
+    assert len(words.found) < 3000
+    assert sum(text.split().count("recurring") for text in words.a.texts) == 1
+    assert len(words.a.texts) < 12 * 10
+    assert [row[:4] for row in got] == [(*row[:3], row[6]) for row in plain_scores(plain_links(texts))]
+
+
 def test_blocks_of_links():
     """Dense and sparse bitmaps give back the documents of each pair, and how often each has it."""
     block = token_alignment.Block(3)
